@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbweave.operators import activity
+from orbweave.operators import activity, approx
 from orbweave.operators.social import DEFAULT_CUTOFF, DEFAULT_NATIONALITY, DEFAULT_TOP_K
 from orbweave.sinks import write_table
 from orbweave.sources.tables import read_table
@@ -82,3 +82,23 @@ def person_activity_summary_report(spark: SparkSession, root: str, cutoff: str =
 
 def reciprocal_friends_report(spark: SparkSession, root: str) -> DataFrame:
     return activity.reciprocal_friends(read_table(spark, root, "friends"))
+
+
+def approx_access_counts_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_access_counts(read_table(spark, root, "access_logs"), read_table(spark, root, "profiles"))
+
+
+def approx_page_reach_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_page_reach(read_table(spark, root, "access_logs"))
+
+
+def approx_top_pages_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_pages(read_table(spark, root, "access_logs"))
+
+
+def approx_monthly_active_visitors_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_active_visitors(read_table(spark, root, "access_logs"))
+
+
+def approx_profiles_per_country_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_profiles_per_country(read_table(spark, root, "profiles"))
