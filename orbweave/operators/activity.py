@@ -471,3 +471,18 @@ SELECT DISTINCT f.person_id AS person_a, f.my_friend AS person_b
 FROM friends f JOIN friends g ON f.person_id = g.my_friend AND f.my_friend = g.person_id
 WHERE f.person_id < f.my_friend
 """
+
+
+STREAM_PAGE_COUNTS_SQL = """
+SELECT what_page, count(*) AS n_accesses, max(access_time) AS last_access FROM access_logs GROUP BY what_page
+"""
+
+STREAM_LAST_ACCESS_SQL = """
+SELECT by_who, max(access_time) AS last_access, count(*) AS n_accesses
+FROM access_logs WHERE by_who IS NOT NULL GROUP BY by_who
+"""
+
+STREAM_DAILY_PAGE_VISITS_SQL = """
+SELECT access_time::DATE AS day, what_page, count(*) AS n_accesses, count(DISTINCT by_who) AS n_visitors
+FROM access_logs WHERE access_time IS NOT NULL AND what_page IS NOT NULL GROUP BY 1, 2
+"""

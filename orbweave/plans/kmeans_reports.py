@@ -493,3 +493,8 @@ per_set AS (
 SELECT s.centroid_set, coalesce(p.n, 0)::INTEGER AS n_centroids, p.max_shift, coalesce(p.all_close, true) AS converged
 FROM (SELECT DISTINCT centroid_set FROM centroid_lines) s LEFT JOIN per_set p USING (centroid_set)
 """
+
+STREAM_POINT_LABELS_SQL = (
+    _lloyd_ctes("k6", 0)
+    + "\nSELECT p.x, p.y, a.cid, a.cx::DOUBLE AS cx, a.cy::DOUBLE AS cy FROM points p JOIN a0 a ON p.x = a.x AND p.y = a.y"
+)
