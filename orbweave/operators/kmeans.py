@@ -137,12 +137,15 @@ def cluster_sums(points: DataFrame, centroid_sets: dict[str, list[Centroid]], ro
             F.lit(name).alias("centroid_set"), nearest(centroid_sets[name])["cid"].alias("cid"), "x", "y", bad.alias("bad")
         )
     else:
-        pairs = F.array(
-            *[F.struct(F.lit(name).alias("centroid_set"), nearest(centroid_sets[name])["cid"].alias("cid")) for name in names]
+        # Label once per set in a plain projection, then emit one (set, cid) row per set.
+        labels = points.select(
+            "x", "y", bad.alias("bad"),
+            *[nearest(centroid_sets[name])["cid"].alias(f"cid_{i}") for i, name in enumerate(names)],
         )
-        labelled = points.select(F.explode(pairs).alias("a"), "x", "y", bad.alias("bad")).select(
-            "a.centroid_set", "a.cid", "x", "y", "bad"
+        pairs = F.array(
+            *[F.struct(F.lit(name).alias("centroid_set"), F.col(f"cid_{i}").alias("cid")) for i, name in enumerate(names)]
         )
+        labelled = labels.select(F.inline(pairs), "x", "y", "bad")
     sums = labelled.groupBy("centroid_set", "cid").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sum_x"),
@@ -172,6 +175,18 @@ def update_many(points: DataFrame, centroid_sets: dict[str, list[Centroid]], rou
     return out
 
 
+def spread(points: DataFrame) -> DataFrame:
+    """Give an iterated input at least one partition per core.
+
+    Large inputs already have many splits and are left as they are; a small
+    file read as one split would otherwise run every round in a single task.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
+
+
 @dataclass
 class KMeansRun:
     """Outcome of one fitting loop for one seed set."""
@@ -229,7 +244,7 @@ def fit_many(
     runs = {name: KMeansRun(list(cents)) for name, cents in seeds.items()}
     for run in runs.values():
         run.converged = None if threshold is None else is_converged(run.centroids, threshold)
-    cached = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select("x", "y")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while True:
             active = {
