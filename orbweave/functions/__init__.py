@@ -2,6 +2,7 @@
 
 from orbweave.functions.columns import (
     drop_final_cr,
+    drop_final_newline,
     floor_div,
     half_up_div,
     int_text,
@@ -14,6 +15,7 @@ from orbweave.functions.columns import (
 
 __all__ = [
     "drop_final_cr",
+    "drop_final_newline",
     "floor_div",
     "half_up_div",
     "int_text",

@@ -69,6 +69,12 @@ def drop_final_cr(c: Column | str) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
+def drop_final_newline(c: Column | str) -> Column:
+    """Remove one line feed at the very end of a text, as left by the last line of a file."""
+    c = _col(c)
+    return F.when(c.endswith("\n"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
 def uniform_int(seed: int, stream: str, index: Column | str, span: int) -> Column:
     """A repeatable uniform integer in ``[0, span)`` from ``(seed, stream, index)``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orbweave.functions import drop_final_cr
+from orbweave.functions import drop_final_cr, drop_final_newline
 
 NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
 CENTROID_LINE = rf"^ *{NUMBER} *, *{NUMBER} *(?:\t *{NUMBER} *, *{NUMBER} *)?$"
@@ -26,7 +26,7 @@ def read_centroid_files(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("centroid_set"),
         F.col("value"),
     )
-    body = F.regexp_replace("value", r"\n$", "")
+    body = drop_final_newline("value")
     return raw.select(
         "centroid_set", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     ).select("centroid_set", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbweave.functions import drop_final_cr, strict_bigint, strict_date
+from orbweave.functions import drop_final_cr, drop_final_newline, strict_bigint, strict_date
 from orbweave.functions.columns import BIGINT_TEXT, DATE_TEXT
 
 HEADER = "friend_rel,person_id,my_friend,since,description"
@@ -28,7 +28,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"), "value"
     )
-    body = F.regexp_replace("value", r"\n$", "")
+    body = drop_final_newline("value")
     return raw.select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
         "file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )

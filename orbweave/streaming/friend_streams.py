@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orbweave.functions import drop_final_newline
 from orbweave.sources import friend_lines as fl
 from orbweave.streaming.io import last_batch, latest_rows, read_batches, start, write_batch
 
@@ -51,7 +52,7 @@ def export_file_stream(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.readStream.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"), "value"
     )
-    body = F.regexp_replace("value", r"\n$", "")
+    body = drop_final_newline("value")
     return raw.select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
         "file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
