@@ -30,8 +30,8 @@ def test_reports_stay_in_the_jvm(spark, data_root, report):
 def test_filter_and_columns_reach_the_scan(spark, data_root):
     df = S.inactive_profiles_report(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
-    pushed = text.split("PushedFilters: [", 1)[1].split("]", 1)[0]
-    assert "GreaterThanOrEqual(access_time" in pushed and "IsNotNull(by_who)" in pushed
+    pushed = [part.split("]", 1)[0] for part in text.split("PushedFilters: [")[1:]]
+    assert any("GreaterThanOrEqual(access_time" in p and "IsNotNull(by_who)" in p for p in pushed)
     assert "ReadSchema: struct<by_who:bigint,access_time:timestamp_ntz>" in text
 
 
