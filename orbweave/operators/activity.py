@@ -187,9 +187,9 @@ SELECT what_page, n_accesses, rank_no FROM r WHERE rank_no <= 10
 def nationality_activity(access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per visitor nationality (as stored): accesses, distinct visitors and distinct pages reached.
 
-    Accesses are first counted per ``(visitor, page)``, which shrinks the join
-    input; each visitor has one nationality, so visitors are counted without a
-    distinct.
+    Accesses are first counted per ``(visitor, page)``, which collapses repeated
+    visits before the join; the two distinct counts then share one scan, each
+    keyed first on its counted column so a large nationality is spread out.
     """
     pairs = (
         access_logs.where(F.col("by_who").isNotNull())
@@ -199,22 +199,10 @@ def nationality_activity(access_logs: DataFrame, profiles: DataFrame) -> DataFra
     credited = pairs.join(
         profiles.select("person_id", "nationality"), F.col("by_who") == F.col("person_id"), "inner"
     )
-    per_visitor = credited.groupBy("nationality", "by_who").agg(F.sum("n").alias("n"))
-    visitors = per_visitor.groupBy("nationality").agg(
-        F.sum("n").alias("n_accesses"), F.count(F.lit(1)).alias("n_visitors")
-    )
-    pages = (
-        credited.where(F.col("what_page").isNotNull())
-        .select("nationality", "what_page")
-        .distinct()
-        .groupBy("nationality")
-        .agg(F.count(F.lit(1)).alias("n_pages"))
-    )
-    return visitors.join(pages, visitors["nationality"].eqNullSafe(pages["nationality"]), "left").select(
-        visitors["nationality"],
-        F.col("n_accesses").cast("bigint").alias("n_accesses"),
-        F.col("n_visitors").cast("bigint").alias("n_visitors"),
-        F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"),
+    return credited.groupBy("nationality").agg(
+        F.sum("n").cast("bigint").alias("n_accesses"),
+        F.count_distinct("by_who").alias("n_visitors"),
+        F.count_distinct("what_page").alias("n_pages"),
     )
 
 

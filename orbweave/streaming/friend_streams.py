@@ -8,43 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orbweave.functions import drop_final_newline
 from orbweave.sources import friend_lines as fl
-from orbweave.streaming.io import last_batch, latest_rows, read_batches, start, write_batch
-
-DEGREE_SCHEMA = "person_id bigint, out_degree bigint"
-
+from orbweave.streaming.io import last_batch, read_batches, start, write_batch
 
 def start_popular_people(
     friends: DataFrame, profiles: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the set of ids whose out-degree is above friendship rows per profile.
 
-    Out-degrees are a stateful count whose changes go to an upsert log; after
-    each batch the full set is rewritten from the latest degrees, since a rise
-    of the average can drop people who did not change.
+    Out-degrees are a stateful count in complete mode, so every batch sees all
+    current degrees straight from the state store (one row per person) and
+    rewrites the full set: a rise of the average can drop people who did not
+    change. Nothing written earlier is read back.
     """
     degrees = friends.groupBy("person_id").agg(F.count(F.lit(1)).alias("out_degree"))
     n_profiles = profiles.count()
-    degrees_dir, popular_dir = f"{out_dir}/degrees", f"{out_dir}/popular"
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        write_batch(changed, degrees_dir, batch_id)
-        current = latest_rows(
-            read_batches(spark, degrees_dir, DEGREE_SCHEMA).where(F.col("batch_id") <= batch_id), ["person_id"]
-        )
+
+    def refresh(current: DataFrame, batch_id: int) -> None:
         total = current.agg(F.coalesce(F.sum("out_degree"), F.lit(0)).alias("n_edges"))
         if n_profiles > 0:
             threshold = total.select(F.call_function("div", F.col("n_edges"), F.lit(n_profiles)).alias("threshold"))
             popular = current.crossJoin(F.broadcast(threshold)).where(F.col("out_degree") > F.col("threshold"))
         else:
             popular = current.where(F.lit(False))
-        write_batch(popular.select("person_id"), popular_dir, batch_id)
+        write_batch(popular.select("person_id"), out_dir, batch_id)
 
-    return start(degrees, checkpoint, "update", refresh, trigger=trigger)
+    return start(degrees, checkpoint, "complete", refresh, trigger=trigger)
 
 
 def popular_people_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return last_batch(read_batches(spark, f"{out_dir}/popular", "person_id bigint"))
+    return last_batch(read_batches(spark, out_dir, "person_id bigint"))
 
 
 def export_file_stream(spark: SparkSession, path: str) -> DataFrame:
