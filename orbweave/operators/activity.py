@@ -474,3 +474,27 @@ STREAM_DAILY_PAGE_VISITS_SQL = """
 SELECT access_time::DATE AS day, what_page, count(*) AS n_accesses, count(DISTINCT by_who) AS n_visitors
 FROM access_logs WHERE access_time IS NOT NULL AND what_page IS NOT NULL GROUP BY 1, 2
 """
+
+
+def friendship_growth(friends: DataFrame) -> DataFrame:
+    """Per calendar year of ``since``: friendship rows declared, distinct declaring people, running total.
+
+    Rows without a date are left out. The running total is a window over the
+    yearly rows, one row per year, so it never sees individual friendships.
+    """
+    yearly = (
+        friends.where(F.col("since").isNotNull())
+        .groupBy(F.year("since").cast("int").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n_edges"), F.count_distinct("person_id").alias("n_people"))
+    )
+    running = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return yearly.select("year", "n_edges", "n_people", F.sum("n_edges").over(running).cast("bigint").alias("edges_to_date"))
+
+
+FRIENDSHIP_GROWTH_SQL = """
+WITH y AS (
+  SELECT year(since)::INTEGER AS year, count(*) AS n_edges, count(DISTINCT person_id) AS n_people
+  FROM friends WHERE since IS NOT NULL GROUP BY 1
+)
+SELECT year, n_edges, n_people, (sum(n_edges) OVER (ORDER BY year))::BIGINT AS edges_to_date FROM y
+"""

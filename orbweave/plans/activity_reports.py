@@ -102,3 +102,7 @@ def approx_monthly_active_visitors_report(spark: SparkSession, root: str) -> Dat
 
 def approx_profiles_per_country_report(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_profiles_per_country(read_table(spark, root, "profiles"))
+
+
+def friendship_growth_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity.friendship_growth(read_table(spark, root, "friends"))

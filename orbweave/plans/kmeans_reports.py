@@ -280,6 +280,37 @@ def kmeans_multi_seed_report(
     return spark.createDataFrame(rows, schema)
 
 
+def kmeans_seed_quality_report(
+    spark: SparkSession, root: str, threshold: float = km.DEFAULT_THRESHOLD, max_updates: int = km.DEFAULT_MAX_UPDATES
+) -> DataFrame:
+    """Compare stored seed sets: per set, the converged run's clusters, updates and squared error.
+
+    Every set is fitted in lockstep and the final labelling of all sets is
+    scored in one more scan of the points, so the points are read once per
+    round whatever the number of sets.
+    """
+    points = _points(spark, root)
+    sets = {name: cents for name, cents in seed_sets(read_table(spark, root, "centroid_lines")).items() if cents}
+    runs = km.fit_many(points, sets, max_updates, threshold)
+    labels = [
+        F.struct(F.lit(name).alias("centroid_set"), km.nearest(run.centroids)["d2"].alias("d2"))
+        for name, run in runs.items()
+    ]
+    scores = (
+        points.select(F.inline(F.array(*labels)))
+        .groupBy("centroid_set")
+        .agg(F.sum("d2").alias("sse"), F.sqrt(F.max("d2")).alias("max_dist"), F.count(F.lit(1)).alias("n_points"))
+    )
+    summary = spark.createDataFrame(
+        [(name, len(run.centroids), run.iterations, bool(run.converged)) for name, run in runs.items()],
+        "centroid_set string, n_clusters int, iterations int, converged boolean",
+    )
+    return F.broadcast(summary).join(scores, "centroid_set").select(
+        "centroid_set", "n_clusters", "iterations", "converged", "sse",
+        (F.col("sse") / F.col("n_points")).alias("mean_sq_dist"), "max_dist",
+    )
+
+
 # Jobs: read text inputs, run, write text outputs.
 
 CENTROID_LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])

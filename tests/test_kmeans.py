@@ -235,3 +235,20 @@ def test_assignment_has_no_exchange(spark, data_root):
     plan = K.kmeans_assign_report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_seed_quality_scores_each_converged_run(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    quality = {r["centroid_set"]: r for r in K.kmeans_seed_quality_report(spark, root).collect()}
+    points = read_table(spark, root, "points")
+    arr = np.array([(r["x"], r["y"]) for r in points.collect()], dtype=np.float64)
+    for name in ["k3", "k6", "k4_far"]:
+        seeds = K.load_seeds(spark, root, name)
+        cents, done, conv = brute_force(arr.astype(np.int64), [(c.x, c.y) for c in seeds], 20, 30.0)
+        ids = sorted(cents)
+        centre = np.array([cents[i] for i in ids])
+        d2 = ((arr[:, None, :] - centre[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        r = quality[name]
+        assert (r["n_clusters"], r["iterations"], r["converged"]) == (len(cents), done, conv)
+        assert r["sse"] == pytest.approx(d2.sum())
+        assert r["max_dist"] == pytest.approx(math.sqrt(d2.max()))

@@ -35,6 +35,7 @@ CASES = {
     "monthly_active_visitors": (A.monthly_active_visitors_report, activity.MONTHLY_ACTIVE_VISITORS_SQL),
     "person_activity_summary": (A.person_activity_summary_report, activity.PERSON_ACTIVITY_SUMMARY_SQL),
     "reciprocal_friends": (A.reciprocal_friends_report, activity.RECIPROCAL_FRIENDS_SQL),
+    "friendship_growth": (A.friendship_growth_report, activity.FRIENDSHIP_GROWTH_SQL),
     "parse_friend_lines": (L.parse_friend_lines_report, friend_lines.PARSE_FRIEND_LINES_SQL),
     "friend_lines_prefix_scan": (L.friend_lines_prefix_scan_report, friend_lines.FRIEND_LINES_PREFIX_SCAN_SQL),
     "validate_friend_lines": (L.validate_friend_lines_report, friend_lines.VALIDATE_FRIEND_LINES_SQL),
