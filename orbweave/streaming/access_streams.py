@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orbweave.operators.social import DEFAULT_CUTOFF, DEFAULT_TOP_K, cutoff_literal
-from orbweave.streaming.io import last_batch, latest_rows, read_batches, start, write_batch
+from orbweave.streaming.io import UpsertLog, last_batch, read_batches, start, write_batch
 
 PAGE_COUNT_SCHEMA = "what_page bigint, n_accesses bigint, last_access timestamp_ntz"
 
 
-def start_page_counts(access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def page_count_log(out_dir: str, compact_every: int = 64) -> UpsertLog:
+    return UpsertLog(out_dir, ["what_page"], PAGE_COUNT_SCHEMA, compact_every)
+
+
+def start_page_counts(
+    access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 64
+) -> StreamingQuery:
     """Running accesses and latest access time per page (null page as one group).
 
     The state store holds one row per page; each batch writes only the pages it
@@ -21,11 +27,11 @@ def start_page_counts(access: DataFrame, out_dir: str, checkpoint: str, trigger:
     counts = access.groupBy("what_page").agg(
         F.count(F.lit(1)).alias("n_accesses"), F.max("access_time").alias("last_access")
     )
-    return start(counts, checkpoint, "update", lambda df, bid: write_batch(df, out_dir, bid), trigger=trigger)
+    return start(counts, checkpoint, "update", page_count_log(out_dir, compact_every).write, trigger=trigger)
 
 
 def page_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(read_batches(spark, out_dir, PAGE_COUNT_SCHEMA), ["what_page"])
+    return page_count_log(out_dir).read(spark)
 
 
 TOP_SCHEMA = "what_page bigint, n_accesses bigint"
@@ -74,16 +80,22 @@ def top_pages_result(spark: SparkSession, out_dir: str) -> DataFrame:
 LAST_ACCESS_SCHEMA = "by_who bigint, last_access timestamp_ntz, n_accesses bigint"
 
 
-def start_last_access(access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def last_access_log(out_dir: str, compact_every: int = 64) -> UpsertLog:
+    return UpsertLog(out_dir, ["by_who"], LAST_ACCESS_SCHEMA, compact_every)
+
+
+def start_last_access(
+    access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 64
+) -> StreamingQuery:
     """Upsert each visitor's latest access time and access count after every batch."""
     per_visitor = access.where(F.col("by_who").isNotNull()).groupBy("by_who").agg(
         F.max("access_time").alias("last_access"), F.count(F.lit(1)).alias("n_accesses")
     )
-    return start(per_visitor, checkpoint, "update", lambda df, bid: write_batch(df, out_dir, bid), trigger=trigger)
+    return start(per_visitor, checkpoint, "update", last_access_log(out_dir, compact_every).write, trigger=trigger)
 
 
 def last_access_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(read_batches(spark, out_dir, LAST_ACCESS_SCHEMA), ["by_who"])
+    return last_access_log(out_dir).read(spark)
 
 
 def start_active_visitors(
@@ -120,7 +132,13 @@ def dedup_access_result(spark: SparkSession, out_dir: str) -> DataFrame:
 DAILY_SCHEMA = "day date, what_page bigint, by_who bigint, n bigint"
 
 
-def start_daily_page_visits(access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def daily_visit_log(out_dir: str, compact_every: int = 64) -> UpsertLog:
+    return UpsertLog(out_dir, ["day", "what_page", "by_who"], DAILY_SCHEMA, compact_every)
+
+
+def start_daily_page_visits(
+    access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 64
+) -> StreamingQuery:
     """Per day of access time, page and visitor: a running row count, late rows updating past days.
 
     Keeping the visitor in the key makes distinct visitors countable from the
@@ -130,11 +148,11 @@ def start_daily_page_visits(access: DataFrame, out_dir: str, checkpoint: str, tr
         F.to_date("access_time").alias("day"), "what_page", "by_who"
     )
     counts = keyed.groupBy("day", "what_page", "by_who").agg(F.count(F.lit(1)).alias("n"))
-    return start(counts, checkpoint, "update", lambda df, bid: write_batch(df, out_dir, bid), trigger=trigger)
+    return start(counts, checkpoint, "update", daily_visit_log(out_dir, compact_every).write, trigger=trigger)
 
 
 def daily_page_visits_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    triples = latest_rows(read_batches(spark, out_dir, DAILY_SCHEMA), ["day", "what_page", "by_who"])
+    triples = daily_visit_log(out_dir).read(spark)
     return triples.groupBy("day", "what_page").agg(
         F.sum("n").cast("bigint").alias("n_accesses"), F.count("by_who").alias("n_visitors")
     )
@@ -143,18 +161,24 @@ def daily_page_visits_result(spark: SparkSession, out_dir: str) -> DataFrame:
 ACCESS_KEY_SCHEMA = "by_who bigint, what_page bigint, access_id bigint, n bigint"
 
 
-def start_access_counts(access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def access_key_log(out_dir: str, compact_every: int = 64) -> UpsertLog:
+    return UpsertLog(out_dir, ["by_who", "what_page", "access_id"], ACCESS_KEY_SCHEMA, compact_every)
+
+
+def start_access_counts(
+    access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 64
+) -> StreamingQuery:
     """Running rows per (visitor, page, access id); totals and distinct counts are derived on read."""
     counts = (
         access.where(F.col("by_who").isNotNull())
         .groupBy("by_who", "what_page", "access_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return start(counts, checkpoint, "update", lambda df, bid: write_batch(df, out_dir, bid), trigger=trigger)
+    return start(counts, checkpoint, "update", access_key_log(out_dir, compact_every).write, trigger=trigger)
 
 
 def access_counts_result(spark: SparkSession, profiles: DataFrame, out_dir: str) -> DataFrame:
-    keys = latest_rows(read_batches(spark, out_dir, ACCESS_KEY_SCHEMA), ["by_who", "what_page", "access_id"])
+    keys = access_key_log(out_dir).read(spark)
     per_page = keys.groupBy("by_who", "what_page").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("records"))
     per_visitor = per_page.groupBy("by_who").agg(
         F.sum("n").cast("bigint").alias("total_accesses"),

@@ -91,3 +91,70 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` on any Hadoop file system; empty when it is missing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+class UpsertLog:
+    """Per-key upserts written batch by batch, compacted into snapshots so reads stay bounded.
+
+    Layout under ``path``: ``log/batch_id=N`` holds the rows each micro-batch
+    changed; ``snapshots/upto=N`` holds the latest row of every key as of
+    batch N. A read takes the newest snapshot plus the log batches after it;
+    older log partitions are pruned by the partition filter and never read.
+    Writing a batch or a snapshot replaces only its own folder, so replays
+    after a failure are safe.
+    """
+
+    def __init__(self, path: str, keys: list[str], schema: str, compact_every: int = 64):
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = max(1, int(compact_every))
+
+    @property
+    def log_dir(self) -> str:
+        return f"{self.path}/log"
+
+    @property
+    def snapshot_dir(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.log_dir, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
+
+    def _snapshot_before(self, spark: SparkSession, upto: int | None) -> int | None:
+        marks = []
+        for name in _child_names(spark, self.snapshot_dir):
+            if name.startswith("upto="):
+                n = int(name.split("=", 1)[1])
+                if upto is None or n <= upto:
+                    marks.append(n)
+        return max(marks) if marks else None
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The latest row of every key, as of batch ``upto`` (the newest batch when None)."""
+        snap = self._snapshot_before(spark, upto)
+        log = read_batches(spark, self.log_dir, self.schema)
+        if snap is not None:
+            log = log.where(F.col("batch_id") > snap)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        if snap is not None:
+            base = spark.read.parquet(f"{self.snapshot_dir}/upto={snap}").withColumn("batch_id", F.lit(-1).cast("long"))
+            log = base.unionByName(log.select(*base.columns))
+        return latest_rows(log, self.keys)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the state as of batch ``upto`` as a snapshot."""
+        self.read(spark, upto).write.mode("overwrite").parquet(f"{self.snapshot_dir}/upto={upto}")

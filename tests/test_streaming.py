@@ -153,3 +153,18 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_dir):
     got = {(r["window_start"], r["what_page"]): r["n_accesses"] for r in acc.windowed_page_visits_result(spark, out).collect()}
     assert got[(t, 7)] == 2
     assert got[(t + dt.timedelta(hours=5), 8)] == 2
+
+
+def test_upsert_log_compaction_keeps_the_latest_rows(spark, tmp_dir, tables):
+    first, second = split_by_id(tables["access_logs"], "access_id", 0.4)
+    landing = os.path.join(tmp_dir, "landing")
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    land(first, landing, 0, 4)
+    land(second, landing, 1, 4)
+    # One file per batch and a snapshot every third batch: reads mix a snapshot and later batches.
+    run_to_end(acc.start_page_counts(stream_table_folder(spark, f"{landing}/*", "access_logs", 1), out, ckpt, compact_every=3))
+    assert any(name.startswith("upto=") for name in os.listdir(os.path.join(out, "snapshots")))
+    batch = tables["access_logs"].groupBy("what_page").agg(
+        F.count(F.lit(1)).alias("n_accesses"), F.max("access_time").alias("last_access")
+    )
+    assert_same_rows(acc.page_counts_result(spark, out), batch)
