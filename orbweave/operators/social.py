@@ -168,11 +168,11 @@ def distinct_visits(access_logs: DataFrame) -> DataFrame:
 def unvisited_friends(friends: DataFrame, access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Profiles with at least one declared friend whose page they never visited.
 
-    Edges are directed; a row with a null friend is always unvisited. Visits
-    are de-duplicated before the anti join, which collapses repeated visits of
-    hot pages map-side.
+    Edges are directed; a row with a null friend is always unvisited. Edges
+    and visits are both de-duplicated before the anti join, which collapses a
+    repeated edge or repeated visits of a hot page map-side.
     """
-    edges = friends.where(F.col("person_id").isNotNull()).select("person_id", "my_friend")
+    edges = friends.where(F.col("person_id").isNotNull()).select("person_id", "my_friend").distinct()
     visits = distinct_visits(access_logs)
     unvisited = edges.join(
         visits,

@@ -101,17 +101,32 @@ def last_access_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_active_visitors(
     access: DataFrame, out_dir: str, checkpoint: str, cutoff: str = DEFAULT_CUTOFF, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append each visitor once, at its first access at or after the cutoff."""
+    """Append each visitor at its first access at or after the cutoff.
+
+    A keyed aggregation (not a de-duplication) so that a hot visitor's rows are
+    combined map-side before the shuffle. Each key records the first and last
+    micro-batch timestamps it was seen in; a key is written in the batch where
+    the two are equal, that is where it first appears.
+    """
     active = (
         access.where(F.col("by_who").isNotNull() & (F.col("access_time") >= cutoff_literal(cutoff)))
-        .select("by_who")
-        .dropDuplicates(["by_who"])
+        .select("by_who", F.current_timestamp().alias("seen"))
+        .groupBy("by_who")
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
     )
-    return start(active, checkpoint, "append", lambda df, bid: write_batch(df, out_dir, bid), trigger=trigger)
+
+    def emit_new(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.where(F.col("first_seen") == F.col("last_seen")).select("by_who"), out_dir, batch_id)
+
+    return start(active, checkpoint, "update", emit_new, trigger=trigger)
 
 
 def inactive_profiles_result(spark: SparkSession, profiles: DataFrame, out_dir: str) -> DataFrame:
-    """Profiles not yet seen active; someone once active never returns to the list."""
+    """Profiles not yet seen active; someone once active never returns to the list.
+
+    The anti join ignores a visitor written twice, so the list is exact even if
+    two batches ever shared a timestamp.
+    """
     active = read_batches(spark, out_dir, "by_who bigint").select("by_who")
     return profiles.select("person_id", "name").join(active, F.col("person_id") == F.col("by_who"), "left_anti")
 
@@ -120,7 +135,9 @@ def start_dedup_access(access: DataFrame, out_dir: str, checkpoint: str, trigger
     """Pass every access on once: the first row of each ``access_id`` goes to a Parquet table.
 
     The file sink commits each batch atomically through its own log, so a
-    restart never emits a copy twice.
+    restart never emits a copy twice. Streaming de-duplication shuffles rows by
+    key without a map-side combine; that is the price of its exactly-once
+    output.
     """
     return start(access.dropDuplicates(["access_id"]), checkpoint, "append", path=out_dir, trigger=trigger)
 
