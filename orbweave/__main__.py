@@ -4,9 +4,12 @@
     python -m orbweave kmeans POINTS SEEDS OUT [--iterations R]
     python -m orbweave kmeans-converge POINTS SEEDS OUT [--threshold T] [--max-updates N]
     python -m orbweave kmeans-resume POINTS OUT
-    python -m orbweave kmeans-sums POINTS SEEDS OUT          (the default k-means job)
+    python -m orbweave kmeans-sums POINTS SEEDS OUT          (also: python -m orbweave POINTS SEEDS OUT)
     python -m orbweave kmeans-random POINTS REPORT [--k K] [--seed S]
+    python -m orbweave kmeans-random-rounds POINTS [--k K] [--iterations R] [--seed S]
+    python -m orbweave kmeans-report POINTS SEEDS REPORT
     python -m orbweave ingest-friends EXPORTS OUT
+    python -m orbweave validate-friend-lines --tables DIR OUT
     python -m orbweave dedup-access --tables DIR OUT
 
 The exit status is 0 when the job finished.
@@ -23,6 +26,10 @@ from orbweave.session import build_session
 
 REPORT_MODULES = [social_reports, activity_reports, kmeans_reports, line_reports]
 ID_LINE_REPORTS = {"popular_people"}
+JOBS = {
+    "report", "kmeans", "kmeans-converge", "kmeans-resume", "kmeans-sums", "kmeans-random",
+    "kmeans-random-rounds", "kmeans-report", "ingest-friends", "validate-friend-lines", "dedup-access",
+}
 
 
 def _reports() -> dict:
@@ -35,6 +42,9 @@ def _reports() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if len(argv) == 3 and not argv[0].startswith("-") and argv[0] not in JOBS:
+        argv = ["kmeans-sums", *argv]
     parser = argparse.ArgumentParser(prog="orbweave")
     sub = parser.add_subparsers(dest="job", required=True)
     rep = sub.add_parser("report")
@@ -65,6 +75,18 @@ def main(argv: list[str] | None = None) -> int:
     kx.add_argument("report")
     kx.add_argument("--k", type=int, default=3)
     kx.add_argument("--seed", type=int)
+    kxr = sub.add_parser("kmeans-random-rounds")
+    kxr.add_argument("points")
+    kxr.add_argument("--k", type=int, default=3)
+    kxr.add_argument("--iterations", type=int, default=3)
+    kxr.add_argument("--seed", type=int)
+    krp = sub.add_parser("kmeans-report")
+    krp.add_argument("points")
+    krp.add_argument("seeds")
+    krp.add_argument("report")
+    vfl = sub.add_parser("validate-friend-lines")
+    vfl.add_argument("--tables", required=True)
+    vfl.add_argument("out")
     ing = sub.add_parser("ingest-friends")
     ing.add_argument("exports")
     ing.add_argument("out")
@@ -93,6 +115,12 @@ def main(argv: list[str] | None = None) -> int:
         kmeans_reports.run_kmeans_partial_sums(spark, args.points, args.seeds, args.out)
     elif args.job == "kmeans-random":
         kmeans_reports.run_kmeans_random_init(spark, args.points, args.report, args.k, args.seed)
+    elif args.job == "kmeans-random-rounds":
+        run_printed(kmeans_reports.run_kmeans_random_rounds(spark, args.points, args.k, args.iterations, args.seed))
+    elif args.job == "kmeans-report":
+        kmeans_reports.run_kmeans_report(spark, args.points, args.seeds, args.report)
+    elif args.job == "validate-friend-lines":
+        line_reports.run_friend_lines_table_validation(spark, args.tables, args.out)
     elif args.job == "ingest-friends":
         line_reports.run_friend_export_ingest(spark, args.exports, args.out)
     elif args.job == "dedup-access":

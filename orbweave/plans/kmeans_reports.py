@@ -529,3 +529,22 @@ STREAM_POINT_LABELS_SQL = (
     _lloyd_ctes("k6", 0)
     + "\nSELECT p.x, p.y, a.cid, a.cx::DOUBLE AS cx, a.cy::DOUBLE AS cy FROM points p JOIN a0 a ON p.x = a.x AND p.y = a.y"
 )
+
+
+def run_kmeans_random_rounds(
+    spark: SparkSession, points_path: str, k: int = 3, iterations: int = FIXED_UPDATES, seed: int | None = None
+) -> DataFrame:
+    """Random seeds, several truncated-mean updates; prints the elapsed seconds and returns every round."""
+    started = time.time()
+    seeds = km.seeds_from_rows(km.random_centroids(spark, k, _seed_from_clock() if seed is None else seed).collect())
+    run = km.fit(read_points_text(spark, points_path), seeds, iterations, rounding=km.TRUNCATE)
+    print(f"elapsed seconds: {time.time() - started:.3f}", file=sys.stdout)
+    return km.history_frame(spark, run)
+
+
+def run_kmeans_report(spark: SparkSession, points_path: str, seeds_path: str, report_dir: str) -> DataFrame:
+    """One truncated update from a seed file, written as report lines into a replaced report folder."""
+    update = one_update(read_points_text(spark, points_path), _read_seed_file(spark, seeds_path), km.TRUNCATE)
+    lines = report_lines(update.drop("sum_x", "sum_y"))
+    write_report_lines(lines.orderBy("cid").coalesce(1), report_dir)
+    return lines

@@ -22,12 +22,22 @@ def validate_friend_lines_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_friend_export_ingest(spark: SparkSession, export_path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Type raw export files into ``{out}/friends`` and quarantine bad lines into ``{out}/rejected``.
+    """Type raw export files into ``{out}/friends`` and quarantine bad lines into ``{out}/rejected``."""
+    return run_friend_line_validation(spark, fl.read_export_files(spark, export_path), out_dir)
 
-    Both outputs come from one classified DataFrame, cached so the files are
+
+def run_friend_lines_table_validation(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Validate the stored ``friend_lines`` table into an accepted table and a quarantine table."""
+    return run_friend_line_validation(spark, read_table(spark, root, "friend_lines"), out_dir)
+
+
+def run_friend_line_validation(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write accepted lines, typed, to ``{out}/friends`` and rejected ones with their reason to ``{out}/rejected``.
+
+    Both outputs come from one classified DataFrame, cached so the lines are
     read and split once.
     """
-    classified = fl.classify_friend_lines(fl.read_export_files(spark, export_path)).cache()
+    classified = fl.classify_friend_lines(lines).cache()
     try:
         accepted = fl.parse_friend_lines(classified.where("reason IS NULL").select("file", "line_no", "line"))
         rejected = classified.where("reason IS NOT NULL").select("file", "line_no", "line", "reason")

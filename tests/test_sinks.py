@@ -92,3 +92,24 @@ def test_partial_sums_job_writes_centroid_lines(spark, tmp_dir, data_root):
     lines = spark.read.text(f"{out}/centroids/iteration=0").collect()
     assert len(lines) == update.count()
     assert update.agg(F.sum("n")).first()[0] == read_points_text(spark, points_path).count()
+
+
+def test_report_lines_job_and_random_rounds_job(spark, tmp_dir, data_root, capsys):
+    points_path, seeds_path = _write_inputs(spark, tmp_dir, data_root)
+    report = os.path.join(tmp_dir, "rep")
+    K.run_kmeans_report(spark, points_path, seeds_path, report)
+    K.run_kmeans_report(spark, points_path, seeds_path, report)
+    lines = [r["value"] for r in spark.read.text(report).collect()]
+    assert len(lines) == 3 and all("\t, Old centroid: " in line for line in lines)
+    hist = K.run_kmeans_random_rounds(spark, points_path, seed=4)
+    assert "elapsed seconds" in capsys.readouterr().out
+    assert sorted({r["iteration"] for r in hist.collect()}) == [0, 1, 2]
+
+
+def test_command_line_default_job_runs_partial_sums(spark, tmp_dir, data_root):
+    from orbweave.__main__ import main
+
+    points_path, seeds_path = _write_inputs(spark, tmp_dir, data_root)
+    out = os.path.join(tmp_dir, "cli")
+    assert main([points_path, seeds_path, out]) == 0
+    assert spark.read.text(f"{out}/centroids/iteration=0").count() == 3
