@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from orbweave.operators import kmeans as km
 from orbweave.plans import kmeans_reports as K
