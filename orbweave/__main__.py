@@ -36,7 +36,7 @@ def _reports() -> dict:
     found = {}
     for mod in REPORT_MODULES:
         for attr, fn in vars(mod).items():
-            if attr.endswith("_report") and callable(fn):
+            if attr.endswith("_report") and not attr.startswith("run_") and callable(fn):
                 found[attr[: -len("_report")]] = fn
     return found
 
