@@ -11,6 +11,7 @@
     python -m orbweave ingest-friends EXPORTS OUT
     python -m orbweave validate-friend-lines --tables DIR OUT
     python -m orbweave dedup-access --tables DIR OUT
+    python -m orbweave generate-points N OUT [--seed S] [--high H]
 
 The exit status is 0 when the job finished.
 """
@@ -21,7 +22,9 @@ import argparse
 import sys
 
 from orbweave.plans import activity_reports, kmeans_reports, line_reports, social_reports
+from orbweave.operators import kmeans as km_ops
 from orbweave.plans.social_reports import run_printed
+from orbweave.sinks import write_points
 from orbweave.session import build_session
 
 REPORT_MODULES = [social_reports, activity_reports, kmeans_reports, line_reports]
@@ -29,6 +32,7 @@ ID_LINE_REPORTS = {"popular_people"}
 JOBS = {
     "report", "kmeans", "kmeans-converge", "kmeans-resume", "kmeans-sums", "kmeans-random",
     "kmeans-random-rounds", "kmeans-report", "ingest-friends", "validate-friend-lines", "dedup-access",
+    "generate-points",
 }
 
 
@@ -93,6 +97,11 @@ def main(argv: list[str] | None = None) -> int:
     dd = sub.add_parser("dedup-access")
     dd.add_argument("--tables", required=True)
     dd.add_argument("out")
+    gp = sub.add_parser("generate-points")
+    gp.add_argument("n", type=int)
+    gp.add_argument("out")
+    gp.add_argument("--seed", type=int)
+    gp.add_argument("--high", type=int, default=5000)
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -123,6 +132,9 @@ def main(argv: list[str] | None = None) -> int:
         line_reports.run_friend_lines_table_validation(spark, args.tables, args.out)
     elif args.job == "ingest-friends":
         line_reports.run_friend_export_ingest(spark, args.exports, args.out)
+    elif args.job == "generate-points":
+        seed = args.seed if args.seed is not None else kmeans_reports.seed_from_clock()
+        write_points(km_ops.random_points(spark, args.n, seed, args.high), args.out)
     elif args.job == "dedup-access":
         activity_reports.run_distinct_access_logs(spark, args.tables, args.out)
     return 0

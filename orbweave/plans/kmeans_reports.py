@@ -144,19 +144,20 @@ def kmeans_step_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _seed_from_clock() -> int:
+def seed_from_clock() -> int:
+    """A seed for runs that were given none, so repeated runs differ."""
     return time.time_ns() & 0x7FFFFFFF
 
 
 def kmeans_random_init_report(spark: SparkSession, root: str, k: int = 3, seed: int | None = None) -> DataFrame:
     """Random integer seeds in [0, 4999], one update with truncated means."""
-    seeds = km.seeds_from_rows(km.random_centroids(spark, k, _seed_from_clock() if seed is None else seed).collect())
+    seeds = km.seeds_from_rows(km.random_centroids(spark, k, seed_from_clock() if seed is None else seed).collect())
     return one_update(_points(spark, root), seeds, km.TRUNCATE).drop("sum_x", "sum_y")
 
 
 def kmeans_random_rounds_report(spark: SparkSession, root: str, k: int = 3, iterations: int = FIXED_UPDATES, seed: int | None = None) -> DataFrame:
     """Several truncated-mean updates from random integer seeds, one row per update and centroid."""
-    seeds = km.seeds_from_rows(km.random_centroids(spark, k, _seed_from_clock() if seed is None else seed).collect())
+    seeds = km.seeds_from_rows(km.random_centroids(spark, k, seed_from_clock() if seed is None else seed).collect())
     run = km.fit(_points(spark, root), seeds, iterations, rounding=km.TRUNCATE)
     return km.history_frame(spark, run)
 
@@ -412,7 +413,7 @@ def run_kmeans_partial_sums(spark: SparkSession, points_path: str, seeds_path: s
 def run_kmeans_random_init(spark: SparkSession, points_path: str, report_dir: str, k: int = 3, seed: int | None = None) -> DataFrame:
     """Random seeds, one truncated update; replaces the report folder and prints the elapsed seconds."""
     started = time.time()
-    seeds = km.seeds_from_rows(km.random_centroids(spark, k, _seed_from_clock() if seed is None else seed).collect())
+    seeds = km.seeds_from_rows(km.random_centroids(spark, k, seed_from_clock() if seed is None else seed).collect())
     update = one_update(read_points_text(spark, points_path), seeds, km.TRUNCATE).drop("sum_x", "sum_y")
     write_report_lines(report_lines(update).orderBy("cid").coalesce(1), report_dir)
     print(f"elapsed seconds: {time.time() - started:.3f}", file=sys.stdout)
@@ -536,7 +537,7 @@ def run_kmeans_random_rounds(
 ) -> DataFrame:
     """Random seeds, several truncated-mean updates; prints the elapsed seconds and returns every round."""
     started = time.time()
-    seeds = km.seeds_from_rows(km.random_centroids(spark, k, _seed_from_clock() if seed is None else seed).collect())
+    seeds = km.seeds_from_rows(km.random_centroids(spark, k, seed_from_clock() if seed is None else seed).collect())
     run = km.fit(read_points_text(spark, points_path), seeds, iterations, rounding=km.TRUNCATE)
     print(f"elapsed seconds: {time.time() - started:.3f}", file=sys.stdout)
     return km.history_frame(spark, run)

@@ -5,6 +5,7 @@ from orbweave.sinks.text import (
     write_delimited,
     write_id_lines,
     write_lines,
+    write_points,
     write_report_lines,
     write_table,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "write_delimited",
     "write_id_lines",
     "write_lines",
+    "write_points",
     "write_report_lines",
     "write_table",
 ]

@@ -59,6 +59,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.parquet(path)
 
 
+def write_points(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``x,y`` point lines without header, readable by the point scan."""
+    df.select(F.col("x").cast("bigint"), F.col("y").cast("bigint")).write.mode(mode).option("header", "false").csv(path)
+
+
 def print_rows(df: DataFrame, out: TextIO | None = None, sep: str = ",") -> int:
     """Print every row as delimited text, one partition at a time, and return the row count.
 

@@ -9,6 +9,7 @@ comma, unparseable values become null and the row is kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbweave.schemas import POINTS, TABLES
@@ -52,12 +53,22 @@ def read_delimited(
 
 
 def read_points_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless ``x,y`` point lines; later fields are ignored and a bad line fails the read."""
-    return (
+    """Read headerless ``x,y`` point lines; later fields are ignored and a bad line fails the read.
+
+    Lines are parsed permissively (so trailing fields are dropped) and a line
+    whose first two fields are not integers raises an error when it is read.
+    """
+    raw = (
         spark.read.option("sep", ",")
         .option("quote", "")
         .option("header", "false")
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
         .schema(POINTS)
         .csv(path)
     )
+    ok = F.col("x").isNotNull() & F.col("y").isNotNull()
+    bad = F.raise_error(F.lit(f"a point line under {path} does not start with two integers"))
+    return raw.select(
+        F.when(ok, F.col("x")).otherwise(bad).alias("x"),
+        F.when(ok, F.col("y")).otherwise(bad).alias("y"),
+    )

@@ -113,3 +113,27 @@ def test_command_line_default_job_runs_partial_sums(spark, tmp_dir, data_root):
     out = os.path.join(tmp_dir, "cli")
     assert main([points_path, seeds_path, out]) == 0
     assert spark.read.text(f"{out}/centroids/iteration=0").count() == 3
+
+
+def test_point_scan_ignores_extra_fields_and_rejects_bad_lines(spark, tmp_dir):
+    good = os.path.join(tmp_dir, "good.txt")
+    with open(good, "w") as f:
+        f.write("1,2\n3,4,5\n-6,7\n")
+    assert sorted(map(tuple, read_points_text(spark, good).collect())) == [(-6, 7), (1, 2), (3, 4)]
+    bad = os.path.join(tmp_dir, "bad.txt")
+    with open(bad, "w") as f:
+        f.write("1,2\nx,4\n")
+    import pytest
+
+    with pytest.raises(Exception, match="two integers"):
+        read_points_text(spark, bad).collect()
+
+
+def test_generated_points_round_trip_through_the_point_sink(spark, tmp_dir):
+    from orbweave.sinks import write_points
+
+    pts = km.random_points(spark, 500, seed=9)
+    path = os.path.join(tmp_dir, "gen")
+    write_points(pts, path)
+    back = read_points_text(spark, path).collect()
+    assert sorted(map(tuple, back)) == sorted((r["x"], r["y"]) for r in pts.collect())
