@@ -218,7 +218,9 @@ def start_windowed_page_visits(
     """Hourly visit counts per page, appended once the watermark passes the window's end.
 
     Rows older than the watermark when they arrive are dropped; state for a
-    window is released as soon as it is emitted.
+    window is released as soon as it is emitted. Watermarks need a zone-aware
+    event time, so the zone-free access time is read in the session time zone;
+    with the UTC session of ``build_session`` windows fall on wall-clock hours.
     """
     counts = (
         access.where(F.col("access_time").isNotNull() & F.col("what_page").isNotNull())
