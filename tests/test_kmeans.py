@@ -251,3 +251,25 @@ def test_seed_quality_scores_each_converged_run(spark, data_root):
         assert (r["n_clusters"], r["iterations"], r["converged"]) == (len(cents), done, conv)
         assert r["sse"] == pytest.approx(d2.sum())
         assert r["max_dist"] == pytest.approx(math.sqrt(d2.max()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_random_init_laws_hold_from_the_rows(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    rows = K.kmeans_random_init_report(spark, root, seed=21).collect()
+    arr = np.array([(r["x"], r["y"]) for r in read_table(spark, root, "points").collect()], dtype=np.int64)
+    assert 1 <= len(rows) <= 3
+    assert all(float(r["old_cx"]).is_integer() and 0 <= r["old_cx"] <= 4999 for r in rows)
+    olds = sorted((r["cid"], r["old_cx"], r["old_cy"]) for r in rows)
+    centre = np.array([(x, y) for _, x, y in olds])
+    d2 = ((arr[:, None, :] - centre[None, :, :]) ** 2).sum(axis=2)
+    label = np.array([cid for cid, _, _ in olds])[d2.argmin(axis=1)]
+    by_cid = {r["cid"]: r for r in rows}
+    for cid in by_cid:
+        members = arr[label == cid]
+        r = by_cid[cid]
+        assert r["n"] == len(members)
+        sx, sy = int(members[:, 0].sum()), int(members[:, 1].sum())
+        assert r["cx"] == (abs(sx) // len(members)) * (1 if sx >= 0 else -1)
+        assert r["cy"] == (abs(sy) // len(members)) * (1 if sy >= 0 else -1)
+    assert sum(r["n"] for r in rows) == len(arr)
