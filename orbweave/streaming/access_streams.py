@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orbweave.operators.social import DEFAULT_CUTOFF, DEFAULT_TOP_K, cutoff_literal
-from orbweave.streaming.io import UpsertLog, last_batch, read_batches, start, write_batch
+from orbweave.streaming.io import UpsertLog, read_batches, read_last_batch, start, write_batch
 
 PAGE_COUNT_SCHEMA = "what_page bigint, n_accesses bigint, last_access timestamp_ntz"
 
@@ -58,7 +58,7 @@ def start_top_pages(
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = last_batch(read_batches(spark, groups_dir, TOP_SCHEMA), before=batch_id)
+        previous = read_last_batch(spark, groups_dir, TOP_SCHEMA, before=batch_id)
         kept = previous.join(changed.select("what_page"), previous["what_page"].eqNullSafe(changed["what_page"]), "left_anti")
         top = _rank_top(changed.select("what_page", "n_accesses").unionByName(kept), k).cache()
         try:
@@ -74,7 +74,7 @@ def start_top_pages(
 
 
 def top_pages_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return last_batch(read_batches(spark, f"{out_dir}/list", TOP_LIST_SCHEMA))
+    return read_last_batch(spark, f"{out_dir}/list", TOP_LIST_SCHEMA)
 
 
 LAST_ACCESS_SCHEMA = "by_who bigint, last_access timestamp_ntz, n_accesses bigint"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orbweave.functions import drop_final_newline
 from orbweave.sources import friend_lines as fl
-from orbweave.streaming.io import last_batch, read_batches, start, write_batch
+from orbweave.streaming.io import read_batches, read_last_batch, start, write_batch
 
 def start_popular_people(
     friends: DataFrame, profiles: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
@@ -36,7 +36,7 @@ def start_popular_people(
 
 
 def popular_people_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return last_batch(read_batches(spark, out_dir, "person_id bigint"))
+    return read_last_batch(spark, out_dir, "person_id bigint")
 
 
 def export_file_stream(spark: SparkSession, path: str) -> DataFrame:

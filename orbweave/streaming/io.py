@@ -59,13 +59,6 @@ def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v")).select(*keys, "v.*")
 
 
-def last_batch(batches: DataFrame, before: int | None = None) -> DataFrame:
-    """Rows of the highest batch written (below ``before`` when given)."""
-    scoped = batches if before is None else batches.where(F.col("batch_id") < before)
-    top = scoped.agg(F.max("batch_id").alias("top"))
-    return scoped.join(F.broadcast(top), F.col("batch_id") == F.col("top")).drop("top", "batch_id")
-
-
 def start(
     df: DataFrame,
     checkpoint: str,
@@ -158,3 +151,19 @@ class UpsertLog:
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the state as of batch ``upto`` as a snapshot."""
         self.read(spark, upto).write.mode("overwrite").parquet(f"{self.snapshot_dir}/upto={upto}")
+
+
+def read_last_batch(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest ``batch_id`` partition (below ``before`` when given), found by listing the folder.
+
+    Only that one partition is read, however many batches have been written.
+    """
+    ids = []
+    for name in _child_names(spark, path):
+        if name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            if before is None or n < before:
+                ids.append(n)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={max(ids)}")
