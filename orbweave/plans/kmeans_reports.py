@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import time
+import uuid
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from orbweave.operators import kmeans as km
 from orbweave.sinks import write_lines, write_report_lines
 from orbweave.sources.centroid_files import parse_centroid_lines, read_centroid_files
 from orbweave.sources.tables import read_points_text, read_table
+from orbweave.streaming.io import path_exists
 
 SEED_SET = "k3"
 ASSIGN_SET = "k12"
@@ -344,7 +346,8 @@ def _run_with_files(
         _write_round(spark, out_dir, first_iteration + i, lines)
 
     run = km.fit(points, seeds, max_updates, threshold, on_update=on_update)
-    write_lines(assignment_lines(_integer_labels(run, points)), f"{out_dir}/assignments")
+    last = first_iteration + run.iterations - 1
+    write_lines(assignment_lines(_integer_labels(run, points)), f"{out_dir}/assignments/after={last}")
     return run
 
 
@@ -377,7 +380,8 @@ def run_kmeans_resume(
 ) -> km.KMeansRun:
     """Restart from the last round written under ``out_dir`` and continue its numbering.
 
-    The assignments of the continued run replace the earlier assignment lines.
+    The continued run writes its assignment lines next to the earlier ones, in
+    a folder named after its own last round; nothing written before is changed.
     """
     last = last_written_round(spark, out_dir)
     seeds = _read_seed_file(spark, f"{out_dir}/centroids/iteration={last}")
@@ -395,7 +399,11 @@ def run_kmeans_resume(
             lines.append(f"{new}\t{text[c.cid]}")
             text[c.cid] = new
         _write_round(spark, out_dir, last + 1 + i, lines)
-    write_lines(assignment_lines(_integer_labels(run, points)), f"{out_dir}/assignments", mode="overwrite")
+    target = f"{out_dir}/assignments/after={last + run.iterations}"
+    if path_exists(spark, target):
+        # Already converged: no new round, so name this run's labelling apart from the earlier one.
+        target = f"{target}-resumed-{uuid.uuid4().hex[:8]}"
+    write_lines(assignment_lines(_integer_labels(run, points)), target)
     return run
 
 
@@ -411,7 +419,7 @@ def run_kmeans_partial_sums(spark: SparkSession, points_path: str, seeds_path: s
 
 
 def run_kmeans_random_init(spark: SparkSession, points_path: str, report_dir: str, k: int = 3, seed: int | None = None) -> DataFrame:
-    """Random seeds, one truncated update; replaces the report folder and prints the elapsed seconds."""
+    """Random seeds, one truncated update; publishes a report superseding earlier ones and prints the elapsed seconds."""
     started = time.time()
     seeds = km.seeds_from_rows(km.random_centroids(spark, k, seed_from_clock() if seed is None else seed).collect())
     update = one_update(read_points_text(spark, points_path), seeds, km.TRUNCATE).drop("sum_x", "sum_y")
@@ -544,7 +552,7 @@ def run_kmeans_random_rounds(
 
 
 def run_kmeans_report(spark: SparkSession, points_path: str, seeds_path: str, report_dir: str) -> DataFrame:
-    """One truncated update from a seed file, written as report lines into a replaced report folder."""
+    """One truncated update from a seed file, published as report lines superseding earlier reports."""
     update = one_update(read_points_text(spark, points_path), _read_seed_file(spark, seeds_path), km.TRUNCATE)
     lines = report_lines(update.drop("sum_x", "sum_y"))
     write_report_lines(lines.orderBy("cid").coalesce(1), report_dir)

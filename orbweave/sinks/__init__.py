@@ -2,6 +2,7 @@
 
 from orbweave.sinks.text import (
     print_rows,
+    read_latest_report,
     write_delimited,
     write_id_lines,
     write_lines,
@@ -12,6 +13,7 @@ from orbweave.sinks.text import (
 
 __all__ = [
     "print_rows",
+    "read_latest_report",
     "write_delimited",
     "write_id_lines",
     "write_lines",

@@ -2,15 +2,18 @@
 
 Delimited output has no header and no quoting, and null is written as an empty
 field, the way a plain comma-separated export is read back. A sink fails when
-its folder exists, except the report sink, which replaces its folder.
+its folder exists; the report sink publishes each report in a new folder that
+supersedes the earlier ones. No sink deletes anything.
 """
 
 from __future__ import annotations
 
 import sys
+import time
+import uuid
 from typing import TextIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,9 +49,28 @@ def write_id_lines(df: DataFrame, path: str, column: str = "person_id") -> None:
     write_lines(df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("line")), path)
 
 
-def write_report_lines(df: DataFrame, path: str, column: str = "line") -> None:
-    """Replace the report folder with the given lines, deleting an earlier report."""
-    write_lines(df, path, column=column, mode="overwrite")
+def write_report_lines(df: DataFrame, report_dir: str, column: str = "line") -> str:
+    """Publish a report that supersedes earlier ones; returns the folder written.
+
+    Each report goes into a new ``run=...`` folder under ``report_dir``, named
+    so that newer runs sort later; :func:`read_latest_report` reads only the
+    newest. Earlier reports are superseded, never deleted.
+    """
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"-{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    target = f"{report_dir.rstrip('/')}/run={stamp}"
+    write_lines(df, target, column=column)
+    return target
+
+
+def read_latest_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The lines of the newest report under ``report_dir``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(report_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("run="))
+    if not runs:
+        raise ValueError(f"no report has been written under {report_dir}")
+    return spark.read.text(f"{report_dir.rstrip('/')}/{runs[-1]}").withColumnRenamed("value", "line")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:

@@ -33,15 +33,29 @@ def stream_table_folder(spark: SparkSession, path: str, name: str, max_files_per
     return stream_files(spark, path, TABLES[name], None, max_files_per_trigger)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write a Parquet folder unless an earlier attempt already committed it; nothing is ever deleted.
+
+    A committed folder carries the ``_SUCCESS`` marker of Spark's commit
+    protocol, so a replay after a failure skips work that already landed.
+    Returns whether this call wrote the folder.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into partition ``batch_id``; a replay of the batch replaces it."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write one micro-batch into its own ``batch_id=N`` folder, once; a replay of the batch is skipped."""
+    write_once(df, f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -103,8 +117,8 @@ class UpsertLog:
     changed; ``snapshots/upto=N`` holds the latest row of every key as of
     batch N. A read takes the newest snapshot plus the log batches after it;
     older log partitions are pruned by the partition filter and never read.
-    Writing a batch or a snapshot replaces only its own folder, so replays
-    after a failure are safe.
+    A batch or a snapshot is written once into its own folder and skipped
+    when replayed after a failure, so nothing is ever deleted.
     """
 
     def __init__(self, path: str, keys: list[str], schema: str, compact_every: int = 64):
@@ -150,7 +164,7 @@ class UpsertLog:
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the state as of batch ``upto`` as a snapshot."""
-        self.read(spark, upto).write.mode("overwrite").parquet(f"{self.snapshot_dir}/upto={upto}")
+        write_once(self.read(spark, upto), f"{self.snapshot_dir}/upto={upto}")
 
 
 def read_last_batch(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:

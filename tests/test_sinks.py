@@ -12,7 +12,7 @@ from orbweave.operators import kmeans as km
 from orbweave.plans import kmeans_reports as K
 from orbweave.plans import social_reports as S
 from orbweave.schemas import PROFILES
-from orbweave.sinks import print_rows, write_delimited, write_id_lines
+from orbweave.sinks import print_rows, read_latest_report, write_delimited, write_id_lines
 from orbweave.sources.centroid_files import parse_centroid_lines, read_centroid_files
 from orbweave.sources.tables import read_delimited, read_points_text
 
@@ -65,7 +65,7 @@ def test_kmeans_job_files_round_trip_and_resume(spark, tmp_dir, data_root):
     assert [(r["cx"], r["cy"]) for r in round1] == [(c.x, c.y) for c in run.centroids]
     first = spark.read.text(f"{out}/centroids/iteration=0").collect()
     assert all(r["value"].split("\t")[1] in {"800,900", "4200,1200", "2500,3800"} for r in first)
-    lines = spark.read.text(f"{out}/assignments")
+    lines = spark.read.text(f"{out}/assignments/after=1")
     assert lines.count() == read_points_text(spark, points_path).count()
     resumed = K.run_kmeans_resume(spark, points_path, out)
     expected = km.fit(read_points_text(spark, points_path), km.seeds_from_rows(
@@ -73,6 +73,7 @@ def test_kmeans_job_files_round_trip_and_resume(spark, tmp_dir, data_root):
     assert resumed.centroids[-1].x == expected.centroids[-1].x
     last = K.last_written_round(spark, out)
     assert last == 1 + resumed.iterations
+    assert len(os.listdir(f"{out}/assignments")) == 2
 
 
 def test_report_sink_replaces_earlier_report(spark, tmp_dir, data_root):
@@ -80,9 +81,10 @@ def test_report_sink_replaces_earlier_report(spark, tmp_dir, data_root):
     report = os.path.join(tmp_dir, "report")
     K.run_kmeans_random_init(spark, points_path, report, seed=1)
     K.run_kmeans_random_init(spark, points_path, report, seed=2)
-    lines = [r["value"] for r in spark.read.text(report).collect()]
+    lines = [r["line"] for r in read_latest_report(spark, report).collect()]
     assert 1 <= len(lines) <= 3
     assert all(", Old centroid: " in line and "\t" in line for line in lines)
+    assert len(os.listdir(report)) == 2
 
 
 def test_partial_sums_job_writes_centroid_lines(spark, tmp_dir, data_root):
@@ -99,7 +101,7 @@ def test_report_lines_job_and_random_rounds_job(spark, tmp_dir, data_root, capsy
     report = os.path.join(tmp_dir, "rep")
     K.run_kmeans_report(spark, points_path, seeds_path, report)
     K.run_kmeans_report(spark, points_path, seeds_path, report)
-    lines = [r["value"] for r in spark.read.text(report).collect()]
+    lines = [r["line"] for r in read_latest_report(spark, report).collect()]
     assert len(lines) == 3 and all("\t, Old centroid: " in line for line in lines)
     hist = K.run_kmeans_random_rounds(spark, points_path, seed=4)
     assert "elapsed seconds" in capsys.readouterr().out

@@ -168,3 +168,14 @@ def test_upsert_log_compaction_keeps_the_latest_rows(spark, tmp_dir, tables):
         F.count(F.lit(1)).alias("n_accesses"), F.max("access_time").alias("last_access")
     )
     assert_same_rows(acc.page_counts_result(spark, out), batch)
+
+
+def test_replayed_batch_is_skipped_not_rewritten(spark, tmp_dir):
+    from orbweave.streaming.io import read_batches, write_batch
+
+    path = os.path.join(tmp_dir, "log")
+    write_batch(spark.createDataFrame([(1,), (2,)], "v int"), path, 0)
+    write_batch(spark.createDataFrame([(9,)], "v int"), path, 0)
+    write_batch(spark.createDataFrame([(3,)], "v int"), path, 1)
+    got = sorted(tuple(r) for r in read_batches(spark, path, "v int").collect())
+    assert got == [(1, 0), (2, 0), (3, 1)]
