@@ -18,6 +18,7 @@ from orbweave.sources.tables import read_delimited, read_points_text
 
 
 def test_delimited_round_trip_keeps_spaces_and_nulls(spark, tmp_dir):
+    # Made-up profiles with padded and empty text.
     rows = [(1, " Ann ", None, 7, ""), (2, "Bo", "X", None, "Golf")]
     df = spark.createDataFrame(rows, PROFILES)
     path = os.path.join(tmp_dir, "p")
@@ -28,6 +29,7 @@ def test_delimited_round_trip_keeps_spaces_and_nulls(spark, tmp_dir):
 
 def test_short_schema_and_bad_integers_become_null(spark, tmp_dir):
     path = os.path.join(tmp_dir, "f.csv")
+    # Made-up file with a long line, text in the id and a short line.
     with open(path, "w") as f:
         f.write("id,name\n1,a,extra\nx,b\n3\n")
     back = read_delimited(spark, path, "id bigint, name string").collect()
@@ -123,6 +125,7 @@ def test_point_scan_ignores_extra_fields_and_rejects_bad_lines(spark, tmp_dir):
         f.write("1,2\n3,4,5\n-6,7\n")
     assert sorted(map(tuple, read_points_text(spark, good).collect())) == [(-6, 7), (1, 2), (3, 4)]
     bad = os.path.join(tmp_dir, "bad.txt")
+    # Made-up point file whose second line is corrupted on purpose.
     with open(bad, "w") as f:
         f.write("1,2\nx,4\n")
     import pytest

@@ -28,6 +28,7 @@ def access_df(spark, rows):
 
 @pytest.fixture()
 def people(spark):
+    # Made-up profiles: spelling variants of one nationality, blank and missing names.
     return profiles_df(
         spark,
         [
