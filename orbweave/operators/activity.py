@@ -158,13 +158,22 @@ FROM r LEFT JOIN profiles p ON r.what_page = p.person_id WHERE r.rank_no <= 10
 def top_pages_for_nationality(
     access_logs: DataFrame, profiles: DataFrame, nationality: str = DEFAULT_NATIONALITY, k: int = DEFAULT_TOP_K
 ) -> DataFrame:
-    """The k pages most visited by people whose nationality equals the text exactly."""
+    """The k pages most visited by people whose nationality equals the text exactly.
+
+    Accesses are counted per ``(visitor, page)`` before the join with the
+    nationality's people, so even a crawler holding a large share of all rows
+    brings at most one row per page into the join.
+    """
     people = profiles.where(F.col("nationality") == F.lit(nationality)).select("person_id")
-    counts = (
+    pairs = (
         access_logs.where(F.col("what_page").isNotNull() & F.col("by_who").isNotNull())
-        .join(people, F.col("by_who") == F.col("person_id"), "left_semi")
+        .groupBy("by_who", "what_page")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = (
+        pairs.join(people, F.col("by_who") == F.col("person_id"), "left_semi")
         .groupBy("what_page")
-        .agg(F.count(F.lit(1)).alias("n_accesses"))
+        .agg(F.sum("n").cast("bigint").alias("n_accesses"))
     )
     top = counts.orderBy(F.desc("n_accesses"), F.asc("what_page")).limit(k)
     order = Window.orderBy(F.desc("n_accesses"), F.asc("what_page"))
