@@ -79,31 +79,36 @@ def is_converged(centroids: list[Centroid], threshold: float) -> bool:
     return True
 
 
+def _double(v: float) -> str:
+    """A SQL double literal that round-trips the Python float exactly."""
+    return f"CAST({float(v)!r} AS DOUBLE)" if "e" in repr(float(v)) else f"{float(v)!r}D"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nearest(centroids: list[Centroid], x: str = "x", y: str = "y") -> Column:
-    """Struct ``(d2, cid, cx, cy)`` of the nearest centroid; ties go to the lowest cid."""
-    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    """Struct ``(d2, cid, cx, cy)`` of the nearest centroid; ties go to the lowest cid.
+
+    The expression is written as one SQL text and parsed in a single call, so
+    building a round's plan costs the same however many centroids there are.
+    """
+    xd, yd = f"CAST({_quoted(x)} AS DOUBLE)", f"CAST({_quoted(y)} AS DOUBLE)"
     if len(centroids) <= UNROLL_LIMIT:
         cands = []
         for c in centroids:
-            dx, dy = xd - F.lit(float(c.x)), yd - F.lit(float(c.y))
-            cands.append(
-                F.struct(
-                    (dx * dx + dy * dy).alias("d2"),
-                    F.lit(int(c.cid)).alias("cid"),
-                    F.lit(float(c.x)).alias("cx"),
-                    F.lit(float(c.y)).alias("cy"),
-                )
-            )
-        return F.array_min(F.array(*cands))
-    table = F.array(
-        *[F.struct(F.lit(int(c.cid)).alias("cid"), F.lit(float(c.x)).alias("cx"), F.lit(float(c.y)).alias("cy")) for c in centroids]
+            cx, cy = _double(c.x), _double(c.y)
+            d2 = f"(({xd} - {cx}) * ({xd} - {cx}) + ({yd} - {cy}) * ({yd} - {cy}))"
+            cands.append(f"named_struct('d2', {d2}, 'cid', {int(c.cid)}, 'cx', {cx}, 'cy', {cy})")
+        return F.expr(f"array_min(array({', '.join(cands)}))")
+    table = ", ".join(
+        f"named_struct('cid', {int(c.cid)}, 'cx', {_double(c.x)}, 'cy', {_double(c.y)})" for c in centroids
+    )
+    d2 = f"(({xd} - c.cx) * ({xd} - c.cx) + ({yd} - c.cy) * ({yd} - c.cy))"
+    return F.expr(
+        f"array_min(transform(array({table}), c -> named_struct('d2', {d2}, 'cid', c.cid, 'cx', c.cx, 'cy', c.cy)))"
     )
-
-    def dist(c: Column) -> Column:
-        dx, dy = xd - c["cx"], yd - c["cy"]
-        return F.struct((dx * dx + dy * dy).alias("d2"), c["cid"].alias("cid"), c["cx"].alias("cx"), c["cy"].alias("cy"))
-
-    return F.array_min(F.transform(table, dist))
 
 
 def assign(points: DataFrame, centroids: list[Centroid], with_distance: bool = False) -> DataFrame:
