@@ -147,18 +147,22 @@ def cluster_sums(points: DataFrame, centroid_sets: dict[str, list[Centroid]], ro
             "x", "y", bad.alias("bad"),
             *[nearest(centroid_sets[name])["cid"].alias(f"cid_{i}") for i, name in enumerate(names)],
         )
-        pairs = F.array(
-            *[F.struct(F.lit(name).alias("centroid_set"), F.col(f"cid_{i}").alias("cid")) for i, name in enumerate(names)]
+        # Aggregate on the set's position (an int) and turn it back into the name on the k result rows.
+        pairs = F.array(*[F.struct(F.lit(i).alias("set_no"), F.col(f"cid_{i}").alias("cid")) for i in range(len(names))])
+        labelled = labels.select(F.inline(pairs), "x", "y", "bad").select(
+            F.col("set_no").alias("centroid_set"), "cid", "x", "y", "bad"
         )
-        labelled = labels.select(F.inline(pairs), "x", "y", "bad")
     sums = labelled.groupBy("centroid_set", "cid").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sum_x"),
         F.sum("y").alias("sum_y"),
         F.sum("bad").alias("n_bad"),
     )
+    set_name = F.col("centroid_set")
+    if len(names) > 1:
+        set_name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("centroid_set") + 1)
     return sums.select(
-        "centroid_set", "cid", "n", "sum_x", "sum_y",
+        set_name.alias("centroid_set"), "cid", "n", "sum_x", "sum_y",
         _mean("sum_x", rounding).alias("cx"), _mean("sum_y", rounding).alias("cy"), "n_bad",
     )
 
