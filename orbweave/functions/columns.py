@@ -47,8 +47,9 @@ def int_text(c: Column | str) -> Column:
 
 def normalize_kind(c: Column | str) -> Column:
     """Trim surrounding white space, collapse inner runs to one space, lower-case."""
-    c = _col(c)
-    return F.lower(F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " "))
+    # Collapsing every run (leading and trailing ones too) to one space leaves at most one
+    # space at each end, which trim removes.
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
 
 
 def strict_bigint(c: Column | str) -> Column:
