@@ -142,3 +142,17 @@ def test_generated_points_round_trip_through_the_point_sink(spark, tmp_dir):
     write_points(pts, path)
     back = read_points_text(spark, path).collect()
     assert sorted(map(tuple, back)) == sorted((r["x"], r["y"]) for r in pts.collect())
+
+
+def test_command_line_report_stores_and_prints(spark, tmp_dir, data_root, capsys):
+    from orbweave.__main__ import main
+
+    root = f"{data_root}/sf0.001"
+    out = os.path.join(tmp_dir, "conn")
+    assert main(["report", "connectedness", "--tables", root, "--out", out]) == 0
+    printed = capsys.readouterr().out.strip().splitlines()
+    stored = read_delimited(spark, out, "person_id bigint, name string, friend_count bigint", header=False)
+    assert len(printed) == stored.count() == S.connectedness_report(spark, root).count()
+    ids = os.path.join(tmp_dir, "ids")
+    assert main(["report", "popular_people", "--tables", root, "--out", ids]) == 0
+    assert spark.read.text(ids).count() == S.popular_people_report(spark, root).count()

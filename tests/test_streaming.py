@@ -179,3 +179,31 @@ def test_replayed_batch_is_skipped_not_rewritten(spark, tmp_dir):
     write_batch(spark.createDataFrame([(3,)], "v int"), path, 1)
     got = sorted(tuple(r) for r in read_batches(spark, path, "v int").collect())
     assert got == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_export_files_stream_once_each_across_restarts(spark, tmp_dir):
+    from orbweave.sources.friend_lines import parse_friend_lines, read_export_files
+
+    landing = os.path.join(tmp_dir, "exports")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    header = "friend_rel,person_id,my_friend,since,description"
+    # Made-up export files; the second has a bad id and a Windows line ending.
+    files = {
+        "a.csv": [header, "1,10,20,2020-01-02,Friend", "2,10,21,2020-01-03,Colleague"],
+        "b.csv": [header, "3,x,22,2020-01-04,Friend", "4,11,23,2020-01-05,Friend\r"],
+        "c.csv": [header, "5,12,24,,Friend", ""],
+    }
+
+    def drop(name):
+        with open(os.path.join(landing, name), "w", newline="") as f:
+            f.write("\n".join(files[name]) + "\n")
+
+    drop("a.csv")
+    drop("b.csv")
+    run_to_end(fr.start_friend_line_ingest(fr.export_file_stream(spark, landing), out, ckpt))
+    drop("c.csv")
+    run_to_end(fr.start_friend_line_ingest(fr.export_file_stream(spark, landing), out, ckpt))
+    expected = parse_friend_lines(read_export_files(spark, landing))
+    assert_same_rows(fr.ingested_friends_result(spark, out), expected)
+    assert [tuple(r)[:2] for r in fr.rejected_lines_result(spark, out).collect()] == [("b.csv", 2)]
