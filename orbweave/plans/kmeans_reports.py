@@ -345,8 +345,11 @@ def _run_with_files(
         _write_round(spark, out_dir, first_iteration + i, lines)
 
     run = km.fit(points, seeds, max_updates, threshold, on_update=on_update)
-    last = first_iteration + run.iterations - 1
-    write_lines(assignment_lines(_integer_labels(run, points)), f"{out_dir}/assignments/after={last}")
+    target = f"{out_dir}/assignments/after={first_iteration + run.iterations - 1}"
+    if path_exists(spark, target):
+        # No new round (already converged): name this labelling apart from the earlier one.
+        target = f"{target}-again-{uuid.uuid4().hex[:8]}"
+    write_lines(assignment_lines(_integer_labels(run, points)), target)
     return run
 
 
@@ -384,26 +387,9 @@ def run_kmeans_resume(
     """
     last = last_written_round(spark, out_dir)
     seeds = _read_seed_file(spark, f"{out_dir}/centroids/iteration={last}")
-    points = read_points_text(spark, points_path)
-    run = km.fit(points, seeds, max_updates, threshold, on_update=None)
-    # Replay the rounds through the writer so numbering continues after ``last``.
-    text = {c.cid: c.text for c in seeds}
-    by_iter: dict[int, list[km.Centroid]] = defaultdict(list)
-    for i, c in run.history:
-        by_iter[i].append(c)
-    for i in sorted(by_iter):
-        lines = []
-        for c in by_iter[i]:
-            new = f"{int(c.x)},{int(c.y)}"
-            lines.append(f"{new}\t{text[c.cid]}")
-            text[c.cid] = new
-        _write_round(spark, out_dir, last + 1 + i, lines)
-    target = f"{out_dir}/assignments/after={last + run.iterations}"
-    if path_exists(spark, target):
-        # Already converged: no new round, so name this run's labelling apart from the earlier one.
-        target = f"{target}-resumed-{uuid.uuid4().hex[:8]}"
-    write_lines(assignment_lines(_integer_labels(run, points)), target)
-    return run
+    return _run_with_files(
+        spark, read_points_text(spark, points_path), seeds, out_dir, max_updates, threshold, first_iteration=last + 1
+    )
 
 
 def run_kmeans_partial_sums(spark: SparkSession, points_path: str, seeds_path: str, out_dir: str) -> DataFrame:
