@@ -69,18 +69,20 @@ def orphan_references(profiles: DataFrame, friends: DataFrame, access_logs: Data
     ids = profiles.select(F.col("person_id").alias("pid"))
     matched = per_id.join(ids, F.col("ref") == F.col("pid"), "left")
     orphan = F.col("ref").isNotNull() & F.col("pid").isNull()
-    stats = matched.groupBy("source").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("ref").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("n_orphan_rows"),
-        F.count(F.when(orphan, F.lit(1))).alias("n_orphan_ids"),
-    )
-    spark = profiles.sparkSession
-    sources = spark.createDataFrame([(src,) for src, _, _ in REFERENCE_COLUMNS], "source string")
-    return F.broadcast(sources).join(stats, "source", "left").select(
+    counted = matched.select(
         "source",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_rows", "n_null", "n_orphan_rows", "n_orphan_ids"]],
+        F.col("n").alias("n_rows"),
+        F.when(F.col("ref").isNull(), F.col("n")).otherwise(0).alias("n_null"),
+        F.when(orphan, F.col("n")).otherwise(0).alias("n_orphan_rows"),
+        F.when(orphan, 1).otherwise(0).cast("bigint").alias("n_orphan_ids"),
+    )
+    # A zero row per source keeps all four sources present when a table is empty.
+    zeros = profiles.sparkSession.createDataFrame(
+        [(src, 0, 0, 0, 0) for src, _, _ in REFERENCE_COLUMNS],
+        "source string, n_rows bigint, n_null bigint, n_orphan_rows bigint, n_orphan_ids bigint",
     )
+    cols = ["n_rows", "n_null", "n_orphan_rows", "n_orphan_ids"]
+    return counted.unionByName(zeros).groupBy("source").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
 ORPHAN_REFERENCES_SQL = """
