@@ -219,18 +219,24 @@ def start_windowed_page_visits(
 
     Rows older than the watermark when they arrive are dropped; state for a
     window is released as soon as it is emitted. Watermarks need a zone-aware
-    event time, so the zone-free access time is read in the session time zone;
-    with the UTC session of ``build_session`` windows fall on wall-clock hours.
+    event time, so the zone-free access time is read as if it were UTC; windows
+    therefore fall on wall-clock hours whatever the session time zone, and their
+    bounds are turned back into zone-free times exactly.
     """
+    epoch = "timestamp_ntz'1970-01-01 00:00:00'"
+
+    def wall(bound: str) -> F.Column:
+        return F.expr(f"{epoch} + make_dt_interval(0, 0, 0, unix_seconds({bound}))")
+
     counts = (
         access.where(F.col("access_time").isNotNull() & F.col("what_page").isNotNull())
-        .withColumn("event_time", F.col("access_time").cast("timestamp"))
+        .withColumn("event_time", F.timestamp_seconds(F.unix_timestamp("access_time")))
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", window), "what_page")
         .agg(F.count(F.lit(1)).alias("n_accesses"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            wall("window.start").alias("window_start"),
+            wall("window.end").alias("window_end"),
             "what_page",
             "n_accesses",
         )

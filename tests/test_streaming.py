@@ -207,3 +207,20 @@ def test_export_files_stream_once_each_across_restarts(spark, tmp_dir):
     expected = parse_friend_lines(read_export_files(spark, landing))
     assert_same_rows(fr.ingested_friends_result(spark, out), expected)
     assert [tuple(r)[:2] for r in fr.rejected_lines_result(spark, out).collect()] == [("b.csv", 2)]
+
+
+def test_windows_fall_on_wall_clock_hours_in_any_session_zone(spark, tmp_dir):
+    import datetime as dt
+
+    from orbweave.schemas import ACCESS_LOGS
+
+    t = dt.datetime(2024, 1, 1, 10, 15, 0)
+    rows = spark.createDataFrame([(1, 1, 7, "Reacted", t), (2, 1, 7, "Reacted", t + dt.timedelta(hours=3))], ACCESS_LOGS)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        out = run_in_two_landings(spark, tmp_dir, "access_logs", rows, rows.limit(0), acc.start_windowed_page_visits)
+        got = [(r["window_start"], r["window_end"]) for r in acc.windowed_page_visits_result(spark, out).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(dt.datetime(2024, 1, 1, 10, 0), dt.datetime(2024, 1, 1, 11, 0))]
