@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from orbweave.llm import minhash
 from orbweave.llm.frames import id_filter, may_contain, save, slices
-from orbweave.llm.linking import colliding, connect
+from orbweave.llm.linking import colliding, connect, one_of_each, parity
 
 #: Lines are near copies when their sets of 8-character shingles have a Jaccard similarity of 0.8 or more.
 #: Ten bands of four rows find a pair at exactly 0.8 with a probability of 0.995, one at 0.9 almost surely.
@@ -68,11 +68,11 @@ def similar_lines(left: str, right: str) -> bool:
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [similar_lines(a, b) for a, b in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The text of each line id: a second scan passes on only the lines that the ids may name."""
+    """Text, size and parity bits of each line id: a second scan passes on only the lines that the ids may name."""
     wanted = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +85,21 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             hit = may_contain(wanted.value, found)
             lines = [line for text in texts for line in text.split("\n")]
             picked = [lines[i] for i in first_seen[hit]]
-            yield pa.RecordBatch.from_arrays([pa.array(found[hit], pa.int64()), pa.array(picked, pa.string())], ["id", "content"])
-
-    return docs.select("text").mapInArrow(pick, "id long, content string").groupBy("id").agg(F.first("content").alias("content"))
+            if not picked:
+                continue
+            hashes, firsts, _ = minhash.line_shingles(picked, SHINGLE_CHARS)
+            sets = [np.unique(part) for part in np.split(hashes, firsts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(found[hit], pa.int64()),
+                    pa.array([len(members) for members in sets], pa.int64()),
+                    pa.array([parity(members) for members in sets], pa.list_(pa.int64())),
+                    pa.array(picked, pa.string()),
+                ],
+                ["id", "size", "parity", "content"],
+            )
+
+    return one_of_each(docs.select("text").mapInArrow(pick, "id long, size long, parity array<long>, content string"))
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -105,9 +117,9 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
         ),
         "lines",
     )
-    postings = lines.select(F.explode("bands").alias("key"), F.col("line_id").alias("id"), F.lit(1).alias("size"))
+    postings = lines.select(F.explode("bands").alias("key"), F.col("line_id").alias("id"))
     found = connect(
-        colliding(postings), lambda ids: _texts_of(docs, ids), lambda pairs: pairs.mapInArrow(_verify, "a long, b long"), PERCENT
+        colliding(postings), lambda ids: _texts_of(docs, ids), lambda pairs: pairs.mapInArrow(_verify, "a long, b long, linked boolean"), PERCENT
     )
     grouped = lines.drop("bands").join(found.withColumnRenamed("id", "line_id"), "line_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "line_id")).drop("line_id")

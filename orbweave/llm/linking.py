@@ -1,19 +1,37 @@
 """Candidate pairs from shared keys, checked without ever listing all pairs of a group.
 
 Items that share a key may be similar. A group of m near copies has m * m / 2 such pairs, but m - 1 verified ones
-connect it. So each key first compares its members with one hub. Only pairs whose members are still in different
-components after that are compared in a second step, which keeps the result equal to that of all pairs.
+connect it. So the members of a key first meet one anchor, then those still apart meet eight more. Only pairs whose
+members are in different components even then are compared in full, which keeps the result equal to that of all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from orbweave.llm.components import components
 from orbweave.llm.frames import save
 
+#: Anchors of a key that its members meet in each round; 0: all members.
+ROUNDS = (1, 8, 0)
+PARITY_WORDS = 8
+
+
+def parity(members: np.ndarray) -> np.ndarray:
+    """512 bits: how many hashes fall on each, odd or even. Two sets differ in at least as many members as in bits."""
+    counts = np.bincount((members & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def one_of_each(contents: DataFrame) -> DataFrame:
+    """One row for each id; rows with the same id are equal."""
+    return contents.groupBy("id").agg(*(F.first(c).alias(c) for c in contents.columns if c != "id"))
+
 
 def colliding(postings: DataFrame) -> DataFrame:
     """The postings (key, id, ...) whose key has more than one row."""
@@ -21,8 +39,20 @@ def colliding(postings: DataFrame) -> DataFrame:
     return postings.join(shared, "key")
 
 
-def _close(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _possible(percent: int) -> Column:
+    """Whether sizes and parity bits allow a Jaccard similarity of `percent` / 100: never false for a similar pair."""
+    differing = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)))
+    close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    return close & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size")))
+
+
+def _anchors(main: DataFrame, count: int) -> DataFrame:
+    """Up to `count` pseudo-random members of each key's main part."""
+    if not count:
+        return main
+    picked = [F.min(F.struct(F.xxhash64("id", F.lit(i)), "id", "part", "size", "parity")) for i in range(count)]
+    one = main.groupBy("key").agg(F.array(*picked).alias("picked")).select("key", F.explode(F.array_distinct("picked")).alias("p"))
+    return one.select("key", "p.id", "p.part", "p.size", "p.parity").distinct()
 
 
 def connect(
@@ -31,43 +61,43 @@ def connect(
     similar: Callable[[DataFrame], DataFrame],
     percent: int,
 ) -> DataFrame:
-    """Components (id, root) of the items that are linked within the groups of `members` (key, id, size).
+    """Components (id, root) of the items that are linked within the groups of `members` (key, id).
 
-    `contents` gives (id, content) for a table of ids, `similar` keeps the rows (a, b, left, right) whose contents
-    are similar enough. Sizes that differ by more than `percent` allows rule a pair out beforehand.
+    `contents` gives (id, size, parity, content) for a table of ids; `similar` turns rows (a, b, left, right), with
+    the contents of a and b, into (a, b, linked).
     """
-    members = save(members.select("key", "id", "size").distinct(), "members")
+    members = save(members.select("key", "id").distinct(), "members")
     content = save(contents(members.select("id").distinct()), "contents")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = content.select(F.col("id").alias("a"), F.col("content").alias("left"))
-        right = content.select(F.col("id").alias("b"), F.col("content").alias("right"))
-        return save(similar(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")), "links")
-
-    hubs = members.groupBy("key").agg(F.min(F.struct("id", "size")).alias("hub"))
-    star = members.join(hubs, "key").where(F.col("id") > F.col("hub.id")).where(_close("size", "hub.size", percent))
-    links = verified(star.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
-    found = components(links)
-
-    labelled = save(
-        members.join(found, "id", "left").select("key", "id", "size", F.coalesce("root", "id").alias("part")), "labelled"
-    )
-    parts = labelled.groupBy("key", "part").agg(F.count("*").alias("n"), F.min("id").alias("least"))
-    open_keys = (
-        parts.groupBy("key")
-        .agg(F.max(F.struct("n", "part")).alias("main"), F.min("least").alias("hub"), F.sum("n").alias("n"), F.count("*").alias("parts"))
-        .where("parts > 1 and n > 2")
-        .select("key", "hub", F.col("main.part").alias("main"))
-    )
-    # the hub has met all others; of the rest, members outside a key's main part meet all that are not in theirs
-    rest = labelled.join(open_keys, "key").where("part <> main and id <> hub")
-    others = labelled.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
-    pairs = (
-        rest.join(others, "key")
-        .where("other <> hub and part <> other_part and (other_part = main or id < other)")
-        .where(_close("size", "other_size", percent))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-    )
-    more = verified(pairs)
-    return found if more.isEmpty() else components(more.unionByName(found.select(F.col("root").alias("a"), F.col("id").alias("b"))))
+    members = save(members.join(content.select("id", "size", "parity"), "id"), "members")
+    left = content.select(F.col("id").alias("a"), F.col("content").alias("left"))
+    right = content.select(F.col("id").alias("b"), F.col("content").alias("right"))
+    tested, found = None, None
+    for count in ROUNDS:
+        labelled = members.withColumn("part", F.col("id"))
+        if found is not None:
+            labelled = save(members.join(found, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root"), "labelled")
+        parts = labelled.groupBy("key", "part").agg(F.count("*").alias("n"))
+        main = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
+        main = main.where("parts > 1").select("key", F.col("main.part").alias("main"))
+        apart = labelled.join(main, "key")
+        others = _anchors(apart.where("part = main") if count else apart, count).select(
+            "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "parity"))
+        )
+        pairs = (
+            apart.where("part <> main")
+            .join(others, "key")
+            .where("part <> other_part and (other_part = main or id < other_id)")
+            .where(_possible(percent))
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+            .distinct()
+        )
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        checked = save(similar(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")), "pairs")
+        links = checked.where("linked").select("a", "b")
+        if found is None:
+            found = components(links)
+        elif not links.isEmpty():
+            found = components(links.unionByName(found.select(F.col("root").alias("a"), F.col("id").alias("b"))))
+        tested = checked.select("a", "b") if tested is None else tested.unionByName(checked.select("a", "b"))
+    return found

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from orbweave.llm.frames import id_filter, may_contain, save, slices
-from orbweave.llm.linking import colliding, connect
+from orbweave.llm.linking import colliding, connect, one_of_each, parity
 from orbweave.llm.minhash import mix
 from orbweave.llm.words import distinct_by_text, hash_words, shingles
 
@@ -104,10 +104,18 @@ def _contents(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             sets = {_set_id(members): members for members in _sets(batch, width) if len(members)}
             found = np.array(list(sets), dtype=np.int64)
             hit = found[may_contain(wanted.value, found)]
-            packed = pa.array([sets[i].tobytes() for i in hit.tolist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(hit, pa.int64()), packed], ["id", "content"])
+            picked = [sets[i] for i in hit.tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(hit, pa.int64()),
+                    pa.array([len(members) for members in picked], pa.int64()),
+                    pa.array([parity(members) for members in picked], pa.list_(pa.int64())),
+                    pa.array([members.tobytes() for members in picked], pa.binary()),
+                ],
+                ["id", "size", "parity", "content"],
+            )
 
-    return docs.select("text").mapInArrow(pick, "id long, content binary").groupBy("id").agg(F.first("content").alias("content"))
+    return one_of_each(docs.select("text").mapInArrow(pick, "id long, size long, parity array<long>, content binary"))
 
 
 def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -123,11 +131,11 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     their distinct sets, and pairs of these are checked on all their shingles.
     """
     index = _index(docs, overlap)
-    sets = index.where("set_id is not null").groupBy("group_id", "set_id").agg(F.first("n_shingles").alias("size"))
+    sets = index.where("set_id is not null").select("group_id", "set_id").distinct()
     groups = index.where("group_id is not null").groupBy("group_id").agg(F.first("prefix").alias("prefix"))
     shared = colliding(groups.select(F.explode("prefix").alias("key"), "group_id"))
     inside = sets.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("group_id").alias("key"), "group_id")
-    members = shared.unionByName(inside).join(sets, "group_id").select("key", F.col("set_id").alias("id"), "size")
+    members = shared.unionByName(inside).join(sets, "group_id").select("key", F.col("set_id").alias("id"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,10 +145,10 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
                 both = np.sort(np.concatenate((left, right)), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= overlap.percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
     found = connect(
-        members, lambda ids: _contents(docs, ids, overlap.width), lambda pairs: pairs.mapInArrow(similar, "a long, b long"), overlap.percent
+        members, lambda ids: _contents(docs, ids, overlap.width), lambda pairs: pairs.mapInArrow(similar, "a long, b long, linked boolean"), overlap.percent
     )
     placed = index.drop("prefix", "group_id").join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "set_id"))

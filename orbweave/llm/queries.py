@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orbweave.llm import line_dedup, ngram_join
+from orbweave.llm import (
+    exact_dedup,
+    html_text,
+    licenses,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality,
+    sentence_pieces,
+    toxicity,
+    vector_search,
+)
+from orbweave.llm.labels import remainder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +40,64 @@ def ngram_components(spark: SparkSession, root: str) -> DataFrame:
     """Documents linked by 85 % or more of their 4-word shingles, as components."""
     found = ngram_join.similar_documents(_numbered(spark, root), ngram_join.Overlap(width=4, percent=85))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents in sequences of 4096 ids, with a checksum of each piece's ids.
+
+    `tokenizers` is the folder of the vocabulary files; the environment variable TOKENIZER_DIR names it by default.
+    """
+    definition = Path(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    pieces = packing.pack(_table(spark, root, "documents"), definition, end_id=2)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _scored(spark: SparkSession, root: str, method, label: str, parts: int, held: int) -> DataFrame:
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder(parts) == held, F.lit(False))
+    labels = _table(spark, root, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    scored = method.score(docs, method.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is held out."""
+    return _scored(spark, root, toxicity, "toxic", parts=5, held=0)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality; a third of the labels is held out."""
+    return _scored(spark, root, quality, "quality", parts=3, held=1)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    vectors = _table(spark, root, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(_table(spark, root, "pages"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.license_scan(_table(spark, root, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with equal texts, and the one of each group that stays."""
+    return exact_dedup.exact_groups(_table(spark, root, "documents"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded and decoded: number and checksum of its ids, and the digest of the text that they give."""
+    model = Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    decoded = sentence_pieces.decode(sentence_pieces.encode(_table(spark, root, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )

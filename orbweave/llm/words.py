@@ -23,11 +23,15 @@ LETTERS[128:] = LETTERS[97:123] = LETTERS[65:91] = LETTERS[48:58] = True
 
 @dataclass
 class Words:
-    """Words of a batch in order: `text` is the number of the text that each belongs to."""
+    """Words of a batch in order: `text` is the number of the text that each belongs to.
+
+    `beginnings` has, for each length asked for, the words longer than that and the hashes of their first bytes.
+    """
 
     hashes: np.ndarray
     text: np.ndarray
     counts: np.ndarray
+    beginnings: list[tuple[np.ndarray, np.ndarray]]
 
 
 @lru_cache(maxsize=4)
@@ -48,7 +52,7 @@ def lower_ascii(content: np.ndarray) -> np.ndarray:
     return np.where((content >= 65) & (content <= 90), content + np.uint8(32), content)
 
 
-def hash_words(column: pa.Array, members: np.ndarray = NOT_SPACE) -> Words:
+def hash_words(column: pa.Array, members: np.ndarray = NOT_SPACE, beginnings: tuple[int, ...] = ()) -> Words:
     """Hashes of the lower-cased (A-Z) words of each text; equal words have equal hashes in every batch."""
     content, offsets = text_bytes(column)
     size = len(content)
@@ -63,9 +67,13 @@ def hash_words(column: pa.Array, members: np.ndarray = NOT_SPACE) -> Words:
     room = 1 << max(16, int(size).bit_length())
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum((lower_ascii(content) + np.uint64(1)) * _powers(_BASE, room)[:size], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * _powers(_INVERSE, room)[starts])
+    back = _powers(_INVERSE, room)[starts]
+    begun = []
+    for length in beginnings:
+        longer = np.flatnonzero(stops - starts > length)
+        begun.append((longer, mix((sums[starts[longer] + length] - sums[starts[longer]]) * back[longer] + np.uint64(length))))
     text = np.searchsorted(offsets, starts, side="right") - 1
-    return Words(hashes, text, np.bincount(text, minlength=len(column)))
+    return Words(mix((sums[stops] - sums[starts]) * back), text, np.bincount(text, minlength=len(column)), begun)
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
