@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from orbweave.llm.frames import save, slices
 
-#: Words whose ids a worker remembers, about 100 MB; beyond that it starts anew.
-CACHED_WORDS = 400_000
+#: Words whose ids a worker remembers, about 200 MB; beyond that it starts anew.
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -27,6 +27,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._lowers = '"Lowercase"' in definition
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -37,6 +38,8 @@ class WordEncoder:
         """The ids of each text, packed."""
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
+        if self._lowers:  # so that both spellings of a word are one; bytes.lower() changes A-Z only
+            texts = [text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for text in texts]
         words = [text.split() for text in texts]
         new = list({word for found in words for word in found} - self._known.keys())
         self._known.update(zip(new, self._encode(new)))
