@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from orbweave.session import new_work_dir
 
 #: Text bytes that one step of array work takes; a longer single text is taken alone and whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Bits of an id filter: 16 MB on the driver and in each worker, whatever the number of ids.
 FILTER_BITS = 27
 

@@ -54,7 +54,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=256)
 def shingle_set(line: str) -> frozenset[str]:
     return frozenset(line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1)))
 

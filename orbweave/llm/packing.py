@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from orbweave.llm.frames import save, slices
 
-#: Words whose ids a worker remembers, about 200 MB; beyond that it starts anew.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a worker remembers, about 120 MB; beyond that it starts anew.
+CACHED_WORDS = 600_000
 
 
 class WordEncoder:
