@@ -128,8 +128,8 @@ SELECT access_type, what_page, n_accesses, rank_no FROM r WHERE rank_no <= 10
 def top_pages_by_year(access_logs: DataFrame, profiles: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Per calendar year of access, the k most visited pages with their owners' names (null without profile).
 
-    The ranked side holds at most k rows per year, so it is broadcast into the
-    profile lookup.
+    The ranked side holds at most k rows per year. Broadcast, it picks the few profiles that are named, so the
+    profiles are never shuffled.
     """
     counts = (
         access_logs.where(F.col("what_page").isNotNull() & F.col("access_time").isNotNull())
@@ -138,9 +138,10 @@ def top_pages_by_year(access_logs: DataFrame, profiles: DataFrame, k: int = DEFA
         .agg(F.count(F.lit(1)).alias("n_accesses"))
     )
     ranked = top_k_per_group(counts, ["year"], k)
-    owners = profiles.select("person_id", "name")
+    named = F.broadcast(ranked.select(F.col("what_page").alias("person_id")))
+    owners = profiles.select("person_id", "name").join(named, "person_id", "left_semi")
     return (
-        ranked.join(owners, F.col("what_page") == F.col("person_id"), "left")
+        ranked.join(F.broadcast(owners), F.col("what_page") == F.col("person_id"), "left")
         .select(F.col("year").cast("int").alias("year"), "rank_no", "what_page", "n_accesses", "name")
     )
 

@@ -7,22 +7,16 @@ HyperLogLog registers as it grows, so small groups (most visitors, most
 pages) are counted essentially exactly and large ones within the relative
 standard error set by ``lgConfigK`` (about 1.04 / sqrt(2^lgConfigK)).
 
-Heavy hitters use per-partition pruned frequency summaries: each task counts
-its own rows and keeps only values above ``eps`` times its row count, so it
-ships at most ``1/eps`` rows however many pages exist. A dropped value loses at
-most ``eps * n_i`` in partition i, so every merged estimate is below the true
-count by at most ``eps * N``.
+Heavy hitters come from a frequent-items sketch (``approx_top_k``), which is
+merged across tasks and has a fixed size, however many pages exist.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orbweave.operators.activity import month_of
 
@@ -88,60 +82,22 @@ def approx_profiles_per_country(profiles: DataFrame) -> DataFrame:
     )
 
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("what_page", T.LongType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _partition_summary(eps: float):
-    """Arrow batches of one task in, its pruned page counts plus one total row out."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        rows = 0
-        for batch in batches:
-            pages = batch.column("what_page").drop_null()
-            rows += len(pages)
-            if len(pages):
-                vc = pc.value_counts(pages)
-                parts.append(pa.table({"what_page": vc.field("values"), "n": vc.field("counts")}))
-        if rows == 0:
-            return
-        counts = pa.concat_tables(parts).group_by("what_page").aggregate([("n", "sum")])
-        keep = counts.filter(pc.greater(counts.column("n_sum"), eps * rows))
-        n_keep = keep.num_rows
-        yield pa.record_batch(
-            [
-                pa.concat_arrays([keep.column("what_page").combine_chunks().cast(pa.int64()), pa.array([None], pa.int64())]),
-                pa.concat_arrays([keep.column("n_sum").combine_chunks().cast(pa.int64()), pa.array([rows], pa.int64())]),
-                pa.array([False] * n_keep + [True], pa.bool_()),
-            ],
-            names=["what_page", "n", "is_total"],
-        )
-
-    return summarize
-
-
 def approx_top_pages(access_logs: DataFrame, share: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Pages holding at least ``share`` of all rows with a non-null page, with estimated counts.
 
     Guarantees: every page at or above ``share * N`` is reported, none below
-    ``share / 2 * N``, and each estimate is at most ``eps * N`` below the true
-    count (``eps`` must be below ``share / 4``).
+    ``share / 2 * N``, and each estimate is at most ``eps * N`` off the true
+    count (``eps`` must be below ``share / 4``). One pass with a mergeable
+    frequent-items sketch, whose size depends on ``eps`` only.
     """
     if not 0 < eps < share / 4:
         raise ValueError("eps must be positive and below a quarter of share")
-    summaries = access_logs.select("what_page").mapInArrow(_partition_summary(eps), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "what_page").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("is_total")).select(F.col("n").alias("n_total"))
-    cut = 0.75 * share
+    summary = access_logs.agg(
+        F.expr(f"approx_top_k(what_page, {math.ceil(2 / share)}, {math.ceil(10 / eps)})").alias("top"),
+        F.count("what_page").alias("n_total"),
+    )
     return (
-        merged.where(~F.col("is_total"))
-        .crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.col("n_total") * F.lit(cut))
-        .select("what_page", F.col("n").cast("bigint").alias("n_accesses_est"))
+        summary.select(F.inline("top"), "n_total")
+        .where(F.col("count") >= F.col("n_total") * F.lit(0.75 * share))
+        .select(F.col("item").alias("what_page"), F.col("count").cast("bigint").alias("n_accesses_est"))
     )

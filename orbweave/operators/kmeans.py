@@ -32,9 +32,6 @@ HALF_UP = "half_up"
 TRUNCATE = "truncate"
 DEFAULT_THRESHOLD = 30.0
 DEFAULT_MAX_UPDATES = 20
-# Up to this many centroids the distance terms are unrolled into generated code;
-# beyond it one literal array is scanned with a higher-order function.
-UNROLL_LIMIT = 64
 
 
 @dataclass(frozen=True)
@@ -84,40 +81,41 @@ def _double(v: float) -> str:
     return f"CAST({float(v)!r} AS DOUBLE)" if "e" in repr(float(v)) else f"{float(v)!r}D"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def with_nearest(points: DataFrame, centroid_sets: list[list[Centroid]]) -> DataFrame:
+    """``x``, ``y`` and, for each set i, the nearest centroid's place in it from 1 (``at_i``) and squared distance (``d2_i``).
 
+    Ties go to the first of a set. All distances are plain doubles of one projection, and the next one finds the
+    least, so generated code builds no rows or structs, however many centroids there are. The expressions are SQL
+    text, parsed in a single call.
+    """
+    distances, found = [], []
+    for i, centroids in enumerate(centroid_sets):
+        names = [f"d_{i}_{j}" for j in range(len(centroids))]
+        for name, c in zip(names, centroids):
+            dx, dy = f"(CAST(x AS DOUBLE) - {_double(c.x)})", f"(CAST(y AS DOUBLE) - {_double(c.y)})"
+            distances.append(f"{dx} * {dx} + {dy} * {dy} AS {name}")
+        least = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+        found += [f"CAST(array_position(array({', '.join(names)}), {least}) AS INT) AS at_{i}", f"{least} AS d2_{i}"]
+    return points.selectExpr("x", "y", *distances).selectExpr("x", "y", *found)
 
-def nearest(centroids: list[Centroid], x: str = "x", y: str = "y") -> Column:
-    """Struct ``(d2, cid, cx, cy)`` of the nearest centroid; ties go to the lowest cid.
 
-    The expression is written as one SQL text and parsed in a single call, so
-    building a round's plan costs the same however many centroids there are.
-    """
-    xd, yd = f"CAST({_quoted(x)} AS DOUBLE)", f"CAST({_quoted(y)} AS DOUBLE)"
-    if len(centroids) <= UNROLL_LIMIT:
-        cands = []
-        for c in centroids:
-            cx, cy = _double(c.x), _double(c.y)
-            d2 = f"(({xd} - {cx}) * ({xd} - {cx}) + ({yd} - {cy}) * ({yd} - {cy}))"
-            cands.append(f"named_struct('d2', {d2}, 'cid', {int(c.cid)}, 'cx', {cx}, 'cy', {cy})")
-        return F.expr(f"array_min(array({', '.join(cands)}))")
-    table = ", ".join(
-        f"named_struct('cid', {int(c.cid)}, 'cx', {_double(c.x)}, 'cy', {_double(c.y)})" for c in centroids
-    )
-    d2 = f"(({xd} - c.cx) * ({xd} - c.cx) + ({yd} - c.cy) * ({yd} - c.cy))"
-    return F.expr(
-        f"array_min(transform(array({table}), c -> named_struct('d2', {d2}, 'cid', c.cid, 'cx', c.cx, 'cy', c.cy)))"
-    )
+def _pick(values: list[str], at: str) -> Column:
+    return F.expr(f"element_at(array({', '.join(values)}), {at})")
 
 
 def assign(points: DataFrame, centroids: list[Centroid], with_distance: bool = False) -> DataFrame:
-    """Every point with ``cid, cx, cy`` of its nearest centroid; a pure projection, no shuffle."""
-    m = nearest(centroids).alias("m")
-    cols = [F.col("x"), F.col("y"), F.col("m.cid").alias("cid"), F.col("m.cx").alias("cx"), F.col("m.cy").alias("cy")]
+    """Every point with ``cid, cx, cy`` of its nearest centroid, the lowest cid on ties; a pure projection, no shuffle."""
+    centroids = sorted(centroids, key=lambda c: c.cid)
+    cols = [
+        F.col("x"),
+        F.col("y"),
+        _pick([str(int(c.cid)) for c in centroids], "at_0").alias("cid"),
+        _pick([_double(c.x) for c in centroids], "at_0").alias("cx"),
+        _pick([_double(c.y) for c in centroids], "at_0").alias("cy"),
+    ]
     if with_distance:
-        cols.append(F.col("m.d2").alias("d2"))
-    return points.select("x", "y", m).select(*cols)
+        cols.append(F.col("d2_0").alias("d2"))
+    return with_nearest(points, [centroids]).select(*cols)
 
 
 def _mean(total: str, rounding: str) -> Column:
@@ -134,35 +132,23 @@ def cluster_sums(points: DataFrame, centroid_sets: dict[str, list[Centroid]], ro
     Output: ``centroid_set, cid, n, sum_x, sum_y, cx, cy, n_bad`` where ``n_bad``
     counts points with a missing coordinate. Several sets share one scan.
     """
-    bad = (F.col("x").isNull() | F.col("y").isNull()).cast("int")
     names = [name for name, cents in centroid_sets.items() if cents]
-    if len(names) == 1:
-        name = names[0]
-        labelled = points.select(
-            F.lit(name).alias("centroid_set"), nearest(centroid_sets[name])["cid"].alias("cid"), "x", "y", bad.alias("bad")
-        )
-    else:
-        # Label once per set in a plain projection, then emit one (set, cid) row per set.
-        labels = points.select(
-            "x", "y", bad.alias("bad"),
-            *[nearest(centroid_sets[name])["cid"].alias(f"cid_{i}") for i, name in enumerate(names)],
-        )
-        # Aggregate on the set's position (an int) and turn it back into the name on the k result rows.
-        pairs = F.array(*[F.struct(F.lit(i).alias("set_no"), F.col(f"cid_{i}").alias("cid")) for i in range(len(names))])
-        labelled = labels.select(F.inline(pairs), "x", "y", "bad").select(
-            F.col("set_no").alias("centroid_set"), "cid", "x", "y", "bad"
-        )
-    sums = labelled.groupBy("centroid_set", "cid").agg(
+    sets = [sorted(centroid_sets[name], key=lambda c: c.cid) for name in names]
+    # Label once per set in a plain projection, then emit one (set, place) row per set; both numbers are turned
+    # into the set's name and the centroid's cid on the few result rows.
+    pairs = F.array(*[F.struct(F.lit(i).alias("set_no"), F.col(f"at_{i}").alias("at")) for i in range(len(names))])
+    labelled = with_nearest(points, sets).select(F.inline(pairs), "x", "y")
+    bad = (F.col("x").isNull() | F.col("y").isNull()).cast("int")
+    sums = labelled.groupBy("set_no", "at").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sum_x"),
         F.sum("y").alias("sum_y"),
-        F.sum("bad").alias("n_bad"),
+        F.sum(bad).alias("n_bad"),
     )
-    set_name = F.col("centroid_set")
-    if len(names) > 1:
-        set_name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("centroid_set") + 1)
+    cids = F.array(*[F.array(*[F.lit(int(c.cid)) for c in cents]) for cents in sets])
     return sums.select(
-        set_name.alias("centroid_set"), "cid", "n", "sum_x", "sum_y",
+        F.element_at(F.array(*[F.lit(n) for n in names]), F.col("set_no") + 1).alias("centroid_set"),
+        F.element_at(F.element_at(cids, F.col("set_no") + 1), F.col("at")).alias("cid"), "n", "sum_x", "sum_y",
         _mean("sum_x", rounding).alias("cx"), _mean("sum_y", rounding).alias("cy"), "n_bad",
     )
 

@@ -296,9 +296,10 @@ def kmeans_seed_quality_report(
     sets = {name: cents for name, cents in seed_sets(read_table(spark, root, "centroid_lines")).items() if cents}
     runs = km.fit_many(points, sets, max_updates, threshold)
     names = list(runs)
-    labels = [F.struct(F.lit(i).alias("set_no"), km.nearest(runs[name].centroids)["d2"].alias("d2")) for i, name in enumerate(names)]
+    labels = [F.struct(F.lit(i).alias("set_no"), F.col(f"d2_{i}").alias("d2")) for i, name in enumerate(names)]
     scores = (
-        points.select(F.inline(F.array(*labels)))
+        km.with_nearest(points, [runs[name].centroids for name in names])
+        .select(F.inline(F.array(*labels)))
         .groupBy("set_no")
         .agg(F.sum("d2").alias("sse"), F.sqrt(F.max("d2")).alias("max_dist"), F.count(F.lit(1)).alias("n_points"))
         .select(F.element_at(F.array(*[F.lit(n) for n in names]), F.col("set_no") + 1).alias("centroid_set"), "sse", "max_dist", "n_points")

@@ -2,13 +2,12 @@
 
 Streaming checkpoints and intermediate tables must live on storage that every
 executor and a restarted driver can reach. The folder is taken from the
-session's ``spark.checkpoint.dir``; only a local session without that setting
-gets a private temporary folder instead.
+session's ``spark.checkpoint.dir``, or lies in its warehouse folder where that
+setting is missing.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # stream state with many keys lies on disk, not in executor memory
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -35,17 +36,7 @@ def build_session(app_name: str = "orbweave", master: str | None = None, conf: d
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="orbweave-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder on shared storage "
-        "so that streaming checkpoints and intermediate tables survive lost executors"
-    )
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

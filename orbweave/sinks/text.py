@@ -56,7 +56,8 @@ def write_report_lines(df: DataFrame, report_dir: str, column: str = "line") ->
     so that newer runs sort later; :func:`read_latest_report` reads only the
     newest. Earlier reports are superseded, never deleted.
     """
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"-{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(seconds)) + f"-{rest:09d}-{uuid.uuid4().hex[:8]}"
     target = f"{report_dir.rstrip('/')}/run={stamp}"
     write_lines(df, target, column=column)
     return target

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orbweave.functions import drop_final_cr, drop_final_newline
 
 NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
-CENTROID_LINE = rf"^ *{NUMBER} *, *{NUMBER} *(?:\t *{NUMBER} *, *{NUMBER} *)?$"
+CENTROID_LINE = rf"^{NUMBER},{NUMBER}(?:\t{NUMBER},{NUMBER})?\z"
 
 
 def read_centroid_files(spark: SparkSession, path: str) -> DataFrame:

@@ -58,6 +58,7 @@ def start_top_pages(
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
+        changed = changed.persist()  # it is read twice, and its state must be computed once
         previous = read_last_batch(spark, groups_dir, TOP_SCHEMA, before=batch_id)
         kept = previous.join(changed.select("what_page"), previous["what_page"].eqNullSafe(changed["what_page"]), "left_anti")
         top = _rank_top(changed.select("what_page", "n_accesses").unionByName(kept), k).cache()
@@ -69,6 +70,7 @@ def start_top_pages(
             write_batch(joined, list_dir, batch_id)
         finally:
             top.unpersist()
+            changed.unpersist()
 
     return start(counts, checkpoint, "update", refresh, trigger=trigger)
 

@@ -24,13 +24,17 @@ def start_popular_people(
     n_profiles = profiles.count()
 
     def refresh(current: DataFrame, batch_id: int) -> None:
+        current = current.persist()  # it is read twice, and its state must be computed once
         total = current.agg(F.coalesce(F.sum("out_degree"), F.lit(0)).alias("n_edges"))
         if n_profiles > 0:
             threshold = total.select(F.call_function("div", F.col("n_edges"), F.lit(n_profiles)).alias("threshold"))
             popular = current.crossJoin(F.broadcast(threshold)).where(F.col("out_degree") > F.col("threshold"))
         else:
             popular = current.where(F.lit(False))
-        write_batch(popular.select("person_id"), out_dir, batch_id)
+        try:
+            write_batch(popular.select("person_id"), out_dir, batch_id)
+        finally:
+            current.unpersist()
 
     return start(degrees, checkpoint, "complete", refresh, trigger=trigger)
 

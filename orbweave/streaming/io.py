@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +25,11 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, file_name
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``{root}/{name}.parquet`` (one file among the tables of a folder) with its declared schema."""
-    return stream_files(spark, root, TABLES[name], f"{name}.parquet", max_files_per_trigger)
+    """Stream ``{root}/{name}.parquet``, one file or a folder of part files, with its declared schema.
+
+    A stream source needs a folder or a pattern, so the name is written as a pattern that only it matches.
+    """
+    return stream_files(spark, f"{root}/{name}.parque[t]", TABLES[name], None, max_files_per_trigger)
 
 
 def stream_table_folder(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,15 +45,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_once(df: DataFrame, path: str) -> bool:
-    """Write a Parquet folder unless an earlier attempt already committed it; nothing is ever deleted.
+    """Write a Parquet folder unless an earlier attempt already published it; nothing is ever deleted.
 
-    A committed folder carries the ``_SUCCESS`` marker of Spark's commit
-    protocol, so a replay after a failure skips work that already landed.
-    Returns whether this call wrote the folder.
+    The rows are first written to a hidden folder of this attempt, which is renamed when complete. So the folder
+    exists with all rows or not at all, a replay after a failure skips work that already landed, and what a broken
+    attempt left behind is never read. Returns whether this call wrote the folder.
     """
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    spark = df.sparkSession
+    if path_exists(spark, path):
         return False
-    df.write.mode("append").parquet(path)
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    attempt = f"{parent}/_attempts/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(attempt), jvm.org.apache.hadoop.fs.Path(path)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise RuntimeError(f"could not publish {attempt} as {path}")
     return True
 
 
@@ -60,11 +71,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """All batches written under ``path`` with their ``batch_id``; empty before the first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        base = spark.createDataFrame([], schema) if isinstance(schema, T.StructType) else spark.createDataFrame([], schema)
-        return base.withColumn("batch_id", F.lit(None).cast("long"))
+    empty = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+    if not any(name.startswith("batch_id=") for name in _child_names(spark, path)):
+        return empty
+    return spark.read.schema(empty.schema).parquet(path)
 
 
 def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:

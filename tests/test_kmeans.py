@@ -94,7 +94,7 @@ def test_invalid_inputs_are_rejected(spark):
 def test_large_k_matches_unrolled_form(spark):
     rng = np.random.default_rng(3)
     rows = [(int(a), int(b)) for a, b in rng.integers(0, 5000, size=(500, 2))]
-    cents = [C(i, int(a), int(b)) for i, (a, b) in enumerate(rng.integers(0, 5000, size=(km.UNROLL_LIMIT + 6, 2)))]
+    cents = [C(i, int(a), int(b)) for i, (a, b) in enumerate(rng.integers(0, 5000, size=(70, 2)))]
     big = km.assign(pts(spark, rows), cents).collect()
     small = []
     for x, y in rows:
