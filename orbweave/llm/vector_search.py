@@ -15,7 +15,7 @@ SHARD_VECTORS, BLOCK_QUERIES = 16_000, 2048
 #: Links of a node: chosen ones, and at most with those that others chose. Each layer has a sixteenth of the nodes below.
 LINKS, MOST_LINKS, LAYER = 16, 32, 16
 #: Near nodes from which links are chosen, and best nodes that a search keeps.
-CANDIDATES, BEAM = 48, 96
+CANDIDATES, BEAM = 48, 192
 
 
 def _neighbours(points: np.ndarray) -> np.ndarray:
