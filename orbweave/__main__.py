@@ -21,13 +21,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from orbweave.plans import activity_reports, kmeans_reports, line_reports, social_reports
+from orbweave.plans import activity_reports, kmeans_reports, line_reports, network_reports, social_reports
 from orbweave.operators import kmeans as km_ops
 from orbweave.plans.social_reports import run_printed
 from orbweave.sinks import write_points
 from orbweave.session import build_session
 
-REPORT_MODULES = [social_reports, activity_reports, kmeans_reports, line_reports]
+REPORT_MODULES = [social_reports, activity_reports, network_reports, kmeans_reports, line_reports]
 ID_LINE_REPORTS = {"popular_people"}
 JOBS = {
     "report", "kmeans", "kmeans-converge", "kmeans-resume", "kmeans-sums", "kmeans-random",

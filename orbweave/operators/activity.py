@@ -510,3 +510,39 @@ WITH y AS (
 )
 SELECT year, n_edges, n_people, (sum(n_edges) OVER (ORDER BY year))::BIGINT AS edges_to_date FROM y
 """
+
+
+def visitor_retention(access_logs: DataFrame) -> DataFrame:
+    """Visitors grouped by the month of their first access, and how many of each group came in every later month.
+
+    A visitor's distinct months are gathered before the only shuffle of the log, so a crawler sends one short list
+    per task.
+    """
+    month = F.trunc(F.col("access_time").cast("date"), "month")
+    visitors = (
+        access_logs.where(F.col("by_who").isNotNull() & F.col("access_time").isNotNull())
+        .groupBy("by_who")
+        .agg(F.collect_set(month).alias("months"))
+    )
+    active = (
+        visitors.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+        .groupBy("first_month", "month")
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    since = (F.year("month") - F.year("first_month")) * 12 + F.month("month") - F.month("first_month")
+    first = F.max(F.when(F.col("month") == F.col("first_month"), F.col("n_active"))).over(Window.partitionBy("first_month"))
+    return active.select("first_month", since.cast("int").alias("months_since"), "n_active", first.alias("cohort_size"))
+
+
+VISITOR_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT by_who, date_trunc('month', access_time)::DATE AS month
+  FROM access_logs WHERE by_who IS NOT NULL AND access_time IS NOT NULL
+), f AS (
+  SELECT *, min(month) OVER (PARTITION BY by_who) AS first_month FROM m
+), sizes AS (
+  SELECT first_month, count(DISTINCT by_who) AS cohort_size FROM f GROUP BY 1
+)
+SELECT first_month, datediff('month', first_month, month)::INTEGER AS months_since, count(*) AS n_active, cohort_size
+FROM f JOIN sizes USING (first_month) GROUP BY 1, 2, 4
+"""

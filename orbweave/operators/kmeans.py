@@ -82,7 +82,7 @@ def _double(v: float) -> str:
 
 
 def with_nearest(points: DataFrame, centroid_sets: list[list[Centroid]]) -> DataFrame:
-    """``x``, ``y`` and, for each set i, the nearest centroid's place in it from 1 (``at_i``) and squared distance (``d2_i``).
+    """The points and, for each set i, the nearest centroid's place in it from 1 (``at_i``) and squared distance (``d2_i``).
 
     Ties go to the first of a set. All distances are plain doubles of one projection, and the next one finds the
     least, so generated code builds no rows or structs, however many centroids there are. The expressions are SQL
@@ -96,10 +96,10 @@ def with_nearest(points: DataFrame, centroid_sets: list[list[Centroid]]) -> Data
             distances.append(f"{dx} * {dx} + {dy} * {dy} AS {name}")
         least = f"least({', '.join(names)})" if len(names) > 1 else names[0]
         found += [f"CAST(array_position(array({', '.join(names)}), {least}) AS INT) AS at_{i}", f"{least} AS d2_{i}"]
-    return points.selectExpr("x", "y", *distances).selectExpr("x", "y", *found)
+    return points.selectExpr("*", *distances).selectExpr(*points.columns, *found)
 
 
-def _pick(values: list[str], at: str) -> Column:
+def pick(values: list[str], at: str) -> Column:
     return F.expr(f"element_at(array({', '.join(values)}), {at})")
 
 
@@ -107,11 +107,10 @@ def assign(points: DataFrame, centroids: list[Centroid], with_distance: bool = F
     """Every point with ``cid, cx, cy`` of its nearest centroid, the lowest cid on ties; a pure projection, no shuffle."""
     centroids = sorted(centroids, key=lambda c: c.cid)
     cols = [
-        F.col("x"),
-        F.col("y"),
-        _pick([str(int(c.cid)) for c in centroids], "at_0").alias("cid"),
-        _pick([_double(c.x) for c in centroids], "at_0").alias("cx"),
-        _pick([_double(c.y) for c in centroids], "at_0").alias("cy"),
+        *points.columns,
+        pick([str(int(c.cid)) for c in centroids], "at_0").alias("cid"),
+        pick([_double(c.x) for c in centroids], "at_0").alias("cx"),
+        pick([_double(c.y) for c in centroids], "at_0").alias("cy"),
     ]
     if with_distance:
         cols.append(F.col("d2_0").alias("d2"))

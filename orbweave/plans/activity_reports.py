@@ -106,3 +106,7 @@ def approx_profiles_per_country_report(spark: SparkSession, root: str) -> DataFr
 
 def friendship_growth_report(spark: SparkSession, root: str) -> DataFrame:
     return activity.friendship_growth(read_table(spark, root, "friends"))
+
+
+def visitor_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity.visitor_retention(read_table(spark, root, "access_logs"))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from orbweave.functions import int_text
 from orbweave.operators import kmeans as km
+from orbweave.session import new_work_dir
 from orbweave.sinks import write_lines, write_report_lines
 from orbweave.sources.centroid_files import parse_centroid_lines, read_centroid_files
 from orbweave.sources.tables import read_points_text, read_table
@@ -40,8 +41,8 @@ def seed_sets(lines: DataFrame, names: list[str] | None = None) -> dict[str, lis
     return {name: km.seeds_from_rows(grouped.get(name, [])) for name in order}
 
 
-def load_seeds(spark: SparkSession, root: str, centroid_set: str) -> list[km.Centroid]:
-    seeds = seed_sets(read_table(spark, root, "centroid_lines"), [centroid_set])[centroid_set]
+def load_seeds(spark: SparkSession, root: str, centroid_set: str, table: str = "centroid_lines") -> list[km.Centroid]:
+    seeds = seed_sets(read_table(spark, root, table), [centroid_set])[centroid_set]
     km.check_seeds(seeds)
     return seeds
 
@@ -51,7 +52,7 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _integer_labels(run: km.KMeansRun, points: DataFrame) -> DataFrame:
-    return run.labels(points).select("x", "y", "cid", F.col("cx").cast("bigint").alias("cx"), F.col("cy").cast("bigint").alias("cy"))
+    return run.labels(points).select(*points.columns, "cid", F.col("cx").cast("bigint").alias("cx"), F.col("cy").cast("bigint").alias("cy"))
 
 
 def _old_position(seeds: list[km.Centroid], axis: str) -> F.Column:
@@ -97,9 +98,12 @@ def kmeans_fixed_report(spark: SparkSession, root: str, centroid_set: str = SEED
     return _integer_labels(km.fit(points, load_seeds(spark, root, centroid_set), iterations), points)
 
 
-def _converged_labels(spark: SparkSession, root: str, centroid_set: str, threshold: float, max_updates: int) -> DataFrame:
-    points = _points(spark, root)
-    run = km.fit(points, load_seeds(spark, root, centroid_set), max_updates, threshold)
+def converged_labels(
+    points: DataFrame, seeds: list[km.Centroid],
+    threshold: float = km.DEFAULT_THRESHOLD, max_updates: int = km.DEFAULT_MAX_UPDATES,
+) -> DataFrame:
+    """Every point, with its other columns, labelled after updates to convergence or to the cap."""
+    run = km.fit(points, seeds, max_updates, threshold)
     return _integer_labels(run, points).select(
         "*", F.lit(run.iterations).cast("int").alias("iterations"), F.lit(bool(run.converged)).alias("converged")
     )
@@ -110,7 +114,7 @@ def kmeans_converge_report(
     threshold: float = km.DEFAULT_THRESHOLD, max_updates: int = km.DEFAULT_MAX_UPDATES,
 ) -> DataFrame:
     """Updates until every centroid moves at most the threshold or the cap is reached, then labels."""
-    return _converged_labels(spark, root, centroid_set, threshold, max_updates)
+    return converged_labels(_points(spark, root), load_seeds(spark, root, centroid_set), threshold, max_updates)
 
 
 def kmeans_resume_report(
@@ -118,7 +122,7 @@ def kmeans_resume_report(
     threshold: float = km.DEFAULT_THRESHOLD, max_updates: int = km.DEFAULT_MAX_UPDATES,
 ) -> DataFrame:
     """Continue a convergence run from centroid lines written by an earlier round."""
-    return _converged_labels(spark, root, centroid_set, threshold, max_updates)
+    return converged_labels(_points(spark, root), load_seeds(spark, root, centroid_set), threshold, max_updates)
 
 
 def kmeans_partial_sums_report(spark: SparkSession, root: str, centroid_set: str = SEED_SET) -> DataFrame:
@@ -264,6 +268,47 @@ def kmeans_cluster_stats_report(spark: SparkSession, root: str, centroid_set: st
     )
 
 
+def cluster_split(points: DataFrame, coarse: list[km.Centroid], fine: list[km.Centroid], iterations: int = FIXED_UPDATES) -> DataFrame:
+    """How the clusters of a coarse run split up in a fine one: shared points and their squared errors in both.
+
+    Both runs share each scan of the points, and so does the final labelling.
+    """
+    runs = km.fit_many(points, {"coarse": coarse, "fine": fine}, iterations)
+    sets = [runs["coarse"].centroids, runs["fine"].centroids]
+    pairs = km.with_nearest(points, sets).groupBy("at_0", "at_1").agg(
+        F.count(F.lit(1)).alias("n_points"), F.sum("d2_0").alias("coarse_sse"), F.sum("d2_1").alias("fine_sse")
+    )
+    cids = [km.pick([str(c.cid) for c in cents], f"at_{i}") for i, cents in enumerate(sets)]
+    return pairs.select(cids[0].alias("coarse_cid"), cids[1].alias("fine_cid"), "n_points", "coarse_sse", "fine_sse")
+
+
+def kmeans_cluster_split_report(spark: SparkSession, root: str, coarse_set: str = "k6", fine_set: str = "k100") -> DataFrame:
+    """How the clusters of a coarse run split up in a run with a hundred clusters, and the squared error that saves."""
+    fine = load_seeds(spark, root, fine_set, "large_centroid_lines")
+    return cluster_split(_points(spark, root), load_seeds(spark, root, coarse_set), fine)
+
+
+def run_rolling_report(points: DataFrame, seeds: list[km.Centroid], report_dir: str, iterations: int = FIXED_UPDATES) -> DataFrame:
+    """Truncated-mean updates that each replace the report in ``report_dir``; returns the lines found there at the end.
+
+    The first report needs a folder that does not exist, so only reports of this run are ever replaced.
+    """
+    spark = points.sparkSession
+
+    def publish(iteration: int, centroids: list[km.Centroid]) -> None:
+        rows = [(c.cid, int(c.x), int(c.y), c.old_x, c.old_y) for c in centroids]
+        update = spark.createDataFrame(rows, "cid int, cx long, cy long, old_cx double, old_cy double")
+        write_lines(report_lines(update), report_dir, mode="overwrite" if iteration else "errorifexists")
+
+    km.fit(points, seeds, iterations, rounding=km.TRUNCATE, on_update=publish)
+    return spark.read.text(report_dir).withColumnRenamed("value", "line")
+
+
+def kmeans_rolling_report(spark: SparkSession, root: str, centroid_set: str = SEED_SET) -> DataFrame:
+    """The one current report after several updates, each of which replaced the report before it."""
+    return run_rolling_report(_points(spark, root), load_seeds(spark, root, centroid_set), new_work_dir(spark, "rolling-report"))
+
+
 def kmeans_multi_seed_report(
     spark: SparkSession, root: str, threshold: float = km.DEFAULT_THRESHOLD, max_updates: int = km.DEFAULT_MAX_UPDATES
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbweave.session import new_work_dir
 from orbweave.sinks import write_table
 from orbweave.sources import friend_lines as fl
 from orbweave.sources.tables import read_table
@@ -46,3 +47,19 @@ def run_friend_line_validation(spark: SparkSession, lines: DataFrame, out_dir: s
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{out_dir}/friends"), spark.read.parquet(f"{out_dir}/rejected")
+
+
+def run_friend_export_load(friends: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load export lines into the friendship table: the merged table goes to ``{out}/merged``, which is returned.
+
+    Accepted and rejected lines are kept as :func:`run_friend_line_validation` writes them.
+    """
+    accepted, _ = run_friend_line_validation(friends.sparkSession, lines, out_dir)
+    write_table(fl.merge_friend_lines(friends, accepted), f"{out_dir}/merged")
+    return friends.sparkSession.read.schema(friends.schema).parquet(f"{out_dir}/merged")
+
+
+def load_friend_exports_report(spark: SparkSession, root: str) -> DataFrame:
+    """The friendship table after the stored export lines were loaded into it."""
+    friends, lines = read_table(spark, root, "friends"), read_table(spark, root, "friend_lines")
+    return run_friend_export_load(friends, lines, new_work_dir(spark, "friend-load"))

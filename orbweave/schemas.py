@@ -65,5 +65,6 @@ TABLES = {
     "access_logs": ACCESS_LOGS,
     "points": POINTS,
     "centroid_lines": CENTROID_LINES,
+    "large_centroid_lines": CENTROID_LINES,
     "friend_lines": FRIEND_LINES,
 }

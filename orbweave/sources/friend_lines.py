@@ -138,6 +138,16 @@ def accepted_friend_lines(lines: DataFrame) -> DataFrame:
     return parse_friend_lines(accepted)
 
 
+def merge_friend_lines(friends: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The friendship table after a load: accepted lines add friendships or replace those with the same ``friend_rel``.
+
+    Of several lines for one friendship the last one counts, by file name and line number.
+    """
+    place, row = F.struct("file", "line_no"), F.struct(*FIELD_NAMES)
+    latest = accepted.groupBy("friend_rel").agg(F.max_by(row, place).alias("latest")).select("latest.*")
+    return friends.join(latest, "friend_rel", "left_anti").select(*FIELD_NAMES).unionByName(latest)
+
+
 VALIDATE_FRIEND_LINES_SQL = r"""
 WITH t AS (
   SELECT file, line_no, line,
@@ -162,3 +172,16 @@ WITH t AS (
 )
 SELECT file, line_no, line, reason FROM r WHERE reason IS NOT NULL
 """
+
+LOAD_FRIEND_EXPORTS_SQL = (
+    f"WITH rejected AS ({VALIDATE_FRIEND_LINES_SQL}), typed AS ({PARSE_FRIEND_LINES_SQL})"
+    """, latest AS (
+  SELECT friend_rel, person_id, my_friend, since, description
+  FROM typed ANTI JOIN rejected USING (file, line_no)
+  QUALIFY row_number() OVER (PARTITION BY friend_rel ORDER BY file DESC, line_no DESC) = 1
+)
+SELECT * FROM latest
+UNION ALL
+SELECT friend_rel, person_id, my_friend, since, description FROM friends ANTI JOIN latest USING (friend_rel)
+"""
+)

@@ -273,3 +273,24 @@ def test_random_init_laws_hold_from_the_rows(spark, data_root, scale):
         assert r["cx"] == (abs(sx) // len(members)) * (1 if sx >= 0 else -1)
         assert r["cy"] == (abs(sy) // len(members)) * (1 if sy >= 0 else -1)
     assert sum(r["n"] for r in rows) == len(arr)
+
+
+def test_cluster_split_counts_every_point_in_both_runs(spark):
+    points = pts(spark, [(0, 0), (0, 0), (2, 0), (10, 0), (12, 0), (100, 0)], 3)
+    found = K.cluster_split(points, [C(0, 0, 0), C(3, 100, 0)], [C(5, 0, 0), C(7, 11, 0), C(9, 100, 0)], iterations=1)
+    # coarse means: 24 / 5 = 4.8, so 5, and 100; fine means: 2 / 3, so 1, then 11 and 100
+    assert {tuple(r) for r in found.collect()} == {(0, 5, 3, 59.0, 3.0), (0, 7, 2, 74.0, 2.0), (3, 9, 1, 0.0, 0.0)}
+
+
+def test_rolling_report_holds_only_the_last_update(spark, tmp_dir):
+    points = pts(spark, [(-3, 0), (-4, 0), (10, 1), (13, 2)])
+    found = K.run_rolling_report(points, [C(0, 0, 0), C(1, 9, 0)], f"{tmp_dir}/report", iterations=2)
+    assert {r["line"] for r in found.collect()} == {"-3, 0\t, Old centroid: -3, 0", "11, 1\t, Old centroid: 11, 1"}
+    with pytest.raises(Exception, match="already exists"):
+        K.run_rolling_report(points, [C(0, 0, 0)], f"{tmp_dir}/report")
+
+
+def test_labels_keep_the_other_columns_of_points(spark):
+    found = K.converged_labels(km.random_points(spark, 50, seed=3), [C(0, 0, 0), C(1, 4000, 4000)])
+    assert found.columns == ["point_id", "x", "y", "cid", "cx", "cy", "iterations", "converged"]
+    assert found.select("point_id").distinct().count() == 50

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from orbweave.operators import activity, social
+from orbweave.operators import activity, network, social
 from orbweave.plans import activity_reports as A
 from orbweave.plans import kmeans_reports as K
 from orbweave.plans import line_reports as L
+from orbweave.plans import network_reports as N
 from orbweave.plans import social_reports as S
 from orbweave.sources import centroid_files, friend_lines
 from tests.conftest import assert_same_rows, oracle_rows
@@ -36,6 +37,9 @@ CASES = {
     "person_activity_summary": (A.person_activity_summary_report, activity.PERSON_ACTIVITY_SUMMARY_SQL),
     "reciprocal_friends": (A.reciprocal_friends_report, activity.RECIPROCAL_FRIENDS_SQL),
     "friendship_growth": (A.friendship_growth_report, activity.FRIENDSHIP_GROWTH_SQL),
+    "visitor_retention": (A.visitor_retention_report, activity.VISITOR_RETENTION_SQL),
+    "friend_suggestions": (N.friend_suggestions_report, network.FRIEND_SUGGESTIONS_SQL),
+    "load_friend_exports": (L.load_friend_exports_report, friend_lines.LOAD_FRIEND_EXPORTS_SQL),
     "parse_friend_lines": (L.parse_friend_lines_report, friend_lines.PARSE_FRIEND_LINES_SQL),
     "friend_lines_prefix_scan": (L.friend_lines_prefix_scan_report, friend_lines.FRIEND_LINES_PREFIX_SCAN_SQL),
     "validate_friend_lines": (L.validate_friend_lines_report, friend_lines.VALIDATE_FRIEND_LINES_SQL),
