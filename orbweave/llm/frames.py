@@ -1,4 +1,4 @@
-"""Small helpers that the corpus operators share: saved intermediate tables, bounded batches and id filters."""
+"""Small helpers that the corpus operators share: bounded batches and id filters."""
 
 from __future__ import annotations
 
@@ -9,24 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from orbweave.session import new_work_dir
-
 #: Text bytes that one step of array work takes; a longer single text is taken alone and whole.
 SLICE_BYTES = 1 << 20
 #: Bits of an id filter: 16 MB on the driver and in each worker, whatever the number of ids.
 FILTER_BITS = 27
 
 
-def save(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the cluster's shared work folder and read it back.
-
-    This cuts the lineage, so a lost executor costs one read and not a recomputation.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in batches of about `limit` bytes of `column`."""
     for batch in batches:

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from orbweave.llm import minhash
-from orbweave.llm.frames import id_filter, may_contain, save, slices
+from orbweave.llm.frames import id_filter, may_contain, slices
 from orbweave.llm.linking import colliding, connect, one_of_each, parity
+from orbweave.sinks.work import save
 
 #: Lines are near copies when their sets of 8-character shingles have a Jaccard similarity of 0.8 or more.
 #: Ten bands of four rows find a pair at exactly 0.8 with a probability of 0.995, one at 0.9 almost surely.

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbweave.llm.frames import id_filter, may_contain, save, slices
+from orbweave.llm.frames import id_filter, may_contain, slices
 from orbweave.llm.linking import colliding, connect, one_of_each, parity
 from orbweave.llm.minhash import mix
 from orbweave.llm.words import distinct_by_text, hash_words, shingles
+from orbweave.sinks.work import save
 
 #: Counters of the frequency sketch: 2^20, so 4 MB, whatever the size of the corpus.
 COUNTER_BITS, PART = 20, 1 << 14
