@@ -120,7 +120,7 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     )
     postings = lines.select(F.explode("bands").alias("key"), F.col("line_id").alias("id"))
     found = connect(
-        colliding(postings), lambda ids: _texts_of(docs, ids), lambda pairs: pairs.mapInArrow(_verify, "a long, b long, linked boolean"), PERCENT
+        colliding(postings, "id"), lambda ids: _texts_of(docs, ids), lambda pairs: pairs.mapInArrow(_verify, "a long, b long, linked boolean"), PERCENT
     )
     grouped = lines.drop("bands").join(found.withColumnRenamed("id", "line_id"), "line_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "line_id")).drop("line_id")

@@ -33,10 +33,13 @@ def one_of_each(contents: DataFrame) -> DataFrame:
     return contents.groupBy("id").agg(*(F.first(c).alias(c) for c in contents.columns if c != "id"))
 
 
-def colliding(postings: DataFrame) -> DataFrame:
-    """The postings (key, id, ...) whose key has more than one row."""
-    shared = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return postings.join(shared, "key")
+def colliding(postings: DataFrame, item: str) -> DataFrame:
+    """The postings whose key belongs to more than one `item`; repeated postings of one item don't count.
+
+    The keys are saved, so that Spark knows their size and needn't shuffle all postings again while they are few.
+    """
+    shared = postings.groupBy("key").agg(F.min(item).alias("least"), F.max(item).alias("most")).where("least <> most")
+    return postings.join(save(shared.select("key"), "shared-keys"), "key")
 
 
 def _possible(percent: int) -> Column:

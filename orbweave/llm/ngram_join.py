@@ -134,7 +134,7 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     index = _index(docs, overlap)
     sets = index.where("set_id is not null").select("group_id", "set_id").distinct()
     groups = index.where("group_id is not null").groupBy("group_id").agg(F.first("prefix").alias("prefix"))
-    shared = colliding(groups.select(F.explode("prefix").alias("key"), "group_id"))
+    shared = colliding(groups.select(F.explode("prefix").alias("key"), "group_id"), "group_id")
     inside = sets.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("group_id").alias("key"), "group_id")
     members = shared.unionByName(inside).join(sets, "group_id").select("key", F.col("set_id").alias("id"))
 
