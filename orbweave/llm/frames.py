@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-#: Text bytes that one step of array work takes; a longer single text is taken alone and whole.
-SLICE_BYTES = 1 << 20
+#: Text bytes that one step of array work takes, so that its arrays stay in a core's cache; a longer single text is
+#: taken alone and whole.
+SLICE_BYTES = 1 << 18
 #: Bits of an id filter: 16 MB on the driver and in each worker, whatever the number of ids.
 FILTER_BITS = 27
 

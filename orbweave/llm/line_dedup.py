@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,20 +54,25 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-@lru_cache(maxsize=256)
-def shingle_set(line: str) -> frozenset[str]:
-    return frozenset(line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1)))
+def _shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of each line, as sorted 64-bit hashes."""
+    hashes, firsts, _ = minhash.line_shingles(lines, SHINGLE_CHARS)
+    return [minhash.distinct(part) for part in np.split(hashes, firsts[1:])]
 
 
-def similar_lines(left: str, right: str) -> bool:
-    a, b = shingle_set(left), shingle_set(right)
-    common = len(a & b)
-    return 100 * common >= PERCENT * (len(a) + len(b) - common)
+def similar_lines(left: list[str], right: list[str]) -> list[bool]:
+    """Whether the sets of each pair of lines overlap enough, by all their shingles."""
+    found = []
+    for a, b in zip(_shingle_sets(left), _shingle_sets(right)):
+        both = np.sort(np.concatenate((a, b)), kind="stable")
+        common = int((both[1:] == both[:-1]).sum())
+        found.append(100 * common >= PERCENT * (len(both) - common))
+    return found
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = [similar_lines(a, b) for a, b in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
+    for batch in slices(batches, "left"):
+        keep = similar_lines(batch.column("left").to_pylist(), batch.column("right").to_pylist())
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
 
@@ -88,8 +92,7 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             picked = [lines[i] for i in first_seen[hit]]
             if not picked:
                 continue
-            hashes, firsts, _ = minhash.line_shingles(picked, SHINGLE_CHARS)
-            sets = [np.unique(part) for part in np.split(hashes, firsts[1:])]
+            sets = _shingle_sets(picked)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(found[hit], pa.int64()),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, types as T
 
 from orbweave.llm.frames import slices
 from orbweave.llm.labels import labelled_sample
+from orbweave.llm.minhash import distinct
 from orbweave.llm.words import hash_words, text_bytes
 
 PASSAGE_BYTES = 512
@@ -37,7 +38,7 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # words are dealt out evenly to the passages of their text
     place = firsts[words.text] + number * counts[words.text] // np.maximum(words.counts[words.text], 1)
     all_words = np.maximum(np.bincount(place, minlength=total), 1)
-    keys = np.unique((place.astype(np.uint64) << np.uint64(40)) | (words.hashes >> np.uint64(24)))
+    keys = distinct((place.astype(np.uint64) << np.uint64(40)) | (words.hashes >> np.uint64(24)))
     new = np.bincount((keys >> np.uint64(40)).astype(np.int64), minlength=total)
     extra = np.stack([size / all_words / 10, new / all_words], axis=1)
     return np.concatenate([shares / size[:, None], extra], axis=1).astype(np.float32), firsts

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, types as T
 
 from orbweave.llm.frames import slices
 from orbweave.llm.labels import labelled_sample
-from orbweave.llm.minhash import mix
+from orbweave.llm.minhash import distinct, mix
 from orbweave.llm.words import LETTERS, hash_words
 
 FEATURE_BITS = 22
@@ -61,7 +61,7 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found, texts = features(batch.column("text"))
-            own = [np.unique(found[texts == t]).astype(np.int32).tobytes() for t in range(batch.num_rows)]
+            own = [distinct(found[texts == t]).astype(np.int32).tobytes() for t in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(own, pa.binary())], ["label", "features"])
 
     rows = labelled_sample(docs, labels, SAMPLE).mapInArrow(extract, "label int, features binary").collect()
@@ -82,7 +82,7 @@ def score(docs: DataFrame, weights: dict[int, float], into: str = "score") -> Da
         for batch in slices(batches, "text"):
             found, texts = features(batch.column("text"))
             known = dense[found] != 0
-            pairs = np.unique((texts[known].astype(np.int64) << FEATURE_BITS) | found[known])
+            pairs = distinct((texts[known].astype(np.int64) << FEATURE_BITS) | found[known])
             sums = np.bincount(pairs >> FEATURE_BITS, weights=dense[pairs & ((1 << FEATURE_BITS) - 1)], minlength=batch.num_rows)
             values = 1 / (1 + np.exp(-np.clip(sums + bias, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=schema.names)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orbweave.llm.minhash import mix
+from orbweave.llm.minhash import distinct, mix
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -106,4 +106,4 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 def distinct_by_text(hashes: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text."""
     bounds = np.searchsorted(text, np.arange(texts + 1))
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+    return [distinct(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]

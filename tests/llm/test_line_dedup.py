@@ -10,12 +10,17 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string").repartition(4).withColumn("row_id", F.monotonically_increasing_id())
 
 
+def similar(left, right):
+    a, b = ({line[i : i + 8] for i in range(max(1, len(line) - 7))} for line in (left, right))
+    return 100 * len(a & b) >= 80 * len(a | b)
+
+
 def test_groups_equal_those_of_all_pairs_of_lines(spark):
     lines = families(seed=11, bases=10, copies=6, words=40)
     random.Random(2).shuffle(lines)
     rows = [(i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(len(lines) // 4)]
     places = {(i, n): line for i, text in rows for n, line in enumerate(text.split("\n"))}
-    expected = component_roots(sorted(places), lambda a, b: line_dedup.similar_lines(places[a], places[b]))
+    expected = component_roots(sorted(places), lambda a, b: similar(places[a], places[b]))
     got = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no, r.kept) for r in line_dedup.duplicate_lines(frame(spark, rows)).collect()}
     same = sum(got[p][:2] == expected[p] for p in places)
     assert len(got) == len(places) and same >= 0.98 * len(places)
