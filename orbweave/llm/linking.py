@@ -96,8 +96,6 @@ def connect(
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        # pairs are small rows but long work: a fixed number of parts keeps adaptive execution from merging them
-        pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
         checked = save(similar(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")), "pairs")
         links = checked.where("linked").select("a", "b")
         if found is None:
