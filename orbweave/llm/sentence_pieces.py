@@ -1,8 +1,7 @@
-"""SentencePiece encoding with the best-scored pieces, and decoding; giant texts are encoded by many tasks at once.
+"""SentencePiece encoding as the model's own encoder does it, and decoding; giant texts are encoded by many tasks at once.
 
-A text is cut into chunks at fixed distances. A piece may reach over a cut, so a chunk can begin and end at several places.
-For each pair of these, a chunk has the score of its best segmentation: a transfer matrix. Multiplying the matrices in
-max-plus algebra gives the best way through all cuts, after which each chunk's own pieces are known.
+A BPE model merges neighbours only into pieces of its vocabulary. Between two characters that stand next to each other in no
+piece, such as a letter and the space after it, nothing is ever merged. A text cut there gives the same ids in parts as whole.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from orbweave.llm.frames import slices
@@ -20,84 +20,38 @@ from orbweave.sinks.work import save
 CHUNK = 2048
 #: Texts of more characters are dealt out by chunks.
 GIANT = 32_768
-#: Appended to a serialised model, these change two of its settings: score-based (unigram) segmentation, and no space
-#: put before a text, as chunks begin within one.
-_BEST_SCORE, _NO_PREFIX = b"\x12\x02\x18\x01", b"\x1a\x02\x18\x00"
+#: Appended to a serialised model, this changes one of its settings: no space is put before a text, as parts begin within one.
+_NO_PREFIX = b"\x1a\x02\x18\x00"
 
 
 class Pieces:
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self._processor = SentencePieceProcessor(model_proto=model + _BEST_SCORE + _NO_PREFIX)
-        p, size = self._processor, self._processor.get_piece_size()
-        names = p.id_to_piece(list(range(size)))
-        scores = np.array(p.get_score(list(range(size))), dtype=np.float64)
-        normal = [i for i in range(size) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i))]
-        # an unknown character costs a fixed penalty; its first byte carries it
-        unknown = scores[normal].min() - 10
-        for i in range(size):
-            if p.is_byte(i):
-                scores[i] = 0.0 if 0x80 <= int(names[i][3:5], 16) < 0xC0 else unknown
-            elif p.is_unknown(i):
-                scores[i] = unknown
-        self._scores = scores
-        self._names = {names[i] for i in normal}
-        self._longest = max(map(len, self._names))
-
-    def reaches(self, text: str, cut: int) -> list[int]:
-        """How far beyond a cut the text may go on: 0, and the ends of pieces that span the cut."""
-        marked = text[max(0, cut - self._longest) : cut + self._longest].replace(" ", "▁")
-        middle = min(cut, self._longest)
-        ends = range(1, len(marked) - middle + 1)
-        return [0, *(e for e in ends if any(marked[b : middle + e] in self._names for b in range(max(0, middle + e - self._longest), middle)))]
-
-    def cuts(self, text: str, chunk: int) -> list[tuple[int, list[int]]]:
-        """Places near the multiples of `chunk` that the fewest pieces span, with how far these reach beyond."""
-        found = [(0, [0])]
-        for near in range(chunk, len(text) - chunk // 2, chunk):
-            best = None
-            for cut in sorted(range(near, min(near + 32, len(text))), key=lambda c: text[c] != " " or text[c - 1] == " "):
-                reach = self.reaches(text, cut)
-                if best is None or len(reach) < len(best[1]):
-                    best = cut, reach
-                if len(reach) == 1:
-                    break
-            found.append(best)
-        return [*found, (len(text), [0])]
-
-    def matrices(self, chunks: list[tuple[str, list[int], list[int]]]) -> list[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each chunk (text up to its farthest end, begins, ends), scores and ids of its best segmentations."""
-        spans = [text[b:e] for text, begins, ends in chunks for b in begins for e in ends]
-        encoded = iter(self._processor.encode(spans, num_threads=1))
-        found = []
-        for _, begins, ends in chunks:
-            ids = [np.array(next(encoded), dtype=np.int32) for _ in range(len(begins) * len(ends))]
-            found.append((np.array([self._scores[i].sum() for i in ids]).reshape(len(begins), len(ends)), ids))
-        return found
-
-    def chunks(self, text: str, chunk: int = CHUNK) -> list[tuple[str, list[int], list[int]]]:
-        places = self.cuts(text, chunk)
-        return [
-            (text[a : b + to[-1]], begins, [b - a + e for e in to]) for (a, begins), (b, to) in zip(places, places[1:])
-        ]
+        self._processor = p = SentencePieceProcessor(model_proto=model)
+        self._inner = SentencePieceProcessor(model_proto=model + _NO_PREFIX)
+        names = [p.id_to_piece(i) for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i))]
+        self._known = set("".join(names))
+        self._neighbours = {a + b for name in names for a, b in zip(name, name[1:])}
+
+    def chunks(self, text: str, chunk: int = CHUNK) -> list[str]:
+        """The text in parts of `chunk` characters or some more, cut where no piece can span and no run of unknown characters goes on."""
+        marked, found, start, cut = text.replace(" ", "▁"), [], 0, chunk
+        while cut < len(text):
+            if marked[cut] in self._known and marked[cut - 1 : cut + 1] not in self._neighbours:
+                found.append(text[start:cut])
+                start, cut = cut, cut + chunk
+            else:
+                cut += 1
+        return [*found, text[start:]]
+
+    def encode(self, texts: list[str], inner: bool = False) -> list[bytes]:
+        """The packed ids of whole texts (or their first parts), or of `inner` parts."""
+        encoded = (self._inner if inner else self._processor).encode(texts, num_threads=1)
+        return [np.array(ids, dtype=np.int32).tobytes() for ids in encoded]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return [text[1:] for text in self._processor.decode([i.tolist() for i in ids], num_threads=1)]
-
-
-def best_path(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
-    """The begin and end of each chunk on the best way through all: a max-plus product, then a walk back."""
-    total, choices = np.zeros(1), []
-    for matrix in matrices:
-        sums = total[:, None] + matrix
-        choices.append(sums.argmax(axis=0))
-        total = sums.max(axis=0)
-    path, end = [], 0
-    for choice in reversed(choices):
-        path.append((int(choice[end]), end))
-        end = path[-1][0]
-    return path[::-1]
+        return self._processor.decode([i.tolist() for i in ids], num_threads=1)
 
 
 @lru_cache(maxsize=1)
@@ -105,66 +59,45 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _joined(found: list[tuple[np.ndarray, list[np.ndarray]]]) -> np.ndarray:
-    path = best_path([scores for scores, _ in found])
-    return np.concatenate([ids[begin * scores.shape[1] + end] for (begin, end), (scores, ids) in zip(path, found)])
-
-
 def encode(docs: DataFrame, model: bytes, chunk: int = CHUNK, giant: int = GIANT) -> DataFrame:
     """doc_id and the piece ids (little-endian signed 32-bit numbers) of each text; null or empty text has none.
 
-    `docs` has doc_id and text, `model` is the content of a SentencePiece model file. Ids are those of the segmentation with
-    the highest sum of piece scores. Texts of more than `giant` characters are dealt out chunk by chunk; only the
-    transfer matrices come together for each text.
+    `docs` has doc_id and text, `model` is the content of a SentencePiece BPE model file that takes texts as they are, without
+    normalising them. Texts of more than `giant` characters are dealt out in parts of about `chunk` characters.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(sent.value)
         for batch in slices(batches, "text"):
-            chunks = [pieces.chunks(" " + text, chunk) if text else [] for text in batch.column("text").to_pylist()]
-            found = iter(pieces.matrices([part for parts in chunks for part in parts]))
-            ids = [_joined([next(found) for _ in parts]).tobytes() if parts else b"" for parts in chunks]
+            ids = pieces.encode([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(sent.value)
         for batch in slices(batches, "text"):
-            rows, texts = batch.column("row").to_pylist(), batch.column("text").to_pylist()
-            parts = [(row, i, *part) for row, text in zip(rows, texts) for i, part in enumerate(pieces.chunks(" " + text, chunk))]
-            yield pa.RecordBatch.from_pylist([dict(zip(("row", "part", "text", "begins", "ends"), p)) for p in parts], _PARTS)
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
+                parts = pieces.chunks(text, chunk)
+                yield pa.RecordBatch.from_arrays([pa.array([row] * len(parts), pa.int64()), pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.string())], ["row", "part", "text"])
 
-    def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(sent.value)
         for batch in slices(batches, "text"):
-            found = pieces.matrices(list(zip(*(batch.column(c).to_pylist() for c in ("text", "begins", "ends")))))
-            scores = pa.array([[row.tolist() for row in matrix] for matrix, _ in found], pa.list_(pa.list_(pa.float64())))
-            ids = pa.array([[i.tobytes() for i in ids] for _, ids in found], pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("part"), scores, ids], ["row", "part", "scores", "ids"])
-
-    def choose(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("part")
-        path = best_path([np.array(m) for m in table.column("scores").to_pylist()])
-        begins, ends = (pa.array(side, pa.int32()) for side in zip(*path))
-        return pa.Table.from_arrays([table.column("row"), table.column("part"), begins, ends], names=["row", "part", "b", "e"])
+            first = pc.equal(batch.column("part"), 0)
+            for side, inner in ((batch.filter(first), False), (batch.filter(pc.invert(first)), True)):
+                ids = pa.array(pieces.encode(side.column("text").to_pylist(), inner), pa.binary())
+                yield pa.RecordBatch.from_arrays([side.column("row"), side.column("part"), ids], ["row", "part", "ids"])
 
     long = F.length("text") > giant
     encoded = docs.where(F.coalesce(~long, F.lit(True))).select("doc_id", "text").mapInArrow(short, "doc_id long, ids binary")
     giants = save(docs.where(long).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "giants")
-    parts = giants.select("row", "text").mapInArrow(cut, "row long, part int, text string, begins array<int>, ends array<int>")
-    found = save(
-        parts.repartition("row", "part").mapInArrow(transfer, "row long, part int, scores array<array<double>>, ids array<binary>"), "transfers"
-    )
-    path = found.select("row", "part", "scores").groupBy("row").applyInArrow(choose, "row long, part int, b int, e int")
-    chosen = found.join(path, ["row", "part"]).select("row", "part", F.expr("ids[b * size(scores[0]) + e]").alias("ids"))
-    whole = chosen.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
+    parts = giants.select("row", "text").mapInArrow(cut, "row long, part int, text string")
+    found = parts.repartition("row", "part").mapInArrow(encode_parts, "row long, part int, ids binary")
+    whole = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
     joined = whole.select("row", F.aggregate("parts", F.lit(b""), lambda all_ids, p: F.concat(all_ids, p["ids"])).alias("ids"))
     return encoded.unionByName(giants.join(joined, "row").select("doc_id", "ids"))
 
 
-_PARTS = pa.schema([("row", pa.int64()), ("part", pa.int32()), ("text", pa.string()), ("begins", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
-
-
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """The rows of `encoded` (doc_id, ids) with their text."""
     sent = encoded.sparkSession.sparkContext.broadcast(model)
