@@ -17,12 +17,15 @@ from orbweave.llm.frames import slices
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*?)>|<[!?][^>]*+>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+#: Names that tell a page's state or subject and not what the element is, such as "has-sidebar" or "comments-open".
+_STATE = re.compile(r"""(?<![\w-])(?:(?:has|with|no|without|category|tag)-[\w-]+|[\w-]+-(?:open|closed))(?![\w-])""")
 _SPACE = re.compile(r"\s+")
 
 #: Elements whose content is no text of the page.
-RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "object", "math"}
+RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "annotation", "annotation-xml"}
 #: Elements within a line of text; all others end a block.
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark object q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE |= set("math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Evidence for content (above 0) or boilerplate of the elements around a block, and of words in their class, id or role.
 ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "header": -9.0, "aside": -9.0, "form": -9.0, "button": -9.0, "select": -9.0, "menu": -9.0, "dialog": -9.0, "head": -20.0}
@@ -31,6 +34,21 @@ WORDS = {
     2.0: "article body content entry main post story text".split(),
 }
 _EVIDENCE = {word: value for value, words in WORDS.items() for word in words}
+_COMMENT = re.compile(r"\b(?:comments?|repl(?:y|ies))\b", re.I)
+#: An article, or the part with most of a page's text, has at least so many characters outside links.
+CORE = 250
+
+
+@dataclass
+class Element:
+    """An element with its evidence; `doubtful` is what does not count if the element holds the core of the page."""
+
+    name: str
+    parent: int
+    evidence: float = 0.0
+    doubtful: float = 0.0
+    comment: bool = False
+    size: int = 0
 
 
 @dataclass
@@ -38,7 +56,7 @@ class Block:
     """A run of text between block boundaries, with the element that holds it and the evidence from all around it."""
 
     parent: int
-    evidence: float
+    evidence: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -47,15 +65,16 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page in order; broken markup is read as far as it goes."""
     found: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
-    current, element, links, at, size = None, 0, 0, 0, len(page)
+    elements = [Element("", -1)]
+    stack: list[tuple[str, int]] = [("", 0)]
+    current, links, at, size = None, 0, 0, len(page)
     lowered = ""
 
     def add(text: str) -> None:
         nonlocal current
         if text:
             if current is None:
-                current = Block(stack[-1][1], stack[-1][2])
+                current = Block(stack[-1][1])
                 found.append(current)
             current.parts.append(text)
             current.linked += len(text) if links else 0
@@ -94,13 +113,44 @@ def blocks(page: str) -> list[Block]:
         elif name not in VOID:
             while name in _CLOSES.get(stack[-1][0], ()):
                 stack.pop()
-            element += 1
-            stack.append((name, element, stack[-1][2] + _evidence(name, tag[3], stack)))
+            evidence, doubtful = _evidence(name, tag[3], stack)
+            comment = doubtful < 0 and any(map(_COMMENT.search, _names(tag[3])))
+            elements.append(Element(name, stack[-1][1], evidence, doubtful, comment))
+            stack.append((name, len(elements) - 1))
     for block in found:
         block.text = _SPACE.sub(" ", html.unescape("".join(block.parts))).strip()
+        elements[block.parent].size += max(0, len(block.text) - block.linked)
+    evidence = _all_around(elements)
+    for block in found:
+        block.evidence = evidence[block.parent]
     return [block for block in found if block.text]
 
 
+def _all_around(elements: list[Element]) -> list[float]:
+    """The evidence of each element and all that enclose it.
+
+    A layout's class or a form around the whole page says nothing about the text in it. So doubtful evidence does not count
+    for elements that hold the longest article, or most of the text of a page without one.
+    """
+    for element in reversed(elements[1:]):
+        elements[element.parent].size += element.size
+    core = set()
+    for name in ("article", "main"):
+        sizes = [(e.size, -i) for i, e in enumerate(elements) if e.name == name and e.size >= CORE and not e.comment]
+        if sizes:
+            at = -max(sizes)[1]
+            while at >= 0:
+                core.add(at)
+                at = elements[at].parent
+            break
+    else:
+        core = {i for i, e in enumerate(elements) if e.size >= CORE and 2 * e.size > elements[0].size}
+    total = [0.0]
+    for i, element in enumerate(elements[1:], 1):
+        total.append(total[element.parent] + element.evidence + (0.0 if i in core or element.name in ("html", "body") else element.doubtful))
+    return total
+
+
 _LOWER = {i: i + 32 for i in range(65, 91)}
 #: Elements that end where one of these begins.
 _CLOSES = {
@@ -111,21 +161,31 @@ _CLOSES = {
 
 def _marked(tag: re.Match) -> bool:
     """Whether an inline element names itself boilerplate, such as a span of class "ad"."""
-    return bool(tag[3]) and _evidence(tag[2].lower(), tag[3], []) < -5
+    return bool(tag[3]) and sum(_evidence(tag[2].lower(), tag[3], [])) < -5
+
+
+def _names(attributes: str) -> list[str]:
+    """The values of class, id and role without names of a state."""
+    return [_STATE.sub(" ", names.lower()) for names in _NAMES.findall(attributes)]
 
 
-def _evidence(name: str, attributes: str, stack: list) -> float:
-    value = ELEMENTS.get(name, 0.0)
+def _evidence(name: str, attributes: str, stack: list) -> tuple[float, float]:
+    """What an element tells of the text in it; the second part is that of a form and of names for boilerplate."""
+    value, doubtful = ELEMENTS.get(name, 0.0), 0.0
+    if name == "form":
+        value, doubtful = 0.0, value
     if name == "header" and any(open_name in ("article", "main") for open_name, *_ in stack):
         value = 0.0  # the heading of the article itself
     if attributes:
         if _HIDDEN.search(attributes):
             value -= 20
-        words = {word for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", names.lower())}
+        words = {word for names in _names(attributes) for word in re.split(r"[^a-z]+", names)}
         signs = [_EVIDENCE[word] for word in words if word in _EVIDENCE]
-        if signs:
-            value += min(signs) if min(signs) < 0 else max(signs)
-    return value
+        if signs and min(signs) < 0:
+            doubtful += min(signs)
+        elif signs:
+            value += max(signs)
+    return value, doubtful
 
 
 def content_score(block: Block) -> float:

@@ -1,3 +1,5 @@
+import pytest
+
 from orbweave.llm import html_text
 
 LONG = "A sentence of the article that goes on for a while, with some detail and no links at all."
@@ -15,6 +17,29 @@ def test_article_without_boilerplate():
     assert html_text.main_text(PAGE).split("\n\n") == ["The <title>", f"{LONG} Tom & Ann é x", "Short.", LONG, "The end"]
 
 
+@pytest.mark.parametrize(
+    "before,after",
+    [
+        ('<body class="post has-sidebar">', "</body>"),
+        ('<body class="single comments-open sidebar">', "</body>"),
+        ('<body><form id="aspnetForm" action="/">', "</form></body>"),
+        ('<body><div class="layout sidebar-right">', "</div></body>"),
+    ],
+)
+@pytest.mark.parametrize("tag", ['article class="post comments-open"', 'article class="entry share"', "main", "div"])
+def test_names_around_the_whole_page_do_not_hide_its_text(before, after, tag):
+    # made up for the test: an article with more comments than text of its own, within a layout named after its sidebar
+    text = "".join(f"<p>{LONG} {i}</p>" for i in range(6))
+    comments = f'<div id="comments">{"".join(f"<article class=comment-body><p>{LONG} says reader {i}</p></article>" for i in range(9 if tag != "div" else 3))}</div>'
+    page = f"<html>{before}<nav><a href=/>Home</a></nav><{tag}>{text}</{tag.split()[0]}>{comments}<div class=sidebar><p>{LONG} Advert</p></div>{after}</html>"
+    assert html_text.main_text(page).split("\n\n") == [f"{LONG} {i}" for i in range(6)]
+
+
+def test_formulas_and_embedded_objects_keep_their_text():
+    page = f"<article><p>{LONG} Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><object data=a.svg><p>{LONG} As text.</p></object></article>"
+    assert html_text.main_text(page).split("\n\n") == [f"{LONG} Here x=2 holds.", f"{LONG} As text."]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, None, "plain text without any markup that is long enough to count as content"), (4, "u", "<p>" * 3000 + "<'\"" * 500)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
