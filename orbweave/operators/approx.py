@@ -92,9 +92,9 @@ def approx_top_pages(access_logs: DataFrame, share: float = 0.01, eps: float = 0
     """
     if not 0 < eps < share / 4:
         raise ValueError("eps must be positive and below a quarter of share")
-    summary = access_logs.agg(
+    summary = access_logs.where(F.col("what_page").isNotNull()).agg(  # the sketch counts null as an item
         F.expr(f"approx_top_k(what_page, {math.ceil(2 / share)}, {math.ceil(10 / eps)})").alias("top"),
-        F.count("what_page").alias("n_total"),
+        F.count(F.lit(1)).alias("n_total"),
     )
     return (
         summary.select(F.inline("top"), "n_total")

@@ -70,3 +70,19 @@ def test_heavy_hitters_guarantees_over_many_partitions(spark):
     assert set(got) >= {1, 2}
     assert 3 not in got
     assert all(abs(got[p] - exact[p]) <= 0.001 * n for p in got)
+
+
+def test_missing_pages_are_no_heavy_hitter(spark):
+    # made up for the test: half of the rows have no page
+    rows = [(i, 1, None if i % 2 else i % 8, "x", None) for i in range(800)]
+    got = approx.approx_top_pages(spark.createDataFrame(rows, ACCESS_LOGS)).collect()
+    assert {r["what_page"]: r["n_accesses_est"] for r in got} == {0: 100, 2: 100, 4: 100, 6: 100}
+
+
+def test_heavy_hitters_of_a_log_with_missing_pages(spark, data_root):
+    access = read_table(spark, f"{data_root}/odd", "access_logs")
+    got = {r["what_page"]: r["n_accesses_est"] for r in approx.approx_top_pages(access).collect()}
+    exact = dict(access.where("what_page IS NOT NULL").groupBy("what_page").count().collect())
+    n = sum(exact.values())
+    assert {p for p, k in exact.items() if k >= 0.01 * n} <= set(got) <= {p for p, k in exact.items() if k >= 0.005 * n}
+    assert all(abs(got[p] - exact[p]) <= 0.001 * n for p in got)
