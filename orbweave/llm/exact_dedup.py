@@ -17,6 +17,8 @@ from orbweave.sinks.work import save
 
 #: Digests that a shard holds on average.
 SHARD_DIGESTS = 50_000
+#: Rows that a task counts at once before they are shuffled, and changes that a shard takes at once.
+COUNTED, TAKEN = 50_000, 8192
 INDEX = "shard long, slots binary, digests binary, newest binary, counts binary"
 
 
@@ -84,23 +86,25 @@ class Shard:
         return np.frombuffer(b"".join(digests), np.uint64)[::4]
 
     def change(self, digests: list[bytes], newest: list[int], counts: list[int]) -> None:
-        """Add documents to their digests (counts above 0) or take them away; a digest without documents goes."""
+        """Add documents to their digests (counts above 0) or take them away; a digest without documents goes.
+
+        A digest may come several times if its counts have the same sign.
+        """
         if not digests:
             return
-        new, gone = [], []
+        new, gone = {}, []
         for digest, row, n, maybe in zip(digests, newest, counts, self.filter.contains(self._keys(digests))):
-            entry = self.live.get(digest) if maybe else None
+            entry = self.live.get(digest) if maybe or digest in new else None
             if entry:
                 entry[:] = max(entry[0], row) if n > 0 else entry[0], entry[1] + n
                 if entry[1] <= 0:
                     del self.live[digest]
                     gone.append(digest)
             elif n > 0:
-                self.live[digest] = [row, n]
-                new.append(digest)
+                self.live[digest] = new[digest] = [row, n]
         if gone:
             self.filter.delete(self._keys(gone))
-        if new and not self.filter.insert(self._keys(new)):
+        if new and (len(self.live) > 0.9 * self.filter.slots.size or not self.filter.insert(self._keys(list(new)))):
             self._resize()
 
     def _resize(self) -> None:
@@ -120,12 +124,14 @@ class Shard:
 def update(index: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
     """The index after `changes` (digest, newest, n): n documents more, or fewer if negative, with this SHA-256 digest.
 
-    `changes` has a digest once. The number of shards must be the one that the index was made with.
+    `changes` may have a digest several times if its n have the same sign; a shard takes them in batches, and what the filter
+    finds again is merged with its stored digest. The number of shards must be the one that the index was made with.
     """
 
     def apply(key: tuple, old: pa.Table, new: pa.Table) -> pa.Table:
         shard = Shard(*(old.column(c)[0].as_py() for c in old.column_names[1:])) if old.num_rows else Shard()
-        shard.change(*(new.column(c).to_pylist() for c in ("digest", "newest", "n")))
+        for batch in new.to_batches(max_chunksize=TAKEN):
+            shard.change(*(batch.column(c).to_pylist() for c in ("digest", "newest", "n")))
         columns = [pa.array([key[0].as_py()], pa.int64()), *(pa.array([part], pa.binary()) for part in shard.row())]
         return pa.Table.from_arrays(columns, names=["shard", "slots", "digests", "newest", "counts"])
 
@@ -133,6 +139,24 @@ def update(index: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
     return index.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(apply, INDEX)
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal digests among the next rows of a task as one row: digest, newest, n."""
+
+    def merged() -> list[pa.RecordBatch]:
+        found = pa.Table.from_batches(held).group_by("digest").aggregate([("newest", "max"), ("newest", "count")])
+        return found.select(["digest", "newest_max", "newest_count"]).rename_columns(["digest", "newest", "n"]).to_batches()
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= COUNTED:
+            yield from merged()
+            held, rows = [], 0
+    if rows:
+        yield from merged()
+
+
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for digests, newest, counts in zip(*(batch.column(c).to_pylist() for c in ("digests", "newest", "counts"))):
@@ -151,7 +175,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts the row with the largest doc_id stays,
     and one of them if rows repeat it. Without any doc_id in a group, one of its rows stays and keep_id is null.
-    Equal texts are counted before they are shuffled, so a huge group of copies is one row for each task.
+    Each task counts equal texts among its own rows before they are shuffled, so a huge group of copies is a few rows for each
+    task; the index brings together the copies of different tasks.
     """
     spark = docs.sparkSession
     missing = -(1 << 63)
@@ -164,7 +189,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         "digests",
     )
     order = F.coalesce("doc_id", F.lit(missing))
-    changes = rows.groupBy("digest").agg(F.max(order).alias("newest"), F.count("*").alias("n"))
+    changes = rows.select("digest", order.alias("newest")).mapInArrow(_counted, "digest binary, newest long, n long")
     index = save(update(spark.createDataFrame([], INDEX), changes, 1 + rows.count() // SHARD_DIGESTS), "digest-index")
     found = rows.join(entries(index), "digest")
     # rows that repeat the id that stays are told apart by their number

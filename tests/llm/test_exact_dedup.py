@@ -44,3 +44,12 @@ def test_index_takes_insertions_and_deletions(spark):
     index = exact_dedup.update(index, changes(names[400:600], 1), shards=3)
     got = {bytes(r.digest): r.group_size for r in exact_dedup.entries(index).collect()}
     assert got == {hashlib.sha256(x.encode()).digest(): 1 if i < 500 else 3 if i < 600 else 2 for i, x in enumerate(names) if i >= 400}
+
+
+def test_copies_in_several_batches_are_merged_by_the_index(spark):
+    names = [str(i % 7000) for i in range(20_000)]
+    rows = [(hashlib.sha256(x.encode()).digest(), i, 1) for i, x in enumerate(names)]
+    changes = spark.createDataFrame(rows, "digest binary, newest long, n long")
+    index = exact_dedup.update(spark.createDataFrame([], exact_dedup.INDEX), changes, shards=1)
+    got = {bytes(r.digest): (r.keep_id, r.group_size) for r in exact_dedup.entries(index).collect()}
+    assert got == {hashlib.sha256(str(i).encode()).digest(): (i + 14_000 if i < 6000 else i + 7000, 3 if i < 6000 else 2) for i in range(7000)}
