@@ -47,3 +47,16 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 def may_contain(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     position = ids & ((1 << FILTER_BITS) - 1)
     return (bitmap[position >> 3] >> (position & 7).astype(np.uint8)) & 1 == 1
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """An inner join of rows with a saved table of their groups: `key`, n (its number of rows) and further columns.
+
+    A group with a thousandth of all grouped rows or more would fill one task. There are at most a thousand of these, so
+    they are sent to all tasks and their rows stay where they are; the rest is joined by a shuffle.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    large = F.col("n") * 1000 >= total
+    first = F.broadcast(groups.where(large))
+    rest = rows.join(first.select(key), key, "left_anti").join(groups.where(~large), key)
+    return rows.join(first, key).unionByName(rest)

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orbweave.llm import (
+    centroids,
     exact_dedup,
     html_text,
     licenses,
@@ -18,8 +19,10 @@ from orbweave.llm import (
     sentence_pieces,
     toxicity,
     vector_search,
+    warc,
 )
 from orbweave.llm.labels import remainder
+from orbweave.session import new_work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +104,29 @@ def sentence_piece_round_trip(spark: SparkSession, root: str, tokenizers: str |
         F.crc32("ids").alias("ids_crc32"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page written to new web archives, and what the captures read back from them say about it."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), folder)
+    found = warc.assemble(warc.read_records(spark, folder, payloads=False))
+    return found.select(
+        F.col("metadata.fields")["page_id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("metadata.fields")["original_page_id"].cast("long").alias("refers_to"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among 40 after 5 updates, with squared distances and a digest of the centroid."""
+    settings = centroids.Clustering(clusters=40, rounds=5, dimensions=64, scale=256, draw="2:")
+    assigned, places = centroids.cluster(_table(spark, root, "embeddings"), settings)
+    total = places.agg(F.sum("inertia").alias("inertia"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")).cast("binary"), 256)
+    described = places.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256")).crossJoin(F.broadcast(total))
+    return assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
