@@ -122,8 +122,11 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
         "lines",
     )
     postings = lines.select(F.explode("bands").alias("key"), F.col("line_id").alias("id"))
+    members = save(colliding(postings, "id").distinct(), "members")
+    texts = save(_texts_of(docs, members.select("id").distinct()), "texts")
+    members = members.join(texts.select("id", "size", "parity"), "id")
     found = connect(
-        colliding(postings, "id"), lambda ids: _texts_of(docs, ids), lambda pairs: pairs.mapInArrow(_verify, "a long, b long, linked boolean"), PERCENT
+        members, lambda ids: texts.select("id", "content"), lambda pairs: pairs.mapInArrow(_verify, "a long, b long, linked boolean"), PERCENT
     )
     grouped = lines.drop("bands").join(found.withColumnRenamed("id", "line_id"), "line_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "line_id")).drop("line_id")

@@ -64,17 +64,13 @@ def connect(
     similar: Callable[[DataFrame], DataFrame],
     percent: int,
 ) -> DataFrame:
-    """Components (id, root) of the items that are linked within the groups of `members` (key, id).
+    """Components (id, root) of the items that are linked within the groups of `members` (key, id, size, parity).
 
-    `contents` gives (id, size, parity, content) for a table of ids; `similar` turns rows (a, b, left, right), with
-    the contents of a and b, into (a, b, linked).
+    `contents` gives a saved table (id, content) with at least the ids of a table, which has only those whose size and
+    parity bits allow a link; `similar` turns rows (a, b, left, right), with the contents of a and b, into (a, b, linked).
     """
-    members = save(members.select("key", "id").distinct(), "members")
-    content = save(contents(members.select("id").distinct()), "contents")
-    members = save(members.join(content.select("id", "size", "parity"), "id"), "members")
-    left = content.select(F.col("id").alias("a"), F.col("content").alias("left"))
-    right = content.select(F.col("id").alias("b"), F.col("content").alias("right"))
-    tested, found = None, None
+    members = save(members, "members")
+    tested, found, content = None, None, None
     for count in ROUNDS:
         labelled = members.withColumn("part", F.col("id"))
         if found is not None:
@@ -96,6 +92,16 @@ def connect(
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = save(pairs, "possible")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        if content is None:
+            content = contents(wanted)
+        else:
+            wanted = save(wanted.join(content, "id", "left_anti"), "wanted")
+            if not wanted.isEmpty():
+                content = content.unionByName(contents(wanted))
+        left = content.select(F.col("id").alias("a"), F.col("content").alias("left"))
+        right = content.select(F.col("id").alias("b"), F.col("content").alias("right"))
         checked = save(similar(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")), "pairs")
         links = checked.where("linked").select("a", "b")
         if found is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -70,12 +71,12 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _index(docs: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each document's set: its size, its id, and the prefix that any similar set must share a shingle with."""
+    """Each document's set: its size, id and parity bits, and the prefix that any similar set must share a shingle with."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, overlap.width))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sizes, ids, groups, prefixes = [], [], [], []
+            sizes, ids, groups, bits, prefixes = [], [], [], [], []
             for members in _sets(batch, overlap.width):
                 size = len(members)
                 length = size + overlap.percent * size // -100 + 1 if size else 0
@@ -84,15 +85,16 @@ def _index(docs: DataFrame, overlap: Overlap) -> DataFrame:
                 sizes.append(size)
                 ids.append(_set_id(members) if size else None)
                 groups.append(_set_id(np.append(np.sort(prefix), np.uint64(size))) if size else None)
+                bits.append(parity(members) if size else None)
                 prefixes.append(prefix.view(np.int64))
             offsets = np.cumsum([0, *map(len, prefixes)])
             keys = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes), pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_id"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(groups, pa.int64()), keys],
-                ["row_id", "doc_id", "n_shingles", "set_id", "group_id", "prefix"],
+                [batch.column("row_id"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(groups, pa.int64()), pa.array(bits, pa.list_(pa.int64())), keys],
+                ["row_id", "doc_id", "n_shingles", "set_id", "group_id", "parity", "prefix"],
             )
 
-    schema = "row_id long, doc_id long, n_shingles long, set_id long, group_id long, prefix array<long>"
+    schema = "row_id long, doc_id long, n_shingles long, set_id long, group_id long, parity array<long>, prefix array<long>"
     return save(docs.select("row_id", "doc_id", "text").mapInArrow(index, schema), "prefixes")
 
 
@@ -109,14 +111,27 @@ def _contents(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hit, pa.int64()),
-                    pa.array([len(members) for members in picked], pa.int64()),
-                    pa.array([parity(members) for members in picked], pa.list_(pa.int64())),
                     pa.array([members.tobytes() for members in picked], pa.binary()),
                 ],
-                ["id", "size", "parity", "content"],
+                ["id", "content"],
             )
 
-    return one_of_each(docs.select("text").mapInArrow(pick, "id long, size long, parity array<long>, content binary"))
+    return save(one_of_each(docs.select("text").mapInArrow(pick, "id long, content binary")), "contents")
+
+
+def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
+    """Keys that groups (group_id, size, prefix) share with groups of a size that allows a link: (key, group_id).
+
+    Sizes are put into steps, so wide that two similar sets lie in the same or in neighbouring ones, and a group meets
+    only these. Of keys that the same groups share, one is kept: near copies share hundreds.
+    """
+    postings = groups.select(F.explode("prefix").alias("key"), "group_id", "size")
+    shared = save(colliding(postings, "group_id"), "shared")
+    step = F.floor(F.log("size") / max(math.log(100 / percent) * (1 + 1e-9), 1e-9))
+    sized = shared.select(F.explode(F.array(F.xxhash64("key", step), F.xxhash64("key", step + 1))).alias("key"), "group_id")
+    same = [F.bit_xor(F.xxhash64("group_id", F.lit(i))).alias(f"same_{i}") for i in (0, 1)]
+    keys = sized.groupBy("key").agg(F.count("*").alias("n"), *same).where("n > 1")
+    return sized.join(save(keys.groupBy("n", "same_0", "same_1").agg(F.min("key").alias("key")).select("key"), "keys"), "key")
 
 
 def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -128,15 +143,15 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     reach, the document itself included; a null doc_id counts as none.
 
     Two similar sets share a shingle within their prefixes, the rarest part of each. Documents with the same prefix
-    and size form one group, so the index holds each prefix once; groups that share a key are then expanded to
-    their distinct sets, and pairs of these are checked on all their shingles.
+    and size form one group, so the index holds each prefix once. Groups that share a shingle and fit in size are
+    expanded to their distinct sets; pairs of these that parity bits allow are checked on all their shingles.
     """
     index = _index(docs, overlap)
-    sets = index.where("set_id is not null").select("group_id", "set_id").distinct()
-    groups = index.where("group_id is not null").groupBy("group_id").agg(F.first("prefix").alias("prefix"))
-    shared = colliding(groups.select(F.explode("prefix").alias("key"), "group_id"), "group_id")
+    sets = index.where("set_id is not null").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("group_id", "n_shingles", "parity")))
+    groups = index.where("group_id is not null").groupBy("group_id").agg(F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
     inside = sets.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("group_id").alias("key"), "group_id")
-    members = shared.unionByName(inside).join(sets, "group_id").select("key", F.col("set_id").alias("id"))
+    together = _group_pairs(groups, overlap.percent).unionByName(inside)
+    members = together.join(sets, "group_id").select("key", F.col("set_id").alias("id"), F.col("n_shingles").alias("size"), "parity")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +166,7 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     found = connect(
         members, lambda ids: _contents(docs, ids, overlap.width), lambda pairs: pairs.mapInArrow(similar, "a long, b long, linked boolean"), overlap.percent
     )
-    placed = index.drop("prefix", "group_id").join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
+    placed = index.drop("prefix", "parity", "group_id").join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "set_id"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "root", "left").select(
