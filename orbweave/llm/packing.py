@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from orbweave.llm.frames import slices
 from orbweave.sinks.work import save
 
-#: Words whose ids a worker remembers, about 120 MB; beyond that it starts anew.
+#: Words whose ids a worker remembers, about 120 MB.
 CACHED_WORDS = 600_000
+#: New words that are encoded as one text, with a character between them that few texts have.
+JOINED_WORDS, BETWEEN = 200, "\x01"
 
 
 class WordEncoder:
@@ -29,22 +31,41 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._lowers = '"Lowercase"' in definition
+        self._between = self._tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        # words used since the last change of tables, and those of the time before
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        alone = [word for word in words if BETWEEN in word] if len(self._between) == 1 else list(words)
+        self._known.update(zip(alone, self._encode(alone)))
+        rest = list(words.difference(alone))
+        parts = [rest[i : i + JOINED_WORDS] for i in range(0, len(rest), JOINED_WORDS)]
+        joined = [f" {BETWEEN} ".join([*part, ""]) for part in parts]
+        for part, found in zip(parts, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype=self.dtype)
+            ends = (np.flatnonzero(ids == self._between[0]) * ids.itemsize).tolist()
+            packed = ids.tobytes()
+            starts = [0, *(end + ids.itemsize for end in ends)]
+            self._known.update((word, packed[start:end]) for word, start, end in zip(part, starts, ends))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+        if len(self._known) > CACHED_WORDS // 2:
+            self._before, self._known = self._known, {}
         if self._lowers:  # so that both spellings of a word are one; bytes.lower() changes A-Z only
             texts = [text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for text in texts]
         words = [text.split() for text in texts]
-        new = list({word for found in words for word in found} - self._known.keys())
-        self._known.update(zip(new, self._encode(new)))
-        packed = [b"".join(map(self._known.__getitem__, found)) for found in words]
+        found = set().union(*words)
+        new = found - self._known.keys()
+        again = new & self._before.keys()
+        self._known.update((word, self._before[word]) for word in again)
+        self._learn(new - again)
+        packed = [b"".join(map(self._known.__getitem__, own)) for own in words]
         # str.split() also cuts at these four control characters, which are no white space to tokenizers
         odd = [i for i, text in enumerate(texts) if any(c in text for c in "\x1c\x1d\x1e\x1f")]
         for i, ids in zip(odd, self._encode([texts[i] for i in odd])):
