@@ -1,7 +1,7 @@
 """Candidate pairs from shared keys, checked without ever listing all pairs of a group.
 
 Items that share a key may be similar. A group of m near copies has m * m / 2 such pairs, but m - 1 verified ones
-connect it. So the members of a key first meet one anchor, then those still apart meet eight more. Only pairs whose
+connect it. So the members of a key first meet one anchor, then those still apart meet eight more, twice. Only pairs whose
 members are in different components even then are compared in full, which keeps the result equal to that of all pairs.
 """
 
@@ -18,7 +18,7 @@ from orbweave.operators.components import components
 from orbweave.sinks.work import save
 
 #: Anchors of a key that its members meet in each round; 0: all members.
-ROUNDS = (1, 8, 0)
+ROUNDS = (1, 8, 8, 0)
 PARITY_WORDS = 8
 
 
@@ -49,11 +49,11 @@ def _possible(percent: int) -> Column:
     return close & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size")))
 
 
-def _anchors(main: DataFrame, count: int) -> DataFrame:
-    """Up to `count` pseudo-random members of each key's main part."""
+def _anchors(main: DataFrame, count: int, turn: int) -> DataFrame:
+    """Up to `count` pseudo-random members of each key's main part, others in each turn."""
     if not count:
         return main
-    picked = [F.min(F.struct(F.xxhash64("id", F.lit(i)), "id", "part", "size", "parity")) for i in range(count)]
+    picked = [F.min(F.struct(F.xxhash64("id", F.lit(turn), F.lit(i)), "id", "part", "size", "parity")) for i in range(count)]
     one = main.groupBy("key").agg(F.array(*picked).alias("picked")).select("key", F.explode(F.array_distinct("picked")).alias("p"))
     return one.select("key", "p.id", "p.part", "p.size", "p.parity").distinct()
 
@@ -71,7 +71,7 @@ def connect(
     """
     members = save(members, "members")
     tested, found, content = None, None, None
-    for count in ROUNDS:
+    for turn, count in enumerate(ROUNDS):
         labelled = members.withColumn("part", F.col("id"))
         if found is not None:
             labelled = save(members.join(found, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root"), "labelled")
@@ -79,7 +79,7 @@ def connect(
         main = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
         main = main.where("parts > 1").select("key", F.col("main.part").alias("main"))
         apart = labelled.join(main, "key")
-        others = _anchors(apart.where("part = main") if count else apart, count).select(
+        others = _anchors(apart.where("part = main") if count else apart, count, turn).select(
             "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "parity"))
         )
         pairs = (
