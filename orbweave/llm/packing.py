@@ -60,11 +60,10 @@ class WordEncoder:
         if self._lowers:  # so that both spellings of a word are one; bytes.lower() changes A-Z only
             texts = [text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for text in texts]
         words = [text.split() for text in texts]
-        found = set().union(*words)
-        new = found - self._known.keys()
-        again = new & self._before.keys()
-        self._known.update((word, self._before[word]) for word in again)
-        self._learn(new - again)
+        new = {word for word in set().union(*words) if word not in self._known}
+        again = {word: self._before[word] for word in new if word in self._before}
+        self._known |= again
+        self._learn(new.difference(again))
         packed = [b"".join(map(self._known.__getitem__, own)) for own in words]
         # str.split() also cuts at these four control characters, which are no white space to tokenizers
         odd = [i for i, text in enumerate(texts) if any(c in text for c in "\x1c\x1d\x1e\x1f")]
