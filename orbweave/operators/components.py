@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from orbweave.sinks.work import save
+from orbweave.sinks.work import remove, save_at
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -26,14 +26,16 @@ def components(links: DataFrame) -> DataFrame:
 
     Links are undirected; links from a node to itself and repeated ones don't matter. Each step is a grouped
     minimum, which is combined before the shuffle, and a join that adaptive execution can split, so a node with
-    a third of all links is no hot spot. The edges are saved after each round.
+    a third of all links is no hot spot. The edges are saved after each round, in place of those before.
     """
-    edges = save(
+    edges, path = save_at(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"
     )
     state = _state(edges)
     while state[0]:
-        edges = save(_small_star(_large_star(edges)), "edges")
+        earlier = path
+        edges, path = save_at(_small_star(_large_star(edges)), "edges")
+        remove(edges.sparkSession, earlier)
         before, state = state, _state(edges)
         if state == before:
             break

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbweave.operators.components import components
-from orbweave.sinks.work import save
+from orbweave.sinks.work import remove, save, save_at
 
 #: Share of a person's influence that comes from others; the rest is spread evenly over all profiles.
 PASSED_ON = 0.85
@@ -49,7 +49,7 @@ def friend_influence(profiles: DataFrame, friends: DataFrame, tolerance: float =
     edges = declared(friends).join(people, "person_id", "left_semi")
     edges = save(edges.join(people.withColumnRenamed("person_id", "my_friend"), "my_friend", "left_semi"), "declared")
     degrees = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_friends"))
-    current = save(
+    current, path = save_at(
         people.join(degrees, "person_id", "left").select(
             "person_id", F.coalesce("n_friends", F.lit(0)).alias("n_friends"), F.lit(1.0 / max(n, 1)).alias("influence")
         ),
@@ -64,7 +64,9 @@ def friend_influence(profiles: DataFrame, friends: DataFrame, tolerance: float =
         updated = current.withColumnRenamed("influence", "before").join(received, "person_id", "left").withColumn(
             "influence", F.lit(everyone) + PASSED_ON * F.coalesce("parts", F.lit(0.0))
         )
-        updated = save(updated.select("person_id", "n_friends", "before", "influence"), "influence")
+        earlier = path
+        updated, path = save_at(updated.select("person_id", "n_friends", "before", "influence"), "influence")
+        remove(updated.sparkSession, earlier)
         change = updated.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0]
         current = updated.drop("before")
     return profiles.select("person_id", "name").join(current.select("person_id", "influence"), "person_id")

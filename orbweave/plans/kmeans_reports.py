@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from orbweave.functions import int_text
 from orbweave.operators import kmeans as km
 from orbweave.session import new_work_dir
-from orbweave.sinks import write_lines, write_report_lines
+from orbweave.sinks import read_latest_report, write_lines, write_report_lines
 from orbweave.sources.centroid_files import parse_centroid_lines, read_centroid_files
 from orbweave.sources.tables import read_points_text, read_table
 from orbweave.streaming.io import path_exists
@@ -289,19 +289,16 @@ def kmeans_cluster_split_report(spark: SparkSession, root: str, coarse_set: str
 
 
 def run_rolling_report(points: DataFrame, seeds: list[km.Centroid], report_dir: str, iterations: int = FIXED_UPDATES) -> DataFrame:
-    """Truncated-mean updates that each replace the report in ``report_dir``; returns the lines found there at the end.
-
-    The first report needs a folder that does not exist, so only reports of this run are ever replaced.
-    """
+    """Truncated-mean updates that each replace the report in ``report_dir``; returns the lines found there at the end."""
     spark = points.sparkSession
 
     def publish(iteration: int, centroids: list[km.Centroid]) -> None:
         rows = [(c.cid, int(c.x), int(c.y), c.old_x, c.old_y) for c in centroids]
         update = spark.createDataFrame(rows, "cid int, cx long, cy long, old_cx double, old_cy double")
-        write_lines(report_lines(update), report_dir, mode="overwrite" if iteration else "errorifexists")
+        write_report_lines(report_lines(update), report_dir)
 
     km.fit(points, seeds, iterations, rounding=km.TRUNCATE, on_update=publish)
-    return spark.read.text(report_dir).withColumnRenamed("value", "line")
+    return read_latest_report(spark, report_dir)
 
 
 def kmeans_rolling_report(spark: SparkSession, root: str, centroid_set: str = SEED_SET) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Delimited output has no header and no quoting, and null is written as an empty
 field, the way a plain comma-separated export is read back. A sink fails when
-its folder exists; the report sink publishes each report in a new folder that
-supersedes the earlier ones. No sink deletes anything.
+its folder exists; only the report sink replaces what it has written before.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from typing import TextIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbweave.sinks.work import made, made_under, remove
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write rows as unquoted, headerless delimited text; null becomes an empty field."""
@@ -49,26 +49,37 @@ def write_id_lines(df: DataFrame, path: str, column: str = "person_id") -> None:
     write_lines(df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("line")), path)
 
 
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def write_report_lines(df: DataFrame, report_dir: str, column: str = "line") -> str:
-    """Publish a report that supersedes earlier ones; returns the folder written.
+    """Replace the report in ``report_dir``; returns the folder written.
 
-    Each report goes into a new ``run=...`` folder under ``report_dir``, named
-    so that newer runs sort later; :func:`read_latest_report` reads only the
-    newest. Earlier reports are superseded, never deleted.
+    Each report goes into a new ``run=...`` folder, named so that later ones sort last, and the reports that this process
+    wrote there before are removed once it is complete: a reader always finds a whole report. Reports of earlier processes
+    stay on disk, as nothing proves that they may go, but :func:`read_latest_report` never reads them. A folder
+    that holds anything but reports is refused and left as it is.
     """
+    spark = df.sparkSession
+    foreign = [name for name in _entries(spark, report_dir) if not name.startswith("run=")]
+    if foreign:
+        raise ValueError(f"{report_dir} holds {foreign[0]}, which is no report; nothing was written")
     seconds, rest = divmod(time.time_ns(), 1_000_000_000)
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(seconds)) + f"-{rest:09d}-{uuid.uuid4().hex[:8]}"
     target = f"{report_dir.rstrip('/')}/run={stamp}"
     write_lines(df, target, column=column)
+    for earlier in made_under(report_dir):
+        remove(spark, earlier)
+    made(target)
     return target
 
 
 def read_latest_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """The lines of the newest report under ``report_dir``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(report_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    runs = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("run="))
+    runs = sorted(name for name in _entries(spark, report_dir) if name.startswith("run="))
     if not runs:
         raise ValueError(f"no report has been written under {report_dir}")
     return spark.read.text(f"{report_dir.rstrip('/')}/{runs[-1]}").withColumnRenamed("value", "line")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -286,8 +287,8 @@ def test_rolling_report_holds_only_the_last_update(spark, tmp_dir):
     points = pts(spark, [(-3, 0), (-4, 0), (10, 1), (13, 2)])
     found = K.run_rolling_report(points, [C(0, 0, 0), C(1, 9, 0)], f"{tmp_dir}/report", iterations=2)
     assert {r["line"] for r in found.collect()} == {"-3, 0\t, Old centroid: -3, 0", "11, 1\t, Old centroid: 11, 1"}
-    with pytest.raises(Exception, match="already exists"):
-        K.run_rolling_report(points, [C(0, 0, 0)], f"{tmp_dir}/report")
+    again = K.run_rolling_report(points, [C(0, 0, 0), C(1, 9, 0)], f"{tmp_dir}/report", iterations=2)
+    assert again.count() == 2 and len(os.listdir(f"{tmp_dir}/report")) == 1
 
 
 def test_labels_keep_the_other_columns_of_points(spark):

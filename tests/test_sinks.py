@@ -6,13 +6,14 @@ import glob
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orbweave.operators import kmeans as km
 from orbweave.plans import kmeans_reports as K
 from orbweave.plans import social_reports as S
 from orbweave.schemas import PROFILES
-from orbweave.sinks import print_rows, read_latest_report, write_delimited, write_id_lines
+from orbweave.sinks import print_rows, read_latest_report, write_delimited, write_id_lines, write_report_lines
 from orbweave.sources.centroid_files import parse_centroid_lines, read_centroid_files
 from orbweave.sources.tables import read_delimited, read_points_text
 
@@ -86,7 +87,22 @@ def test_report_sink_replaces_earlier_report(spark, tmp_dir, data_root):
     lines = [r["line"] for r in read_latest_report(spark, report).collect()]
     assert 1 <= len(lines) <= 3
     assert all(", Old centroid: " in line and "\t" in line for line in lines)
-    assert len(os.listdir(report)) == 2
+    assert len(os.listdir(report)) == 1
+
+
+def test_report_sink_leaves_other_files_alone(spark, tmp_dir):
+    report = os.path.join(tmp_dir, "report")
+    os.makedirs(f"{report}/run=20200101000000-0-earlier")
+    lines = spark.createDataFrame([("a",)], "line string")
+    write_report_lines(lines, report)
+    write_report_lines(lines, report)
+    assert len(os.listdir(report)) == 2 and "run=20200101000000-0-earlier" in os.listdir(report)
+    with open(f"{report}/notes.txt", "w") as notes:
+        notes.write("mine")
+    before = sorted(os.listdir(report))
+    with pytest.raises(ValueError, match="notes.txt"):
+        write_report_lines(lines, report)
+    assert sorted(os.listdir(report)) == before
 
 
 def test_partial_sums_job_writes_centroid_lines(spark, tmp_dir, data_root):
