@@ -105,3 +105,75 @@ WITH d AS (
 )
 SELECT person_id, suggested_id, name, n_via, rank FROM r WHERE rank <= 10
 """
+
+
+def linked(profiles: DataFrame, friends: DataFrame) -> DataFrame:
+    """Pairs (a, b) with a < b of people with profiles, of whom at least one declares the other."""
+    people = profiles.select("person_id")
+    pairs = friends.where("person_id <> my_friend").select(F.least("person_id", "my_friend").alias("a"), F.greatest("person_id", "my_friend").alias("b")).distinct()
+    return pairs.join(people.toDF("a"), "a", "left_semi").join(people.toDF("b"), "b", "left_semi").select("a", "b")
+
+
+def friend_triangles(profiles: DataFrame, friends: DataFrame) -> DataFrame:
+    """Per profile, how many people it is linked with, how many pairs of these are linked, and their share of all pairs.
+
+    Each link points to the end with more links, so nobody has more than sqrt(2 * links) outgoing ones, however many
+    people name a celebrity. Two outgoing links of one person make a triangle if their ends are linked.
+    """
+    pairs = save(linked(profiles, friends), "linked")
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degrees = save(both.groupBy(F.col("a").alias("person_id")).agg(F.count(F.lit(1)).alias("n_linked")), "degrees")
+    first, second = (degrees.select(F.col("person_id").alias(c), F.struct("n_linked", "person_id").alias(f"rank_{c}")) for c in "ab")
+    ranked = pairs.join(first, "a").join(second, "b")
+    turned = F.col("rank_a") < F.col("rank_b")
+    links = save(ranked.select(*(F.when(turned, F.col(x)).otherwise(F.col(y)).alias(z) for x, y, z in (("a", "b", "low"), ("b", "a", "high")))), "links")
+    one, other = links.toDF("low", "x"), links.toDF("low", "y")
+    corners = one.join(other, "low").where("x < y")
+    closing = pairs.toDF("x", "y")
+    triangles = corners.join(closing, ["x", "y"]).select(F.explode(F.array("low", "x", "y")).alias("person_id"))
+    counted = triangles.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    found = profiles.select("person_id", "name").join(degrees, "person_id", "left").join(counted, "person_id", "left").fillna(0, ["n_linked", "n_triangles"])
+    possible = F.col("n_linked") * (F.col("n_linked") - 1) / 2
+    return found.withColumn("share_linked", F.when(F.col("n_linked") >= 2, F.col("n_triangles") / possible))
+
+
+FRIEND_TRIANGLES_SQL = """
+WITH d AS (
+  SELECT DISTINCT least(person_id, my_friend) AS a, greatest(person_id, my_friend) AS b FROM friends
+  WHERE person_id <> my_friend AND person_id IN (SELECT person_id FROM profiles) AND my_friend IN (SELECT person_id FROM profiles)
+), e AS (
+  SELECT a, b FROM d UNION ALL SELECT b, a FROM d
+), n AS (
+  SELECT a AS person_id, count(*) AS n_linked FROM e GROUP BY a
+), t AS (
+  SELECT x.a AS person_id, count(*) AS n_triangles
+  FROM e x JOIN e y ON x.a = y.a AND x.b < y.b JOIN d ON d.a = x.b AND d.b = y.b GROUP BY x.a
+)
+SELECT p.person_id, p.name, coalesce(n_linked, 0), coalesce(n_triangles, 0),
+       CASE WHEN n_linked >= 2 THEN coalesce(n_triangles, 0) / (n_linked * (n_linked - 1) / 2) END
+FROM profiles p LEFT JOIN n USING (person_id) LEFT JOIN t USING (person_id)
+"""
+
+
+def friend_cores(profiles: DataFrame, friends: DataFrame) -> DataFrame:
+    """Per profile, its ``core``: the largest k for which it is in a group whose members each have k links within it.
+
+    A person starts with the number of its links. In each round it takes the largest h for which h linked people have h
+    or more, until nobody changes; these values are the cores. Links are first counted by the value at their end, so a
+    celebrity brings one row for each value, and every round replaces the table of the one before.
+    """
+    pairs = linked(profiles, friends)
+    both = save(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))), "linked")
+    current, path = save_at(both.groupBy("a").agg(F.count(F.lit(1)).alias("core"), F.lit(True).alias("changed")), "cores")
+    while current.where("changed").limit(1).count():
+        ends = current.select(F.col("a").alias("b"), F.col("core").alias("value"))
+        own = current.select("a", F.col("core").alias("before"))
+        counted = both.join(ends, "b").groupBy("a", "value").agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("value")))
+        reached = counted.withColumn("h", F.least("value", at_least)).groupBy("a").agg(F.max("h").alias("h"))
+        updated = reached.join(own, "a").select("a", F.least("h", "before").alias("core"), (F.col("h") < F.col("before")).alias("changed"))
+        earlier = path
+        current, path = save_at(updated, "cores")
+        remove(current.sparkSession, earlier)
+    found = profiles.select("person_id", "name").join(current.select(F.col("a").alias("person_id"), F.col("core").cast("int")), "person_id", "left")
+    return found.fillna(0, ["core"])

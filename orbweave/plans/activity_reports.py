@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbweave.operators import activity, approx
+from orbweave.operators import activity, approx, visits
 from orbweave.operators.social import DEFAULT_CUTOFF, DEFAULT_NATIONALITY, DEFAULT_TOP_K
 from orbweave.sinks import write_table
 from orbweave.sources.tables import read_table
@@ -110,3 +110,11 @@ def friendship_growth_report(spark: SparkSession, root: str) -> DataFrame:
 
 def visitor_retention_report(spark: SparkSession, root: str) -> DataFrame:
     return activity.visitor_retention(read_table(spark, root, "access_logs"))
+
+
+def visit_relationships_report(spark: SparkSession, root: str) -> DataFrame:
+    return visits.visit_relationships(read_table(spark, root, "access_logs"), read_table(spark, root, "friends"))
+
+
+def access_subtotals_report(spark: SparkSession, root: str) -> DataFrame:
+    return visits.access_subtotals(read_table(spark, root, "access_logs"), read_table(spark, root, "profiles"))

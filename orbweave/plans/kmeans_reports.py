@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from orbweave.functions import int_text
 from orbweave.operators import kmeans as km
+from orbweave.operators.representatives import point_representatives
 from orbweave.session import new_work_dir
 from orbweave.sinks import read_latest_report, write_lines, write_report_lines
 from orbweave.sources.centroid_files import parse_centroid_lines, read_centroid_files
@@ -306,6 +307,11 @@ def kmeans_rolling_report(spark: SparkSession, root: str, centroid_set: str = SE
     return run_rolling_report(_points(spark, root), load_seeds(spark, root, centroid_set), new_work_dir(spark, "rolling-report"))
 
 
+def point_representatives_report(spark: SparkSession, root: str, k: int = 5000, seed: int = 0) -> DataFrame:
+    """A few thousand points of the table that stand for all, to try clusterings out on."""
+    return point_representatives(_points(spark, root), k, seed)
+
+
 def kmeans_multi_seed_report(
     spark: SparkSession, root: str, threshold: float = km.DEFAULT_THRESHOLD, max_updates: int = km.DEFAULT_MAX_UPDATES
 ) -> DataFrame:

@@ -18,3 +18,11 @@ def friend_influence_report(spark: SparkSession, root: str) -> DataFrame:
 
 def friend_suggestions_report(spark: SparkSession, root: str) -> DataFrame:
     return network.friend_suggestions(read_table(spark, root, "profiles"), read_table(spark, root, "friends"))
+
+
+def friend_triangles_report(spark: SparkSession, root: str) -> DataFrame:
+    return network.friend_triangles(read_table(spark, root, "profiles"), read_table(spark, root, "friends"))
+
+
+def friend_cores_report(spark: SparkSession, root: str) -> DataFrame:
+    return network.friend_cores(read_table(spark, root, "profiles"), read_table(spark, root, "friends"))

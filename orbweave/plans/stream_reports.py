@@ -91,3 +91,15 @@ def stream_popular_people_report(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_popular_people")
     run_to_end(fr.start_popular_people(stream_table(spark, root, "friends"), read_table(spark, root, "profiles"), out, ckpt))
     return fr.popular_people_result(spark, out)
+
+
+def stream_visitor_sessions_report(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream_visitor_sessions")
+    run_to_end(acc.start_visitor_sessions(stream_table(spark, root, "access_logs"), out, ckpt))
+    return acc.visitor_sessions_result(spark, out)
+
+
+def stream_new_friend_visits_report(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream_new_friend_visits")
+    run_to_end(fr.start_new_friend_visits(stream_table(spark, root, "friends"), stream_table(spark, root, "access_logs"), out, ckpt))
+    return fr.new_friend_visits_result(spark, out)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orbweave.operators.social import DEFAULT_CUTOFF, DEFAULT_TOP_K, cutoff_literal
+from orbweave.operators.visits import daily_visits, visitor_sessions
 from orbweave.streaming.io import UpsertLog, read_batches, read_last_batch, start, write_batch
 
 PAGE_COUNT_SCHEMA = "what_page bigint, n_accesses bigint, last_access timestamp_ntz"
@@ -248,3 +249,25 @@ def start_windowed_page_visits(
 
 def windowed_page_visits_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
+
+
+DAY_SCHEMA = "by_who bigint, day date, what_page bigint, first timestamp_ntz, last timestamp_ntz, n bigint"
+
+
+def visitor_day_log(out_dir: str, compact_every: int = 64) -> UpsertLog:
+    return UpsertLog(out_dir, ["by_who", "day", "what_page"], DAY_SCHEMA, compact_every)
+
+
+def start_visitor_sessions(
+    access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 64
+) -> StreamingQuery:
+    """Keep each visitor's days up to date; sessions are put together from them on read.
+
+    A late access changes one day. The sessions that it extends or joins are thereby replaced for every later reader,
+    and no row is ever too late.
+    """
+    return start(daily_visits(access), checkpoint, "update", visitor_day_log(out_dir, compact_every).write, trigger=trigger)
+
+
+def visitor_sessions_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    return visitor_sessions(visitor_day_log(out_dir).read(spark))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orbweave.functions import drop_final_newline
+from orbweave.operators.visits import new_friend_visits
 from orbweave.sources import friend_lines as fl
 from orbweave.streaming.io import read_batches, read_last_batch, start, write_batch
 
@@ -88,3 +89,19 @@ def ingested_friends_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def rejected_lines_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/rejected", "file string, line_no int, line string, reason string").drop("batch_id")
+
+
+def start_new_friend_visits(
+    friends: DataFrame, access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each visit to a new friend's page once, whichever of friendship and visit arrives first, however late.
+
+    As no row is ever too late, both sides stay in the state store, spread by the pair of people; the file sink commits
+    each batch whole, so a restart repeats no match.
+    """
+    visits = access.select("access_id", "by_who", "what_page", "access_time").dropDuplicates(["access_id"])
+    return start(new_friend_visits(friends, visits), checkpoint, "append", path=out_dir, trigger=trigger)
+
+
+def new_friend_visits_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(out_dir)

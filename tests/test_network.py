@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
 from orbweave.operators import network
+from orbweave.schemas import TABLES
 from orbweave.sources.tables import read_table
 from tests.test_activity import edges, people
 
@@ -78,3 +81,35 @@ def test_suggestions_rank_by_shared_friends(spark):
     found = network.friend_suggestions(people(spark, [1, 2, 3, 4, 5]), edges(spark, pairs))
     own = [tuple(r) for r in found.collect() if r.person_id == 1]
     assert sorted(own, key=lambda r: r[-1]) == [(1, 4, "p4", 2, 1), (1, 5, "p5", 1, 2)]
+
+
+def plain_cores(people, pairs):
+    """Remove people with too few links, one by one, for each k."""
+    links = {p: set() for p in people}
+    for a, b in pairs:
+        if a != b and a in links and b in links:
+            links[a].add(b)
+            links[b].add(a)
+    cores, k = dict.fromkeys(people, 0), 0
+    while links:
+        k += 1
+        while low := [p for p, near in links.items() if len(near) < k]:
+            for p in low:
+                for q in links.pop(p):
+                    if q in links:
+                        links[q].discard(p)
+        cores.update(dict.fromkeys(links, k))
+    return cores
+
+
+def test_cores_equal_plain_peeling(spark):
+    rng = random.Random(12)
+    people = list(range(120))
+    pairs = [(rng.randrange(40) if rng.random() < 0.6 else rng.randrange(130), rng.randrange(130)) for _ in range(500)]
+    pairs += [(200 + i, 201 + i) for i in range(12)] + [(5, 5), (None, 3), (3, None)]
+    people += list(range(200, 213))
+    profiles = spark.createDataFrame([(p, f"n{p}", None, None, None) for p in people], TABLES["profiles"])
+    friends = spark.createDataFrame([(i, a, b, None, None) for i, (a, b) in enumerate(pairs)], TABLES["friends"])
+    got = network.friend_cores(profiles, friends).collect()
+    assert {r.person_id: r.core for r in got} == plain_cores(people, [(a, b) for a, b in pairs if a is not None and b is not None])
+    assert network.friend_cores(profiles.limit(2), friends.limit(0)).agg({"core": "sum"}).first()[0] == 0

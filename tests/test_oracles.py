@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from orbweave.operators import activity, network, social
+from orbweave.operators import activity, network, social, visits
 from orbweave.plans import activity_reports as A
 from orbweave.plans import kmeans_reports as K
 from orbweave.plans import line_reports as L
 from orbweave.plans import network_reports as N
 from orbweave.plans import social_reports as S
+from orbweave.plans import stream_reports as T
 from orbweave.sources import centroid_files, friend_lines
 from tests.conftest import assert_same_rows, oracle_rows
 
@@ -39,6 +40,11 @@ CASES = {
     "friendship_growth": (A.friendship_growth_report, activity.FRIENDSHIP_GROWTH_SQL),
     "visitor_retention": (A.visitor_retention_report, activity.VISITOR_RETENTION_SQL),
     "friend_suggestions": (N.friend_suggestions_report, network.FRIEND_SUGGESTIONS_SQL),
+    "friend_triangles": (N.friend_triangles_report, network.FRIEND_TRIANGLES_SQL),
+    "visit_relationships": (A.visit_relationships_report, visits.VISIT_RELATIONSHIPS_SQL),
+    "access_subtotals": (A.access_subtotals_report, visits.ACCESS_SUBTOTALS_SQL),
+    "stream_visitor_sessions": (T.stream_visitor_sessions_report, visits.VISITOR_SESSIONS_SQL),
+    "stream_new_friend_visits": (T.stream_new_friend_visits_report, visits.NEW_FRIEND_VISITS_SQL),
     "load_friend_exports": (L.load_friend_exports_report, friend_lines.LOAD_FRIEND_EXPORTS_SQL),
     "parse_friend_lines": (L.parse_friend_lines_report, friend_lines.PARSE_FRIEND_LINES_SQL),
     "friend_lines_prefix_scan": (L.friend_lines_prefix_scan_report, friend_lines.FRIEND_LINES_PREFIX_SCAN_SQL),
