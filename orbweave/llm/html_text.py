@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from orbweave.llm.frames import slices
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*?)>|<[!?][^>]*+>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: Names that tell a page's state or subject and not what the element is, such as "has-sidebar" or "comments-open".
 _STATE = re.compile(r"""(?<![\w-])(?:(?:has|with|no|without|category|tag)-[\w-]+|[\w-]+-(?:open|closed))(?![\w-])""")
@@ -28,15 +28,16 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 INLINE |= set("math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Evidence for content (above 0) or boilerplate of the elements around a block, and of words in their class, id or role.
-ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "header": -9.0, "aside": -9.0, "form": -9.0, "button": -9.0, "select": -9.0, "menu": -9.0, "dialog": -9.0, "head": -20.0}
+ELEMENTS = {"article": 4.0, "main": 3.0, "h1": 1.0, "nav": -9.0, "footer": -9.0, "header": -9.0, "aside": -9.0, "form": -9.0, "button": -9.0, "select": -9.0, "menu": -9.0, "dialog": -9.0, "head": -20.0}
 WORDS = {
     -9.0: "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer form gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related reply replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split(),
     2.0: "article body content entry main post story text".split(),
 }
 _EVIDENCE = {word: value for value, words in WORDS.items() for word in words}
 _COMMENT = re.compile(r"\b(?:comments?|repl(?:y|ies))\b", re.I)
-#: An article, or the part with most of a page's text, has at least so many characters outside links.
-CORE = 250
+#: Words that say where a part of a page is, and with names for boilerplate make up an id such as "main-nav".
+_PLACES = set("area block bottom box container global left list main page primary right secondary section site top wrapper".split())
+HEADINGS = {f"h{i}" for i in range(1, 7)}
 
 
 @dataclass
@@ -49,6 +50,7 @@ class Element:
     doubtful: float = 0.0
     comment: bool = False
     size: int = 0
+    blocks: int = 0
 
 
 @dataclass
@@ -67,7 +69,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     elements = [Element("", -1)]
     stack: list[tuple[str, int]] = [("", 0)]
-    current, links, at, size = None, 0, 0, len(page)
+    current, links, code, at, size = None, 0, 0, 0, len(page)
     lowered = ""
 
     def add(text: str) -> None:
@@ -79,6 +81,13 @@ def blocks(page: str) -> list[Block]:
             current.parts.append(text)
             current.linked += len(text) if links else 0
 
+    def within_text(name: str) -> bool:
+        """Whether an inline element that has just begun stands in code or in a line with other text."""
+        if code or any(open_name == "pre" for open_name, _ in stack) or current and any(map(str.strip, current.parts)):
+            return True
+        end = page.find(">", page.find(f"</{name}", at)) + 1
+        return end > at and bool(page[end : page.find("<", end) if "<" in page[end : end + 200] else end + 200].strip())
+
     while at < size:
         tag = _TAG.search(page, at)
         if not tag:
@@ -98,7 +107,9 @@ def blocks(page: str) -> list[Block]:
             continue
         if name == "a":
             links = 0 if tag[1] else 1
-        if name in INLINE and not (name == "span" and stack[-1][0] == "span") and not _marked(tag):
+        if name == "code":
+            code = 0 if tag[1] else 1
+        if name in INLINE and not (name == "span" and stack[-1][0] == "span") and (not _marked(tag) or within_text(name)):
             if name == "br":
                 add(" ")
             if not tag[1] or all(name != open_name for open_name, *_ in stack):
@@ -114,12 +125,13 @@ def blocks(page: str) -> list[Block]:
             while name in _CLOSES.get(stack[-1][0], ()):
                 stack.pop()
             evidence, doubtful = _evidence(name, tag[3], stack)
-            comment = doubtful < 0 and any(map(_COMMENT.search, _names(tag[3])))
+            comment = doubtful < 0 and any(_COMMENT.search(names) for _, names in _names(tag[3]))
             elements.append(Element(name, stack[-1][1], evidence, doubtful, comment))
             stack.append((name, len(elements) - 1))
     for block in found:
         block.text = _SPACE.sub(" ", html.unescape("".join(block.parts))).strip()
         elements[block.parent].size += max(0, len(block.text) - block.linked)
+        elements[block.parent].blocks += bool(block.text)
     evidence = _all_around(elements)
     for block in found:
         block.evidence = evidence[block.parent]
@@ -130,21 +142,26 @@ def _all_around(elements: list[Element]) -> list[float]:
     """The evidence of each element and all that enclose it.
 
     A layout's class or a form around the whole page says nothing about the text in it. So doubtful evidence does not count
-    for elements that hold the longest article, or most of the text of a page without one.
+    for elements that hold the longest article, if that is a quarter of the page's text or more, or most of the text. Readers'
+    comments are no part of it; and a single block, such as a notice on an empty page, is no layout.
     """
     for element in reversed(elements[1:]):
         elements[element.parent].size += element.size
-    core = set()
+        elements[element.parent].blocks += element.blocks
+    inside, everything = [False], elements[0].size
+    for element in elements[1:]:
+        inside.append(inside[element.parent] or element.comment and element.name not in ("html", "body", "main") and 2 * element.size < elements[0].size)
+        if inside[-1] and not inside[element.parent]:
+            everything -= element.size
+    core = {i for i, e in enumerate(elements) if 2 * e.size > everything and not inside[i] and (e.name == "form" or e.blocks > 1)}
     for name in ("article", "main"):
-        sizes = [(e.size, -i) for i, e in enumerate(elements) if e.name == name and e.size >= CORE and not e.comment]
+        sizes = [(e.size, -i) for i, e in enumerate(elements) if e.name == name and e.size and 4 * e.size >= everything and not e.comment]
         if sizes:
             at = -max(sizes)[1]
             while at >= 0:
                 core.add(at)
                 at = elements[at].parent
             break
-    else:
-        core = {i for i, e in enumerate(elements) if e.size >= CORE and 2 * e.size > elements[0].size}
     total = [0.0]
     for i, element in enumerate(elements[1:], 1):
         total.append(total[element.parent] + element.evidence + (0.0 if i in core or element.name in ("html", "body") else element.doubtful))
@@ -164,9 +181,17 @@ def _marked(tag: re.Match) -> bool:
     return bool(tag[3]) and sum(_evidence(tag[2].lower(), tag[3], [])) < -5
 
 
-def _names(attributes: str) -> list[str]:
-    """The values of class, id and role without names of a state."""
-    return [_STATE.sub(" ", names.lower()) for names in _NAMES.findall(attributes)]
+def _names(attributes: str) -> list[tuple[str, str]]:
+    """Class, id and role with their values, without names of a state."""
+    return [(kind.lower(), _STATE.sub(" ", names.lower())) for kind, names in _NAMES.findall(attributes)]
+
+
+def _words(name: str, attributes: str) -> Iterator[str]:
+    """The words that name an element. An id often comes from a title, so all of it must be known names, and not on a heading."""
+    for kind, names in _names(attributes):
+        words = [word for word in re.split(r"[^a-z]+", names) if word]
+        if kind != "id" or name not in HEADINGS and all(word in _EVIDENCE or word in _PLACES for word in words):
+            yield from words
 
 
 def _evidence(name: str, attributes: str, stack: list) -> tuple[float, float]:
@@ -179,8 +204,7 @@ def _evidence(name: str, attributes: str, stack: list) -> tuple[float, float]:
     if attributes:
         if _HIDDEN.search(attributes):
             value -= 20
-        words = {word for names in _names(attributes) for word in re.split(r"[^a-z]+", names)}
-        signs = [_EVIDENCE[word] for word in words if word in _EVIDENCE]
+        signs = [_EVIDENCE[word] for word in _words(name, attributes) if word in _EVIDENCE]
         if signs and min(signs) < 0:
             doubtful += min(signs)
         elif signs:
@@ -198,40 +222,51 @@ def content_score(block: Block) -> float:
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source: scores above 0 tie a node to the source, below 0 to the sink.
 
-    An edge (a, b, weight) is what it costs to part a from b. The maximum flow is found by shortest augmenting paths.
+    An edge (a, b, weight) is what it costs to part a from b. The maximum flow is found in rounds: each gives the nodes
+    levels by their distance from the source and then fills all paths that rise level by level.
     """
     around: list[dict[int, float]] = [{} for _ in scores]
     for a, b, weight in edges:
         around[a][b] = around[a].get(b, 0.0) + weight
         around[b][a] = around[b].get(a, 0.0) + weight
-    left = list(scores)
-
-    def reach() -> tuple[dict[int, int], int]:
-        origin = {i: -1 for i, score in enumerate(left) if score > 1e-9}
-        queue = deque(origin)
+    ways, left, least = [list(near) for near in around], list(scores), 1e-9
+    while True:
+        level = {i: 0 for i, score in enumerate(left) if score > least}
+        sources, queue, open_sink = list(level), deque(level), False
         while queue:
             node = queue.popleft()
+            open_sink |= left[node] < -least
             for other, room in around[node].items():
-                if room > 1e-9 and other not in origin:
-                    origin[other] = node
-                    if left[other] < -1e-9:
-                        return origin, other
+                if room > least and other not in level:
+                    level[other] = level[node] + 1
                     queue.append(other)
-        return origin, -1
-
-    while True:
-        origin, node = reach()
-        if node < 0:
-            return [i in origin for i in range(len(scores))]
-        path = [node]
-        while origin[path[-1]] >= 0:
-            path.append(origin[path[-1]])
-        flow = min(-left[node], left[path[-1]], *(around[a][b] for b, a in zip(path, path[1:])))
-        left[node] += flow
-        left[path[-1]] -= flow
-        for b, a in zip(path, path[1:]):
-            around[a][b] -= flow
-            around[b][a] += flow
+        if not open_sink:
+            return [i in level for i in range(len(scores))]
+        tried = [0] * len(scores)
+        for source in sources:
+            path = [source]
+            while path:
+                node = path[-1]
+                if left[node] < -least:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(left[source], -left[node], *(around[a][b] for a, b in steps))
+                    left[source] -= flow
+                    left[node] += flow
+                    for a, b in steps:
+                        around[a][b] -= flow
+                        around[b][a] += flow
+                    path = [source] if left[source] > least else []
+                    continue
+                while tried[node] < len(ways[node]):
+                    other = ways[node][tried[node]]
+                    if around[node][other] > least and level.get(other) == level[node] + 1:
+                        path.append(other)
+                        break
+                    tried[node] += 1
+                else:
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
 
 
 def main_text(page: str | None) -> str:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from orbweave.llm import html_text
@@ -40,6 +42,31 @@ def test_formulas_and_embedded_objects_keep_their_text():
     assert html_text.main_text(page).split("\n\n") == [f"{LONG} Here x=2 holds.", f"{LONG} As text."]
 
 
+def test_names_from_titles_and_within_text_do_not_remove_it():
+    # made up for the test: ids made from titles, a highlighted comment in code, a marked link and word within sentences
+    page = f"""<article><h2 id="related-work">Related work</h2><p>{LONG}</p><h2 id=how-to-search>How to search</h2><p>{LONG}</p>
+    <section id="notice-periods"><p>{LONG}</p></section><pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>
+    <p><a class="share" href=/s>The share</a> of votes <span class="promoted">rose</span> again. {LONG}</p></article>
+    <div id="comments"><p>{LONG}</p></div><div id="main-nav"><p>{LONG}</p></div><div><span class="ad">Buy this now</span></div>"""
+    assert html_text.main_text(page).split("\n\n") == ["Related work", LONG, "How to search", LONG, LONG, "x = 1 # one", f"The share of votes rose again. {LONG}"]
+
+
+@pytest.mark.parametrize("length", [1, 2, 5])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_article_in_a_form_around_the_page(length, tag):
+    text = " ".join([LONG] * length)
+    page = f"<body><form action=/><nav><a href=/>Home</a></nav><{tag}><h1>A title</h1><p>{text}</p></{tag}></form><div class=cookie>We use cookies</div></body>"
+    assert html_text.main_text(page) == f"A title\n\n{text}"
+    assert html_text.main_text("<body><div class=cookie>We use cookies</div></body>") == ""
+
+
+def test_time_grows_with_the_page():
+    page = "".join(f"<div><p>{LONG} {i}</p></div><nav><ul><li>Menu {i}</li></ul></nav>" for i in range(8000))
+    started = time.process_time()
+    assert html_text.main_text(page).count("\n\n") == 7999
+    assert time.process_time() - started < 20
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, None, "plain text without any markup that is long enough to count as content"), (4, "u", "<p>" * 3000 + "<'\"" * 500)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
