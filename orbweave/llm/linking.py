@@ -12,7 +12,7 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from orbweave.operators.components import components
 from orbweave.sinks.work import save
@@ -42,30 +42,33 @@ def colliding(postings: DataFrame, item: str) -> DataFrame:
     return postings.join(save(shared.select("key"), "shared-keys"), "key")
 
 
-def _possible(percent: int) -> Column:
-    """Whether sizes and parity bits allow a Jaccard similarity of `percent` / 100: never false for a similar pair."""
-    differing = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)))
-    close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    return close & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size")))
+def _possible(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose parity bits allow a Jaccard similarity of `percent` / 100: never without a similar one."""
+    first, second = (traits.select(F.col("id").alias(i), F.col("size").alias(f"size_{i}"), F.col("parity").alias(f"parity_{i}")) for i in "ab")
+    differing = reduce(add, (F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)))
+    allowed = (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return pairs.join(first, "a").join(second, "b").where(allowed).select("a", "b")
 
 
 def _anchors(main: DataFrame, count: int, turn: int) -> DataFrame:
     """Up to `count` pseudo-random members of each key's main part, others in each turn."""
     if not count:
         return main
-    picked = [F.min(F.struct(F.xxhash64("id", F.lit(turn), F.lit(i)), "id", "part", "size", "parity")) for i in range(count)]
+    picked = [F.min(F.struct(F.xxhash64("id", F.lit(turn), F.lit(i)), "id", "part", "size")) for i in range(count)]
     one = main.groupBy("key").agg(F.array(*picked).alias("picked")).select("key", F.explode(F.array_distinct("picked")).alias("p"))
-    return one.select("key", "p.id", "p.part", "p.size", "p.parity").distinct()
+    return one.select("key", "p.id", "p.part", "p.size").distinct()
 
 
 def connect(
     members: DataFrame,
+    traits: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
     similar: Callable[[DataFrame], DataFrame],
     percent: int,
 ) -> DataFrame:
-    """Components (id, root) of the items that are linked within the groups of `members` (key, id, size, parity).
+    """Components (id, root) of the items that are linked within the groups of `members` (key, id, size).
 
+    `traits` is a saved table (id, size, parity): the bits stay out of the table of members, which has many rows for each id.
     `contents` gives a saved table (id, content) with at least the ids of a table, which has only those whose size and
     parity bits allow a link; `similar` turns rows (a, b, left, right), with the contents of a and b, into (a, b, linked).
     """
@@ -80,19 +83,19 @@ def connect(
         main = main.where("parts > 1").select("key", F.col("main.part").alias("main"))
         apart = labelled.join(main, "key")
         others = _anchors(apart.where("part = main") if count else apart, count, turn).select(
-            "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "parity"))
+            "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size"))
         )
         pairs = (
             apart.where("part <> main")
             .join(others, "key")
             .where("part <> other_part and (other_part = main or id < other_id)")
-            .where(_possible(percent))
+            .where(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
             .distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = save(pairs, "possible")
+        pairs = save(_possible(pairs, traits, percent), "possible")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         if content is None:
             content = contents(wanted)

@@ -148,10 +148,11 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     """
     index = _index(docs, overlap)
     sets = index.where("set_id is not null").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("group_id", "n_shingles", "parity")))
+    sets = save(sets.withColumnsRenamed({"set_id": "id", "n_shingles": "size"}), "sets")
     groups = index.where("group_id is not null").groupBy("group_id").agg(F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
     inside = sets.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("group_id").alias("key"), "group_id")
     together = _group_pairs(groups, overlap.percent).unionByName(inside)
-    members = together.join(sets, "group_id").select("key", F.col("set_id").alias("id"), F.col("n_shingles").alias("size"), "parity")
+    members = together.join(sets, "group_id").select("key", "id", "size")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +165,7 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
     found = connect(
-        members, lambda ids: _contents(docs, ids, overlap.width), lambda pairs: pairs.mapInArrow(similar, "a long, b long, linked boolean"), overlap.percent
+        members, sets.select("id", "size", "parity"), lambda ids: _contents(docs, ids, overlap.width), lambda pairs: pairs.mapInArrow(similar, "a long, b long, linked boolean"), overlap.percent
     )
     placed = index.drop("prefix", "parity", "group_id").join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "set_id"))
