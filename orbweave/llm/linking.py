@@ -20,6 +20,8 @@ from orbweave.sinks.work import save
 #: Anchors of a key that its members meet in each round; 0: all members.
 ROUNDS = (1, 8, 8, 0)
 PARITY_WORDS = 8
+#: Pairs of ids that are sent to all tasks at most, 16 MB; more are joined by a shuffle.
+SENT_PAIRS = 1_000_000
 
 
 def parity(members: np.ndarray) -> np.ndarray:
@@ -50,6 +52,16 @@ def _possible(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(allowed).select("a", "b")
 
 
+def _with_contents(pairs: DataFrame, content: DataFrame) -> DataFrame:
+    """Saved pairs as rows (a, b, left, right). Contents are far larger than pairs, so the pairs travel to them while they are few."""
+    first = pairs.select("a").distinct()
+    if pairs.count() <= SENT_PAIRS:
+        pairs, first = F.broadcast(pairs), F.broadcast(first)
+    right = content.select(F.col("id").alias("b"), F.col("content").alias("right"))
+    left = content.select(F.col("id").alias("a"), F.col("content").alias("left")).join(first, "a", "left_semi")
+    return right.join(pairs, "b").join(left, "a").select("a", "b", "left", "right")
+
+
 def _anchors(main: DataFrame, count: int, turn: int) -> DataFrame:
     """Up to `count` pseudo-random members of each key's main part, others in each turn."""
     if not count:
@@ -103,9 +115,7 @@ def connect(
             wanted = save(wanted.join(content, "id", "left_anti"), "wanted")
             if not wanted.isEmpty():
                 content = content.unionByName(contents(wanted))
-        left = content.select(F.col("id").alias("a"), F.col("content").alias("left"))
-        right = content.select(F.col("id").alias("b"), F.col("content").alias("right"))
-        checked = save(similar(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")), "pairs")
+        checked = save(similar(_with_contents(pairs, content)), "pairs")
         links = checked.where("linked").select("a", "b")
         if found is None:
             found = components(links)
