@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from orbweave.functions import int_text
 from orbweave.operators import kmeans as km
+from orbweave.operators.dense_regions import dense_regions
 from orbweave.operators.representatives import point_representatives
 from orbweave.session import new_work_dir
 from orbweave.sinks import read_latest_report, write_lines, write_report_lines
@@ -312,6 +313,11 @@ def point_representatives_report(spark: SparkSession, root: str, k: int = 5000,
     return point_representatives(_points(spark, root), k, seed)
 
 
+def point_dense_regions_report(spark: SparkSession, root: str, near: int = 50, share: int = 2000) -> DataFrame:
+    """The regions where points lie close together, with scattered points set aside; no number of clusters is given."""
+    return dense_regions(_points(spark, root), near, share)
+
+
 def kmeans_multi_seed_report(
     spark: SparkSession, root: str, threshold: float = km.DEFAULT_THRESHOLD, max_updates: int = km.DEFAULT_MAX_UPDATES
 ) -> DataFrame:
