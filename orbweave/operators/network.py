@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbweave.operators.components import components
-from orbweave.sinks.work import remove, save, save_at
+from orbweave.sinks.work import remove, save, save_at, save_by
 
 #: Share of a person's influence that comes from others; the rest is spread evenly over all profiles.
 PASSED_ON = 0.85
@@ -37,6 +37,11 @@ def friend_circles(profiles: DataFrame, friends: DataFrame) -> DataFrame:
     return members.join(circles, "root").select("person_id", "circle_id", "circle_size")
 
 
+def _gathered(df: DataFrame, key: str) -> DataFrame:
+    """The rows of one ``key`` in one partition, as many as :func:`save_by` makes buckets, so that each is one file."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def friend_influence(profiles: DataFrame, friends: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Per profile, its ``influence``: a share of 1 that grows with the influence of the people who declare it.
 
@@ -159,21 +164,31 @@ def friend_cores(profiles: DataFrame, friends: DataFrame) -> DataFrame:
     """Per profile, its ``core``: the largest k for which it is in a group whose members each have k links within it.
 
     A person starts with the number of its links. In each round it takes the largest h for which h linked people have h
-    or more, until nobody changes; these values are the cores. Links are first counted by the value at their end, so a
-    celebrity brings one row for each value, and every round replaces the table of the one before.
+    or more, until nobody changes; these values are the cores. Each person keeps ``seen``, how many of its neighbours have
+    which value, so only changed values travel, and links and people are kept by person and meet without a shuffle.
     """
     pairs = linked(profiles, friends)
-    both = save(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))), "linked")
-    current, path = save_at(both.groupBy("a").agg(F.count(F.lit(1)).alias("core"), F.lit(True).alias("changed")), "cores")
-    while current.where("changed").limit(1).count():
-        ends = current.select(F.col("a").alias("b"), F.col("core").alias("value"))
-        own = current.select("a", F.col("core").alias("before"))
-        counted = both.join(ends, "b").groupBy("a", "value").agg(F.count(F.lit(1)).alias("n"))
+    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")
+    links, _ = save_by(_gathered(both, "a"), "a", "linked")
+    first = links.groupBy("a").agg(F.count(F.lit(1)).cast("int").alias("core"))
+    nothing = F.lit(None).cast("int").alias("before"), F.array().cast("array<struct<value:int,n:long>>").alias("seen")
+    current, path = save_by(first.select("a", "core", F.lit(True).alias("changed"), *nothing), "a", "cores")
+    while not current.where("changed").isEmpty():
+        sent = links.join(current.where("changed").select("a", "core", "before"), "a").select(F.col("b").alias("a"), "core", "before")
+        values = F.array(F.struct(F.col("core").alias("value"), F.lit(1).alias("n")), F.struct(F.col("before").alias("value"), F.lit(-1).alias("n")))
+        news = _gathered(sent, "a").select("a", F.inline(values)).where("value is not null").groupBy("a", "value").agg(F.sum("n").alias("n"))
+        news = news.groupBy("a").agg(F.collect_list(F.struct("value", "n")).alias("news"))
+        seen = current.join(news, "a").select("a", "core", F.inline(F.concat("seen", "news")))
+        # a neighbour's value counts up to the person's own, which never rises
+        seen = seen.groupBy("a", F.least("value", "core").alias("value")).agg(F.sum("n").alias("n")).where("n > 0")
         at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("value")))
-        reached = counted.withColumn("h", F.least("value", at_least)).groupBy("a").agg(F.max("h").alias("h"))
-        updated = reached.join(own, "a").select("a", F.least("h", "before").alias("core"), (F.col("h") < F.col("before")).alias("changed"))
+        reached = seen.withColumn("h", F.least("value", at_least).cast("int")).groupBy("a").agg(F.max("h").alias("h"), F.collect_list(F.struct("value", "n")).alias("now"))
+        fell = F.coalesce(F.col("h") < F.col("core"), F.lit(False))
+        updated = current.join(reached, "a", "left").select(
+            "a", F.coalesce("h", "core").alias("core"), fell.alias("changed"), F.when(fell, F.col("core")).alias("before"), F.coalesce("now", "seen").alias("seen")
+        )
         earlier = path
-        current, path = save_at(updated, "cores")
+        current, path = save_by(updated, "a", "cores")
         remove(current.sparkSession, earlier)
-    found = profiles.select("person_id", "name").join(current.select(F.col("a").alias("person_id"), F.col("core").cast("int")), "person_id", "left")
+    found = profiles.select("person_id", "name").join(current.select(F.col("a").alias("person_id"), "core"), "person_id", "left")
     return found.fillna(0, ["core"])

@@ -9,6 +9,7 @@ import pytest
 
 from orbweave.operators import network
 from orbweave.schemas import TABLES
+from orbweave.sinks.work import save_by
 from orbweave.sources.tables import read_table
 from tests.test_activity import edges, people
 
@@ -113,3 +114,19 @@ def test_cores_equal_plain_peeling(spark):
     got = network.friend_cores(profiles, friends).collect()
     assert {r.person_id: r.core for r in got} == plain_cores(people, [(a, b) for a, b in pairs if a is not None and b is not None])
     assert network.friend_cores(profiles.limit(2), friends.limit(0)).agg({"core": "sum"}).first()[0] == 0
+
+
+def test_tables_kept_by_person_meet_without_a_shuffle(spark):
+    links, people_ = (save_by(spark.range(50).selectExpr("id AS a", f"id * 2 AS {c}"), "a", "kept")[0] for c in ("b", "core"))
+    totals = links.join(people_.hint("merge"), "a").groupBy("a").sum("core")
+    assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert totals.count() == 50 and not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize("report, columns", [(network.friend_cores, "a")])
+def test_links_are_kept_by_person_for_all_rounds(spark, monkeypatch, report, columns):
+    kept = []
+    monkeypatch.setattr(network, "save_by", lambda df, key, purpose: kept.append((key, purpose)) or save_by(df, key, purpose))
+    report(people(spark, range(1, 9)), edges(spark, [(i, i + 1) for i in range(1, 8)])).collect()
+    assert {key for key, _ in kept} == {columns}
+    assert sum(purpose in ("linked", "declared") for _, purpose in kept) == 1
