@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbweave.operators.components import components
-from orbweave.sinks.work import remove, save, save_at, save_by
+from orbweave.sinks.work import remove, save, save_by
 
 #: Share of a person's influence that comes from others; the rest is spread evenly over all profiles.
 PASSED_ON = 0.85
@@ -46,34 +46,39 @@ def friend_influence(profiles: DataFrame, friends: DataFrame, tolerance: float =
     """Per profile, its ``influence``: a share of 1 that grows with the influence of the people who declare it.
 
     People pass on their influence in equal parts to the friends they declare, or to everyone if they declare none.
-    Each round passes it on once. Changes shrink by at least 15 % a round in total, so the rounds end when no value
-    changes by more than a hundredth of the relative ``tolerance``.
+    ``waiting`` is what a person has received, or lost, and not yet passed on. In each round those with a notable amount
+    pass it on. Once nobody's exceeds half the relative ``tolerance`` of the least possible influence, no value is
+    further than that from the solution, as what waits is at most that share of what everyone gets from outside.
+    Friendships and values are kept by person and meet without a shuffle.
     """
     people = profiles.select("person_id")
     n = people.count()
-    edges = declared(friends).join(people, "person_id", "left_semi")
-    edges = save(edges.join(people.withColumnRenamed("person_id", "my_friend"), "my_friend", "left_semi"), "declared")
+    if not n:
+        return profiles.select("person_id", "name", F.lit(0.0).alias("influence"))
+    edges = declared(friends).join(people, "person_id", "left_semi").join(people.withColumnRenamed("person_id", "my_friend"), "my_friend", "left_semi")
+    edges, _ = save_by(_gathered(edges.select("person_id", "my_friend"), "person_id"), "person_id", "declared")
     degrees = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_friends"))
-    current, path = save_at(
-        people.join(degrees, "person_id", "left").select(
-            "person_id", F.coalesce("n_friends", F.lit(0)).alias("n_friends"), F.lit(1.0 / max(n, 1)).alias("influence")
-        ),
-        "influence",
+    start = people.join(degrees, "person_id", "left").select(
+        "person_id", F.coalesce("n_friends", F.lit(0)).alias("n_friends"), F.lit(0.0).alias("influence"), F.lit(1.0 / n).alias("waiting")
     )
-    change = 1.0 if n else 0.0
-    while change > tolerance / 100:
-        idle = current.where("n_friends = 0").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
-        passed = current.where("n_friends > 0").select("person_id", (F.col("influence") / F.col("n_friends")).alias("part"))
+    current, path = save_by(_gathered(start, "person_id"), "person_id", "influence")
+    notable = F.abs("waiting") > tolerance / 2 * (1 - PASSED_ON) / n
+    outside = -PASSED_ON / n  # everyone gets (1 - PASSED_ON) / n from outside, and has been given 1 / n to start with
+    while not current.where(notable).isEmpty():
+        passing = current.where(notable)
+        idle = passing.where("n_friends = 0").agg(F.coalesce(F.sum("waiting"), F.lit(0.0))).first()[0]
+        passed = passing.where("n_friends > 0").select("person_id", (F.col("waiting") / F.col("n_friends")).alias("part"))
         received = edges.join(passed, "person_id").groupBy(F.col("my_friend").alias("person_id")).agg(F.sum("part").alias("parts"))
-        everyone = (1 - PASSED_ON + PASSED_ON * idle) / n
-        updated = current.withColumnRenamed("influence", "before").join(received, "person_id", "left").withColumn(
-            "influence", F.lit(everyone) + PASSED_ON * F.coalesce("parts", F.lit(0.0))
+        kept = F.when(notable, 0.0).otherwise(F.col("waiting"))
+        updated = current.join(received, "person_id", "left").select(
+            "person_id",
+            "n_friends",
+            (F.col("influence") + F.col("waiting") - kept).alias("influence"),
+            (kept + F.lit(outside + PASSED_ON * idle / n) + PASSED_ON * F.coalesce("parts", F.lit(0.0))).alias("waiting"),
         )
-        earlier = path
-        updated, path = save_at(updated.select("person_id", "n_friends", "before", "influence"), "influence")
-        remove(updated.sparkSession, earlier)
-        change = updated.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0]
-        current = updated.drop("before")
+        earlier, outside = path, 0.0
+        current, path = save_by(updated, "person_id", "influence")
+        remove(current.sparkSession, earlier)
     return profiles.select("person_id", "name").join(current.select("person_id", "influence"), "person_id")
 
 

@@ -123,7 +123,7 @@ def test_tables_kept_by_person_meet_without_a_shuffle(spark):
     assert totals.count() == 50 and not spark.catalog.listTables()
 
 
-@pytest.mark.parametrize("report, columns", [(network.friend_cores, "a")])
+@pytest.mark.parametrize("report, columns", [(network.friend_cores, "a"), (network.friend_influence, "person_id")])
 def test_links_are_kept_by_person_for_all_rounds(spark, monkeypatch, report, columns):
     kept = []
     monkeypatch.setattr(network, "save_by", lambda df, key, purpose: kept.append((key, purpose)) or save_by(df, key, purpose))
