@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbweave.functions import normalize_kind
@@ -46,17 +48,31 @@ FROM a LEFT JOIN m ON m.access_id = a.access_id AND m.nth = 1
 def access_subtotals(access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Accesses and distinct visitors by year, kind and visitor nationality, with every subtotal and the grand total.
 
-    ``all_years``, ``all_types`` and ``all_nationalities`` tell a subtotal from a group whose value is null. Accesses are
-    first counted for each visitor, so that the eight groupings multiply these few rows and not the log.
+    ``all_years``, ``all_types`` and ``all_nationalities`` tell a subtotal from a group whose value is null. The accesses of
+    a visitor are first brought together. So each visitor is counted once in each group that it belongs to, and a task
+    holds totals of groups, not the visitors of all eight groupings.
     """
     per_visitor = access_logs.groupBy(
         F.year("access_time").alias("year"), normalize_kind("access_type").alias("access_type"), "by_who"
     ).agg(F.count(F.lit(1)).alias("n"))
     known = profiles.select(F.col("person_id").alias("by_who"), "nationality")
-    flags = [F.grouping(c).cast("boolean").alias(name) for c, name in (("year", "all_years"), ("access_type", "all_types"), ("nationality", "all_nationalities"))]
-    return per_visitor.join(known, "by_who", "left").cube("year", "access_type", "nationality").agg(
-        *flags, F.sum("n").alias("n_accesses"), F.count_distinct("by_who").alias("n_visitors")
-    )
+    visitors = per_visitor.join(known, "by_who", "left").groupBy("by_who").agg(F.collect_list(F.struct("year", "access_type", "nationality", "n")).alias("visits"))
+    parts = (("year", "all_years"), ("access_type", "all_types"), ("nationality", "all_nationalities"))
+
+    def totals(together: tuple[bool, ...]) -> Column:
+        """A visitor's accesses by group, and each of its groups once with the visitor."""
+
+        def group(visit: Column) -> Column:
+            told = [F.when(F.lit(not over), visit[c]).alias(c) for (c, _), over in zip(parts, together)]
+            return F.struct(*told, *(F.lit(over).alias(flag) for (_, flag), over in zip(parts, together)))
+
+        accesses = F.transform("visits", lambda v: F.struct(group(v).alias("g"), v["n"].alias("n"), F.lit(0).alias("visitor")))
+        once = F.array_distinct(F.transform("visits", group))
+        return F.concat(accesses, F.transform(once, lambda g: F.struct(g.alias("g"), F.lit(0).cast("long").alias("n"), F.col("by_who").isNotNull().cast("int").alias("visitor"))))
+
+    rows = visitors.select(F.inline(F.concat(*(totals(together) for together in product((False, True), repeat=3)))))
+    columns = [c for c, _ in parts] + [flag for _, flag in parts]
+    return rows.groupBy(*(F.col(f"g.{c}").alias(c) for c in columns)).agg(F.sum("n").alias("n_accesses"), F.sum("visitor").alias("n_visitors"))
 
 
 ACCESS_SUBTOTALS_SQL = r"""

@@ -38,6 +38,14 @@ def test_subtotals_differ_from_null_values(spark):
     assert all(sum(r.n_accesses for r in got if tuple(r)[3:6] == flags) == 4 for flags in {tuple(r)[3:6] for r in got})
 
 
+def test_subtotals_do_not_spread_visitors_over_all_groupings(spark):
+    log = [(i, i % 50, 1, f"kind {i % 3}", at(1 + i % 9)) for i in range(300)] + [(300 + i, None, 1, None, None) for i in range(5)]
+    found = visits.access_subtotals(spark.createDataFrame(log, ACCESS), spark.createDataFrame([(i, "n", "XY"[i % 2], 1, "h") for i in range(40)], PROFILES))
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    total = found.where("all_years and all_types and all_nationalities").first()
+    assert (total.n_accesses, total.n_visitors) == (305, 50)
+
+
 def test_late_rows_join_sessions_across_restarts(spark, tmp_dir):
     landings = [
         [(1, 7, 1, "a", at(1)), (2, 7, 2, "a", at(3)), (3, None, 1, "a", at(1))],
