@@ -1,7 +1,7 @@
 """Regions where points of the plane lie close together, of any shape and number.
 
-Points have whole coordinates, so the points near one lie in 2 * near + 1 columns, a range of each. With the points of a tile
-sorted by column, two binary searches count such a range however crowded it is. A tile holds each different point once, with its
+Points have whole coordinates, so the points near one lie in 2 * near + 1 columns, a range of each. Running sums over the places
+of a tile, column by column, count such a range in two look-ups however crowded it is. A tile holds each different point once, with its
 number of repeats, and those just outside its border; its area bounds their number.
 
 Dense points are joined by small cells, whose points are all near each other. So links run between cells, not between points.
@@ -23,6 +23,8 @@ from orbweave.sinks.work import save
 
 #: Side of a tile; with its border, a tile has at most (TILE + 2 * near) ** 2 different points.
 TILE = 512
+#: Places of a tile for which running sums are kept, 128 MB at most; in larger ones, for a large `near`, points are searched.
+PLACES = 1 << 24
 
 
 @dataclass
@@ -36,6 +38,7 @@ class _Tile:
     low: int
     codes: np.ndarray
     sums: np.ndarray
+    by_place: bool = False
 
     @classmethod
     def of(cls, near: int, key: tuple, table: pa.Table, counted: str) -> _Tile:
@@ -46,14 +49,23 @@ class _Tile:
         codes = tile.code(x[held], y[held])
         order = np.argsort(codes)
         tile.codes, tile.sums = codes[order], np.concatenate(([0], np.cumsum(n[held][order])))
+        places = (TILE + 4 * near + 1) ** 2
+        if places <= PLACES:
+            per_place = np.zeros(places + 1, dtype=np.int64)
+            per_place[codes + 1] = n[held]
+            tile.sums, tile.by_place = np.cumsum(per_place), True
         return tile
 
+    def below(self, code: np.ndarray) -> np.ndarray:
+        """The sum over the points with smaller codes."""
+        return self.sums[code if self.by_place else np.searchsorted(self.codes, code)]
+
     def code(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return (x - self.left) * (TILE + 4 * self.near + 1) + y - self.low
 
     def between(self, x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The sum over the points of column ``x`` from ``low`` to ``high``."""
-        return self.sums[np.searchsorted(self.codes, self.code(x, high), "right")] - self.sums[np.searchsorted(self.codes, self.code(x, low), "left")]
+        return self.below(self.code(x, high) + 1) - self.below(self.code(x, low))
 
     def columns(self, first: int) -> list[tuple[int, int]]:
         """Columns from ``first`` on that near points may lie in, and how far up and down."""
@@ -90,8 +102,11 @@ def _cell_links(dense: DataFrame, near: int, side: int) -> DataFrame:
 
     def link(key: tuple, table: pa.Table) -> pa.Table:
         tile = _Tile.of(near, key, table, "is_dense")
-        own = _cell(tile.x // side, tile.y // side)
-        found = [np.stack((own, own), axis=1)]
+        own_x, own_y = tile.x // side, tile.y // side
+        cells, own = np.unique(_cell(own_x, own_y), return_inverse=True)
+        far = near // side + 1  # linked cells are at most so many columns and rows of cells apart
+        linked = np.zeros((len(cells), 2 * far + 1, 2 * far + 1), dtype=bool)
+        linked[:, far, far] = True
         for dx, reach in tile.columns(0):
             x, low, high = tile.x + dx, tile.y - reach, tile.y + reach
             for step in range(2 * reach // side + 2):
@@ -99,8 +114,10 @@ def _cell_links(dense: DataFrame, near: int, side: int) -> DataFrame:
                 start, end = np.maximum(low, row * side), np.minimum(high, (row + 1) * side - 1)
                 inside = np.flatnonzero(start <= end)
                 hit = inside[tile.between(x[inside], start[inside], end[inside]) > 0]
-                found.append(np.unique(np.stack((own[hit], _cell(x[hit] // side, row[hit])), axis=1), axis=0))
-        a, b = np.unique(np.concatenate(found), axis=0).T
+                linked[own[hit], x[hit] // side - own_x[hit] + far, row[hit] - own_y[hit] + far] = True
+        cell, right, up = np.nonzero(linked)
+        a = cells[cell]
+        b = a + _cell(right - far, up - far)
         return pa.table({"a": a, "b": b})
 
     return _by_tile(dense, near, link, "a long, b long")

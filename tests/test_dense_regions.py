@@ -60,3 +60,16 @@ def test_chain_at_the_exact_distance_and_ties(spark):
 
 def test_no_points(spark):
     assert dr.dense_regions(spark.createDataFrame([], POINTS)).count() == 0
+
+
+def test_ranges_are_counted_by_place_or_by_search(monkeypatch):
+    rng = np.random.default_rng(3)
+    places = np.unique(rng.integers(0, dr.TILE, (4000, 2)), axis=0)
+    table = dr.pa.table({"x": places[:, 0], "y": places[:, 1], "n": rng.integers(0, 4, len(places)), "own": np.ones(len(places), dtype=bool)})
+    key, found = (dr.pa.scalar(0), dr.pa.scalar(0)), []
+    for limit in (dr.PLACES, 0):
+        monkeypatch.setattr(dr, "PLACES", limit)
+        tile = dr._Tile.of(50, key, table, "n")
+        assert tile.by_place == (limit > 0)
+        found.append([tile.between(tile.x + dx, tile.y - reach, tile.y + reach) for dx, reach in tile.columns(-50)])
+    assert np.array_equal(*found)
