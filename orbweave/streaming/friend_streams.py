@@ -91,17 +91,47 @@ def rejected_lines_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/rejected", "file string, line_no int, line string, reason string").drop("batch_id")
 
 
+NEW_FRIENDS = "friend_rel bigint, person_id bigint, my_friend bigint, since date"
+VISITS = "access_id bigint, by_who bigint, what_page bigint, access_time timestamp_ntz"
+NEW_FRIEND_VISITS = "friend_rel bigint, access_id bigint, person_id bigint, my_friend bigint, since date, access_time timestamp_ntz, days_after int"
+
+
 def start_new_friend_visits(
-    friends: DataFrame, access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+    friends: DataFrame, access: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, days: int = 30
 ) -> StreamingQuery:
     """Append each visit to a new friend's page once, whichever of friendship and visit arrives first, however late.
 
-    As no row is ever too late, both sides stay in the state store, spread by the pair of people; the file sink commits
-    each batch whole, so a restart repeats no match.
+    As no row is ever too late, both sides are kept, as tables under ``out_dir``. New rows of one side meet all of the
+    other; of earlier batches only dates that can match are read. Each table gets a batch once, so a restart repeats nothing.
     """
-    visits = access.select("access_id", "by_who", "what_page", "access_time").dropDuplicates(["access_id"])
-    return start(new_friend_visits(friends, visits), checkpoint, "append", path=out_dir, trigger=trigger)
+    sides = {"friend": friends.select("friend_rel", "person_id", "my_friend", "since"), "visit": access.select("access_id", "by_who", "what_page", "access_time")}
+    declared, visited = (side.dropna().select(F.struct("*").alias(name)) for name, side in sides.items())
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        def kept(name: str, schema: str, earlier: bool) -> DataFrame:
+            stored = read_batches(batch.sparkSession, f"{out_dir}/{name}", schema)
+            return stored.where(F.col("batch_id") < batch_id if earlier else F.col("batch_id") == batch_id).drop("batch_id")
+
+        write_batch(batch.where("friend is not null").select("friend.*"), f"{out_dir}/friends", batch_id)
+        visits = batch.where("visit is not null").select("visit.*").dropDuplicates(["access_id"])
+        if batch_id:
+            first, last = visits.agg(F.min("access_time"), F.max("access_time")).first()
+            seen = kept("visits", VISITS, True).where(F.col("access_time").between(F.lit(first), F.lit(last)))
+            visits = visits.join(seen, "access_id", "left_anti")
+        write_batch(visits, f"{out_dir}/visits", batch_id)
+
+        new_friends, new_visits = kept("friends", NEW_FRIENDS, False), kept("visits", VISITS, False)
+        matches = new_friend_visits(new_friends, new_visits, days)
+        if batch_id:
+            since, until = new_friends.agg(F.min("since"), F.date_add(F.max("since"), days + 1)).first()
+            old_visits = kept("visits", VISITS, True).where((F.col("access_time") >= F.lit(since)) & (F.col("access_time") < F.lit(until)))
+            since, until = new_visits.agg(F.date_sub(F.to_date(F.min("access_time")), days), F.to_date(F.max("access_time"))).first()
+            old_friends = kept("friends", NEW_FRIENDS, True).where(F.col("since").between(F.lit(since), F.lit(until)))
+            matches = matches.unionByName(new_friend_visits(new_friends, old_visits, days)).unionByName(new_friend_visits(old_friends, new_visits, days))
+        write_batch(matches, f"{out_dir}/matches", batch_id)
+
+    return start(declared.unionByName(visited, allowMissingColumns=True), checkpoint, "append", match, trigger=trigger)
 
 
 def new_friend_visits_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir)
+    return read_batches(spark, f"{out_dir}/matches", NEW_FRIEND_VISITS).drop("batch_id")

@@ -72,3 +72,13 @@ def test_new_friend_visits_whichever_side_is_late(spark, tmp_dir):
         run_to_end(fr.start_new_friend_visits(*sides, f"{tmp_dir}/out", f"{tmp_dir}/ckpt"))
     got = sorted((r.friend_rel, r.access_id, r.days_after) for r in fr.new_friend_visits_result(spark, f"{tmp_dir}/out").collect())
     assert got == [(1, 12, 28), (2, 10, 0), (3, 12, 27), (3, 13, 30)]
+
+
+def test_new_friend_visits_keep_no_rows_in_stream_state(spark, tmp_dir):
+    spark.createDataFrame([(1, 7, 8, date(2020, 1, 2), "x")], FRIENDS).write.parquet(f"{tmp_dir}/friends")
+    for rows in ([(10, 7, 8, "a", at(2)), (10, 7, 8, "a", at(2)), (11, None, 8, "a", at(2))], [(10, 7, 8, "a", at(2))], [(12, 7, 8, "a", at(9))]):
+        spark.createDataFrame(rows, ACCESS).write.mode("append").parquet(f"{tmp_dir}/log")
+        sides = [stream_table_folder(spark, f"{tmp_dir}/{folder}", name) for folder, name in (("friends", "friends"), ("log", "access_logs"))]
+        query = run_to_end(fr.start_new_friend_visits(*sides, f"{tmp_dir}/out", f"{tmp_dir}/ckpt"))
+        assert not query.lastProgress["stateOperators"]
+    assert sorted(r.access_id for r in fr.new_friend_visits_result(spark, f"{tmp_dir}/out").collect()) == [10, 12]
