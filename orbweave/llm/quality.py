@@ -68,27 +68,32 @@ class Model:
         bag = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(x))))
         return self._forward((x - self.mean) / self.scale, firsts, bag)[-1]
 
+    def _slopes(self, x: np.ndarray, firsts: np.ndarray, bag: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+        """The gradient of the logistic loss by weight; it goes back through the attention."""
+        w = self.weights
+        hidden, value, gate, share, pooled, p = self._forward(x, firsts, bag)
+        error = (p - labels) / len(labels)
+        back = (error[:, None] * w["out"])[bag]
+        of_share = (hidden * back).sum(axis=1)
+        energy = share * (of_share - np.add.reduceat(share * of_share, firsts)[bag])
+        of_value = energy[:, None] * w["attend"] * gate * (1 - value**2)
+        of_gate = energy[:, None] * w["attend"] * value * gate * (1 - gate)
+        of_hidden = (share[:, None] * back + of_value @ w["value"].T + of_gate @ w["gate"].T) * (1 - hidden**2)
+        return {
+            "encode": x.T @ of_hidden, "encode_bias": of_hidden.sum(axis=0), "value": hidden.T @ of_value, "gate": hidden.T @ of_gate,
+            "attend": (value * gate).T @ energy, "out": pooled.T @ error, "out_bias": error.sum(keepdims=True),
+        }
+
     def fit(self, x: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.01, decay: float = 1e-4) -> Model:
-        """Adam steps on all documents at once; the gradient of the logistic loss goes back through the attention."""
+        """Adam steps on all documents at once."""
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-2
-        x = (x - self.mean) / self.scale
+        x = x - self.mean
+        x /= self.scale
         bag = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(x))))
         w = self.weights
         first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            hidden, value, gate, share, pooled, p = self._forward(x, firsts, bag)
-            error = (p - labels) / len(labels)
-            back = (error[:, None] * w["out"])[bag]
-            of_share = (hidden * back).sum(axis=1)
-            energy = share * (of_share - np.add.reduceat(share * of_share, firsts)[bag])
-            of_value = energy[:, None] * w["attend"] * gate * (1 - value**2)
-            of_gate = energy[:, None] * w["attend"] * value * gate * (1 - gate)
-            of_hidden = (share[:, None] * back + of_value @ w["value"].T + of_gate @ w["gate"].T) * (1 - hidden**2)
-            slopes = {
-                "encode": x.T @ of_hidden, "encode_bias": of_hidden.sum(axis=0), "value": hidden.T @ of_value, "gate": hidden.T @ of_gate,
-                "attend": (value * gate).T @ energy, "out": pooled.T @ error, "out_bias": error.sum(keepdims=True),
-            }
-            for k, slope in slopes.items():
+            for k, slope in self._slopes(x, firsts, bag, labels).items():
                 slope = slope + decay * w[k]
                 first[k] += 0.1 * (slope - first[k])
                 second[k] += 0.001 * (slope**2 - second[k])
@@ -108,9 +113,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     rows = labelled_sample(docs, labels, SAMPLE).mapInArrow(extract, "label int, passages binary").collect()
     if not rows:
         return Model()
-    bags = [np.frombuffer(bytes(r.passages), np.float32).reshape(-1, WIDTH) for r in rows]
-    firsts = np.cumsum([0, *map(len, bags[:-1])])
-    return Model().fit(np.concatenate(bags), firsts, np.array([r.label for r in rows]))
+    counts = [len(r.passages) // (4 * WIDTH) for r in rows]
+    found, labels = np.concatenate([np.frombuffer(r.passages, np.float32) for r in rows]).reshape(-1, WIDTH), np.array([r.label for r in rows])
+    del rows  # the copy above is enough
+    return Model().fit(found, np.cumsum([0, *counts[:-1]]), labels)
 
 
 def score(docs: DataFrame, model: Model, into: str = "score") -> DataFrame:

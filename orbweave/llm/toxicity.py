@@ -51,8 +51,8 @@ def fit(examples: list[np.ndarray], labels: list[int], rate: float = 0.3, l1: fl
             step = (np.sqrt(n[at] + gradient * gradient) - np.sqrt(n[at])) / rate
             z[at] += gradient - step * w
             n[at] += gradient * gradient
-    final = weights(np.arange(size + 1))
-    return {-1 if i == size else int(i): float(final[i]) for i in np.flatnonzero(final)}
+    found = np.append(np.flatnonzero((z[:size] > l1) | (z[:size] < -l1)), size)  # all others have no weight
+    return {-1 if i == size else int(i): float(w) for i, w in zip(found, weights(found)) if w}
 
 
 def train(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
@@ -65,7 +65,7 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(own, pa.binary())], ["label", "features"])
 
     rows = labelled_sample(docs, labels, SAMPLE).mapInArrow(extract, "label int, features binary").collect()
-    return fit([np.frombuffer(bytes(r.features), np.int32).astype(np.int64) for r in rows], [r.label for r in rows])
+    return fit([np.frombuffer(r.features, np.int32) for r in rows], [r.label for r in rows])
 
 
 def score(docs: DataFrame, weights: dict[int, float], into: str = "score") -> DataFrame:

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from orbweave.llm import quality, toxicity
@@ -52,3 +54,15 @@ def test_without_labels(spark):
     labels = spark.createDataFrame([(None, 1), (5, None)], "doc_id long, label int")
     assert toxicity.score(docs, toxicity.train(docs, labels)).count() == 1
     assert quality.score(docs, quality.train(docs, labels)).count() == 1
+
+
+def test_fitting_toxicity_needs_little_more_than_its_two_tables():
+    rng = np.random.default_rng(2)
+    examples = [np.unique(rng.integers(1 << toxicity.FEATURE_BITS, size=2000)).astype(np.int32) for _ in range(200)]
+    examples = [np.append(e, 7 + i % 2).astype(np.int32) for i, e in enumerate(examples)]
+    tracemalloc.start()
+    weights = toxicity.fit(examples, [i % 2 for i in range(200)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights[7] < 0 < weights[8]
+    assert peak < 100e6
