@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,47 @@ from orbweave.sinks.work import save
 
 #: Words whose ids a worker remembers, about 120 MB.
 CACHED_WORDS = 600_000
-#: New words that are encoded as one text, with a character between them that few texts have.
-JOINED_WORDS, BETWEEN = 200, "\x01"
+#: Lower-case letters up to U+00FF.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c.islower())
+
+
+class WordIds(dict):
+    """Packed ids by word, found when a word is first asked for.
+
+    Most new words are plain letters, with a full stop or comma behind some. Tokenizers that leave such letters as they are
+    and part them from what follows need no normalising and splitting there: their model alone gives the same ids.
+    """
+
+    def __init__(self, tokenizer, dtype: np.dtype):
+        self._encode, self._model = tokenizer.encode, tokenizer.model
+        self._pack = Struct(f"<{dtype.char}").pack
+
+        def pieces(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+        # how the model spells each letter
+        self._spelling = {ord(c): "".join(pieces(c)) for c in LETTERS}
+        self._plain = all(pieces(LETTERS + mark) == [LETTERS.translate(self._spelling), *mark] for mark in ("", ".", ","))
+        # words used before the last call of `age`
+        self._before: dict[str, bytes] = {}
+
+    def age(self) -> None:
+        """Forget the words that were not used since the last call."""
+        self._before = dict(self)
+        self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._before.get(word)
+        if found is None:
+            if self._plain and word.isalpha() and word.islower() and (word.isascii() or max(word) <= "\xff"):
+                found = b"".join([self._pack(token.id) for token in self._model.tokenize(word.translate(self._spelling))])
+            elif self._plain and word[-1] in ".," and word[:-1].isalpha():
+                found = self[word[:-1]] + self[word[-1]]
+            else:
+                found = b"".join(map(self._pack, self._encode(word, add_special_tokens=False).ids))
+        self[word] = found
+        return found
 
 
 class WordEncoder:
@@ -31,44 +71,19 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._lowers = '"Lowercase"' in definition
-        self._between = self._tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-        # words used since the last change of tables, and those of the time before
-        self._known: dict[str, bytes] = {}
-        self._before: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> None:
-        alone = [word for word in words if BETWEEN in word] if len(self._between) == 1 else list(words)
-        self._known.update(zip(alone, self._encode(alone)))
-        rest = list(words.difference(alone))
-        parts = [rest[i : i + JOINED_WORDS] for i in range(0, len(rest), JOINED_WORDS)]
-        joined = [f" {BETWEEN} ".join([*part, ""]) for part in parts]
-        for part, found in zip(parts, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, dtype=self.dtype)
-            ends = (np.flatnonzero(ids == self._between[0]) * ids.itemsize).tolist()
-            packed = ids.tobytes()
-            starts = [0, *(end + ids.itemsize for end in ends)]
-            self._known.update((word, packed[start:end]) for word, start, end in zip(part, starts, ends))
+        self._known = WordIds(self._tokenizer, self.dtype)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
         if len(self._known) > CACHED_WORDS // 2:
-            self._before, self._known = self._known, {}
+            self._known.age()
         if self._lowers:  # so that both spellings of a word are one; bytes.lower() changes A-Z only
             texts = [text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for text in texts]
-        words = [text.split() for text in texts]
-        new = {word for word in set().union(*words) if word not in self._known}
-        again = {word: self._before[word] for word in new if word in self._before}
-        self._known |= again
-        self._learn(new.difference(again))
-        packed = [b"".join(map(self._known.__getitem__, own)) for own in words]
+        packed = [b"".join(map(self._known.__getitem__, text.split())) for text in texts]
         # str.split() also cuts at these four control characters, which are no white space to tokenizers
         odd = [i for i, text in enumerate(texts) if any(c in text for c in "\x1c\x1d\x1e\x1f")]
-        for i, ids in zip(odd, self._encode([texts[i] for i in odd])):
-            packed[i] = ids
+        for i, found in zip(odd, self._tokenizer.encode_batch_fast([texts[i] for i in odd], add_special_tokens=False)):
+            packed[i] = np.array(found.ids, dtype=self.dtype).tobytes()
         return packed
 
 

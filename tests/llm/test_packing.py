@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from orbweave.llm.packing import pack
+from orbweave.llm.packing import WordEncoder, pack
 from tests.llm.corpora import prose
 
 
@@ -35,3 +35,15 @@ def test_pieces_hold_each_id_once_in_full_sequences(spark):
 def test_no_rows(spark):
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     assert pack(spark.createDataFrame([], "doc_id long, text string"), definition, end_id=2).count() == 0
+
+
+def test_plain_words_need_the_model_only():
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    tokenizer, encoder = Tokenizer.from_str(definition), WordEncoder(definition)
+    # made up for the test: accents, apostrophes, marks, digits, a decomposed letter, other scripts
+    words = ["plain", "words,", "éßñöÿ.", "µª", "It's", "can't.", "a.b", "...", "x..", "12.", "É", "e\u0301te", "ŝi", "漢字.", "<|endoftext|>", ".", "ΑΣ,"]
+    tokenizer.encode_special_tokens = True
+    for word in words:
+        assert np.frombuffer(encoder.encode([word])[0], encoder.dtype).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+    encoder._known._encode = None
+    assert encoder.encode(["garden, später. gärten"]) == [np.array(tokenizer.encode("garden, später. gärten").ids, encoder.dtype).tobytes()]
