@@ -121,12 +121,10 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
         ),
         "lines",
     )
-    postings = lines.select(F.explode("bands").alias("key"), F.col("line_id").alias("id"))
-    members = save(colliding(postings, "id").distinct(), "members")
+    members = save(colliding(lines.select(F.col("line_id").alias("id"), F.col("bands").alias("keys")), "id"), "members")
     texts = save(_texts_of(docs, members.select("id").distinct()), "texts")
-    traits = texts.select("id", "size", "parity")
     found = connect(
-        members.join(traits.drop("parity"), "id"), traits, lambda ids: texts.select("id", "content"), lambda pairs: pairs.mapInArrow(_verify, "a long, b long, linked boolean"), PERCENT
+        members.join(texts.drop("content"), "id"), lambda ids: texts.select("id", "content"), lambda pairs: pairs.mapInArrow(_verify, "a long, b long, linked boolean"), PERCENT
     )
     grouped = lines.drop("bands").join(found.withColumnRenamed("id", "line_id"), "line_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "line_id")).drop("line_id")

@@ -1,24 +1,27 @@
 """Candidate pairs from shared keys, checked without ever listing all pairs of a group.
 
 Items that share a key may be similar. A group of m near copies has m * m / 2 such pairs, but m - 1 verified ones
-connect it. So the members of a key first meet one anchor, then those still apart meet eight more, twice. Only pairs whose
+connect it. So the members of a key first meet one anchor, then those still apart meet eight more. Only pairs whose
 members are in different components even then are compared in full, which keeps the result equal to that of all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from orbweave.llm.frames import id_filter, may_contain
 from orbweave.operators.components import components
-from orbweave.sinks.work import save
+from orbweave.sinks.work import remove, save, save_at
 
 #: Anchors of a key that its members meet in each round; 0: all members.
-ROUNDS = (1, 8, 8, 0)
+ROUNDS = (1, 8, 0)
 PARITY_WORDS = 8
 #: Pairs of ids that are sent to all tasks at most, 16 MB; more are joined by a shuffle.
 SENT_PAIRS = 1_000_000
@@ -35,21 +38,34 @@ def one_of_each(contents: DataFrame) -> DataFrame:
     return contents.groupBy("id").agg(*(F.first(c).alias(c) for c in contents.columns if c != "id"))
 
 
-def colliding(postings: DataFrame, item: str) -> DataFrame:
-    """The postings whose key belongs to more than one `item`; repeated postings of one item don't count.
+def colliding(lists: DataFrame, item: str) -> DataFrame:
+    """The distinct postings (key and the other columns of `lists`) whose key belongs to more than one `item`.
 
-    The keys are saved, so that Spark knows their size and needn't shuffle all postings again while they are few.
+    `lists` is a saved table with an array column `keys`. Most keys belong to one item only. A filter of fixed size drops
+    nearly all of these where they are, so that only keys are shuffled in full, once.
     """
-    shared = postings.groupBy("key").agg(F.min(item).alias("least"), F.max(item).alias("most")).where("least <> most")
-    return postings.join(save(shared.select("key"), "shared-keys"), "key")
+    shared = lists.select(F.explode("keys").alias("key"), item).groupBy("key").agg(F.min(item).alias("least"), F.max(item).alias("most"))
+    shared = save(shared.where("least <> most").select("key"), "shared-keys")
+    wanted = lists.sparkSession.sparkContext.broadcast(id_filter(shared.withColumnRenamed("key", "id")))
+    rest = [field for field in lists.schema.fields if field.name != "keys"]
+    names = [field.name for field in rest]
 
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, owner = batch.column("keys").flatten(), pc.list_parent_indices(batch.column("keys"))
+            hit = pa.array(may_contain(wanted.value, keys.to_numpy(zero_copy_only=False)))
+            kept = owner.filter(hit)
+            yield pa.RecordBatch.from_arrays([keys.filter(hit), *(batch.column(c).take(kept) for c in names)], ["key", *names])
 
-def _possible(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose parity bits allow a Jaccard similarity of `percent` / 100: never without a similar one."""
-    first, second = (traits.select(F.col("id").alias(i), F.col("size").alias(f"size_{i}"), F.col("parity").alias(f"parity_{i}")) for i in "ab")
-    differing = reduce(add, (F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)))
-    allowed = (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
-    return pairs.join(first, "a").join(second, "b").where(allowed).select("a", "b")
+    schema = T.StructType([T.StructField("key", T.LongType()), *rest])
+    return lists.mapInArrow(pick, schema).join(shared, "key").distinct()
+
+
+def _allowed(percent: int) -> Column:
+    """Whether sizes and parity bits of two items allow a Jaccard similarity of `percent` / 100: always for similar ones."""
+    differing = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)))
+    close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    return close & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size")))
 
 
 def _with_contents(pairs: DataFrame, content: DataFrame) -> DataFrame:
@@ -62,52 +78,55 @@ def _with_contents(pairs: DataFrame, content: DataFrame) -> DataFrame:
     return right.join(pairs, "b").join(left, "a").select("a", "b", "left", "right")
 
 
-def _anchors(main: DataFrame, count: int, turn: int) -> DataFrame:
-    """Up to `count` pseudo-random members of each key's main part, others in each turn."""
+def _anchors(apart: DataFrame, count: int, turn: int) -> DataFrame:
+    """Up to `count` pseudo-random members of each key's main part, others in each turn; 0: all members of the key."""
     if not count:
-        return main
-    picked = [F.min(F.struct(F.xxhash64("id", F.lit(turn), F.lit(i)), "id", "part", "size")) for i in range(count)]
-    one = main.groupBy("key").agg(F.array(*picked).alias("picked")).select("key", F.explode(F.array_distinct("picked")).alias("p"))
-    return one.select("key", "p.id", "p.part", "p.size").distinct()
+        return apart
+    ranks = [F.xxhash64("id", F.lit(turn), F.lit(i)) for i in range(count)]
+    inside = apart.where("part = main")
+    least = inside.groupBy("key").agg(*(F.min(rank).alias(f"least_{i}") for i, rank in enumerate(ranks)))
+    return inside.join(least, "key").where(reduce(or_, (rank == F.col(f"least_{i}") for i, rank in enumerate(ranks))))
 
 
 def connect(
     members: DataFrame,
-    traits: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
     similar: Callable[[DataFrame], DataFrame],
     percent: int,
 ) -> DataFrame:
-    """Components (id, root) of the items that are linked within the groups of `members` (key, id, size).
+    """Components (id, root) of the items that are linked within the groups of `members` (key, id, size, parity).
 
-    `traits` is a saved table (id, size, parity): the bits stay out of the table of members, which has many rows for each id.
-    `contents` gives a saved table (id, content) with at least the ids of a table, which has only those whose size and
-    parity bits allow a link; `similar` turns rows (a, b, left, right), with the contents of a and b, into (a, b, linked).
+    Only pairs whose size and parity bits allow a link leave the join of a group; the bits are compared within it.
+    `contents` gives a saved table (id, content) with at least the ids of a table; `similar` turns rows
+    (a, b, left, right), with the contents of a and b, into (a, b, linked).
     """
-    members = save(members, "members")
+    spark = members.sparkSession
+    members, path = save_at(members, "members")
     tested, found, content = None, None, None
     for turn, count in enumerate(ROUNDS):
         labelled = members.withColumn("part", F.col("id"))
         if found is not None:
-            labelled = save(members.join(found, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root"), "labelled")
+            labelled = members.join(found, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root")
         parts = labelled.groupBy("key", "part").agg(F.count("*").alias("n"))
         main = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
         main = main.where("parts > 1").select("key", F.col("main.part").alias("main"))
-        apart = labelled.join(main, "key")
-        others = _anchors(apart.where("part = main") if count else apart, count, turn).select(
-            "key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size"))
-        )
+        # keys whose members are all connected by now are left out for good
+        earlier = path
+        apart, path = save_at(labelled.join(main, "key"), "apart")
+        remove(spark, earlier)
+        members = apart.drop("part", "main")
+        others = _anchors(apart, count, turn).select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "parity")))
         pairs = (
             apart.where("part <> main")
             .join(others, "key")
             .where("part <> other_part and (other_part = main or id < other_id)")
-            .where(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+            .where(_allowed(percent))
             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
             .distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = save(_possible(pairs, traits, percent), "possible")
+        pairs = save(pairs, "possible")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         if content is None:
             content = contents(wanted)
@@ -122,4 +141,5 @@ def connect(
         elif not links.isEmpty():
             found = components(links.unionByName(found.select(F.col("root").alias("a"), F.col("id").alias("b"))))
         tested = checked.select("a", "b") if tested is None else tested.unionByName(checked.select("a", "b"))
+    remove(spark, path)
     return found

@@ -119,14 +119,13 @@ def _contents(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return save(one_of_each(docs.select("text").mapInArrow(pick, "id long, content binary")), "contents")
 
 
-def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Keys that groups (group_id, size, prefix) share with groups of a size that allows a link: (key, group_id).
+def _group_pairs(index: DataFrame, percent: int) -> DataFrame:
+    """Keys that groups (group_id, size, keys) share with groups of a size that allows a link: (key, group_id).
 
     Sizes are put into steps, so wide that two similar sets lie in the same or in neighbouring ones, and a group meets
     only these. Of keys that the same groups share, one is kept: near copies share hundreds.
     """
-    postings = groups.select(F.explode("prefix").alias("key"), "group_id", "size")
-    shared = save(colliding(postings, "group_id"), "shared")
+    shared = save(colliding(index, "group_id"), "shared")
     step = F.floor(F.log("size") / max(math.log(100 / percent) * (1 + 1e-9), 1e-9))
     sized = shared.select(F.explode(F.array(F.xxhash64("key", step), F.xxhash64("key", step + 1))).alias("key"), "group_id")
     same = [F.bit_xor(F.xxhash64("group_id", F.lit(i))).alias(f"same_{i}") for i in (0, 1)]
@@ -149,10 +148,10 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     index = _index(docs, overlap)
     sets = index.where("set_id is not null").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("group_id", "n_shingles", "parity")))
     sets = save(sets.withColumnsRenamed({"set_id": "id", "n_shingles": "size"}), "sets")
-    groups = index.where("group_id is not null").groupBy("group_id").agg(F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
+    groups = index.where("group_id is not null").select("group_id", F.col("n_shingles").alias("size"), F.col("prefix").alias("keys"))
     inside = sets.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("group_id").alias("key"), "group_id")
     together = _group_pairs(groups, overlap.percent).unionByName(inside)
-    members = together.join(sets, "group_id").select("key", "id", "size")
+    members = together.join(sets, "group_id").select("key", "id", "size", "parity")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +164,7 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
     found = connect(
-        members, sets.select("id", "size", "parity"), lambda ids: _contents(docs, ids, overlap.width), lambda pairs: pairs.mapInArrow(similar, "a long, b long, linked boolean"), overlap.percent
+        members, lambda ids: _contents(docs, ids, overlap.width), lambda pairs: pairs.mapInArrow(similar, "a long, b long, linked boolean"), overlap.percent
     )
     placed = index.drop("prefix", "parity", "group_id").join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "set_id"))
