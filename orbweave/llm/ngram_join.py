@@ -111,7 +111,7 @@ def _contents(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hit, pa.int64()),
-                    pa.array([members.tobytes() for members in picked], pa.binary()),
+                    pa.array([_packed(members) for members in picked], pa.binary()),
                 ],
                 ["id", "content"],
             )
@@ -119,6 +119,16 @@ def _contents(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return save(one_of_each(docs.select("text").mapInArrow(pick, "id long, content binary")), "contents")
 
 
+def _packed(members: np.ndarray) -> bytes:
+    """Sorted shingles by their upper 48 bits, which tell them apart within two documents."""
+    return members.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(content: pa.BinaryScalar) -> np.ndarray:
+    upper = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(upper, ((0, 0), (2, 0))).view(np.uint64).ravel()
+
+
 def _group_pairs(index: DataFrame, percent: int) -> DataFrame:
     """Keys that groups (group_id, size, keys) share with groups of a size that allows a link: (key, group_id).
 
@@ -157,8 +167,7 @@ def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("left"), batch.column("right")):
-                left, right = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((left, right)), kind="stable")
+                both = np.sort(np.concatenate((_unpacked(a), _unpacked(b))), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= overlap.percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(keep, pa.bool_())], ["a", "b", "linked"])

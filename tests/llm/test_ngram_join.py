@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,10 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert ngram_join.similar_documents(frame(spark, [])).count() == 0
+
+
+def test_packed_shingles_keep_order_and_differences():
+    members = np.sort(np.array([0, 1 << 16, 3 << 40, (1 << 64) - 1], dtype=np.uint64))
+    packed = ngram_join._packed(members)
+    assert len(packed) == 24
+    assert ngram_join._unpacked(pa.scalar(packed, pa.binary())).tolist() == [0, 1 << 16, 3 << 40, (1 << 64) - (1 << 16)]
