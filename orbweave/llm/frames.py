@@ -49,6 +49,17 @@ def may_contain(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bitmap[position >> 3] >> (position & 7).astype(np.uint8)) & 1 == 1
 
 
+def nearly_only(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose hashed 64-bit `column` is one of the ids, and few others: the rest is dropped before any shuffle."""
+    wanted = rows.sparkSession.sparkContext.broadcast(id_filter(ids))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(wanted.value, batch.column(column).to_numpy(zero_copy_only=False))))
+
+    return rows.mapInArrow(pick, rows.schema)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """An inner join of rows with a saved table of their groups: `key`, n (its number of rows) and further columns.
 

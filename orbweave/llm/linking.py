@@ -1,8 +1,9 @@
 """Candidate pairs from shared keys, checked without ever listing all pairs of a group.
 
 Items that share a key may be similar. A group of m near copies has m * m / 2 such pairs, but m - 1 verified ones
-connect it. So the members of a key first meet one anchor, then those still apart meet eight more. Only pairs whose
-members are in different components even then are compared in full, which keeps the result equal to that of all pairs.
+connect it. So items first meet one anchor in their smallest and their largest group only, then those still apart meet
+eight more. All pairs of a key whose members are in different components even then are compared, which keeps the result
+equal to that of all pairs. Where groups are small, this last round comes at once.
 """
 
 from __future__ import annotations
@@ -22,17 +23,28 @@ from orbweave.sinks.work import remove, save, save_at
 
 #: Anchors of a key that its members meet in each round; 0: all members.
 ROUNDS = (1, 8, 0)
-PARITY_WORDS = 8
+#: Members of a key, as its members see it on average, up to which all pairs are compared without anchors.
+SMALL_GROUP = 4
+#: Sets with more members than `LARGE` have further parity bits: in 512 bits, large sets all look alike.
+PARITY_WORDS, FINE_WORDS, LARGE = 8, 64, 800
 #: Pairs of ids that are sent to all tasks at most, 16 MB; more are joined by a shuffle.
 SENT_PAIRS = 1_000_000
 
 
-def parity(members: np.ndarray) -> np.ndarray:
-    """512 bits: how many hashes fall on each, odd or even. Two sets differ in at least as many members as in bits."""
-    counts = np.bincount((members & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+def _odd(members: np.ndarray, words: int) -> np.ndarray:
+    counts = np.bincount((members & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def parity(members: np.ndarray) -> np.ndarray:
+    """512 bits: how many hashes fall on each, odd or even. Two sets differ in at least as many members as in bits.
+
+    For a large set, 4096 bits of the same kind follow.
+    """
+    coarse = _odd(members, PARITY_WORDS)
+    return np.append(coarse, _odd(members, FINE_WORDS)) if len(members) > LARGE else coarse
+
+
 def one_of_each(contents: DataFrame) -> DataFrame:
     """One row for each id; rows with the same id are equal."""
     return contents.groupBy("id").agg(*(F.first(c).alias(c) for c in contents.columns if c != "id"))
@@ -65,7 +77,11 @@ def _allowed(percent: int) -> Column:
     """Whether sizes and parity bits of two items allow a Jaccard similarity of `percent` / 100: always for similar ones."""
     differing = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)))
     close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    return close & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size")))
+    most = (100 - percent) * (F.col("size") + F.col("other_size"))
+    fine = (F.slice(c, PARITY_WORDS + 1, FINE_WORDS) for c in ("parity", "other_parity"))
+    in_fine = F.aggregate(F.zip_with(*fine, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), add)
+    large = F.least("size", "other_size") > LARGE
+    return close & ((100 + percent) * differing <= most) & (~large | ((100 + percent) * in_fine <= most))
 
 
 def _with_contents(pairs: DataFrame, content: DataFrame) -> DataFrame:
@@ -88,6 +104,14 @@ def _anchors(apart: DataFrame, count: int, turn: int) -> DataFrame:
     return inside.join(least, "key").where(reduce(or_, (rank == F.col(f"least_{i}") for i, rank in enumerate(ranks))))
 
 
+def _outer_groups(items: DataFrame) -> DataFrame:
+    """Each item in its smallest and its largest group only: one leads to its few near copies, the other joins many at once."""
+    group = F.struct("n", "key", "main")
+    own = (F.first(c).alias(c) for c in ("part", "size", "parity"))
+    found = items.groupBy("id").agg(*own, F.array_distinct(F.array(F.min(group), F.max(group))).alias("groups"))
+    return found.select("id", "part", "size", "parity", F.inline("groups"))
+
+
 def connect(
     members: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
@@ -103,21 +127,25 @@ def connect(
     spark = members.sparkSession
     members, path = save_at(members, "members")
     tested, found, content = None, None, None
-    for turn, count in enumerate(ROUNDS):
+    for turn, anchors in enumerate(ROUNDS):
         labelled = members.withColumn("part", F.col("id"))
         if found is not None:
             labelled = members.join(found, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root")
         parts = labelled.groupBy("key", "part").agg(F.count("*").alias("n"))
-        main = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
-        main = main.where("parts > 1").select("key", F.col("main.part").alias("main"))
+        main = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"))
+        main = main.where("parts > 1").select("key", "n", F.col("main.part").alias("main"))
         # keys whose members are all connected by now are left out for good
         earlier = path
         apart, path = save_at(labelled.join(main, "key"), "apart")
         remove(spark, earlier)
-        members = apart.drop("part", "main")
-        others = _anchors(apart, count, turn).select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "parity")))
+        members = apart.drop("part", "main", "n")
+        rows, met = apart.agg(F.count("*"), F.sum("n")).first()
+        if rows == 0 or met <= SMALL_GROUP * rows:
+            anchors = 0
+        asking = apart.where("part <> main")
+        others = _anchors(apart, anchors, turn).select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "parity")))
         pairs = (
-            apart.where("part <> main")
+            (_outer_groups(asking) if anchors else asking)
             .join(others, "key")
             .where("part <> other_part and (other_part = main or id < other_id)")
             .where(_allowed(percent))
@@ -141,5 +169,7 @@ def connect(
         elif not links.isEmpty():
             found = components(links.unionByName(found.select(F.col("root").alias("a"), F.col("id").alias("b"))))
         tested = checked.select("a", "b") if tested is None else tested.unionByName(checked.select("a", "b"))
+        if not anchors:
+            break
     remove(spark, path)
     return found

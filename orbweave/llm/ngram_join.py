@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from orbweave.llm.frames import id_filter, may_contain, slices
+from orbweave.llm.frames import id_filter, may_contain, nearly_only, slices
 from orbweave.llm.linking import colliding, connect, one_of_each, parity
 from orbweave.llm.minhash import mix
 from orbweave.llm.words import distinct_by_text, hash_words, shingles
@@ -140,7 +140,8 @@ def _group_pairs(index: DataFrame, percent: int) -> DataFrame:
     sized = shared.select(F.explode(F.array(F.xxhash64("key", step), F.xxhash64("key", step + 1))).alias("key"), "group_id")
     same = [F.bit_xor(F.xxhash64("group_id", F.lit(i))).alias(f"same_{i}") for i in (0, 1)]
     keys = sized.groupBy("key").agg(F.count("*").alias("n"), *same).where("n > 1")
-    return sized.join(save(keys.groupBy("n", "same_0", "same_1").agg(F.min("key").alias("key")).select("key"), "keys"), "key")
+    keys = save(keys.groupBy("n", "same_0", "same_1").agg(F.min("key").alias("key")).select("key"), "keys")
+    return nearly_only(sized, "key", keys.withColumnRenamed("key", "id")).join(keys, "key")
 
 
 def similar_documents(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from orbweave.llm.linking import colliding, connect, parity
+from orbweave.llm.linking import _outer_groups, colliding, connect, parity
 from orbweave.sinks.work import save
 
 
@@ -29,3 +29,28 @@ def test_pairs_below_the_threshold_are_dropped_within_their_group(spark):
     found = connect(members, lambda ids: contents, similar, percent=80)
     assert {r.id: r.root for r in found.collect()} == {60: 0, 61: 0}
     assert set(seen) <= {(0, 60), (0, 61), (60, 61)}
+
+
+def test_large_sets_that_share_little_are_not_compared(spark):
+    rng = np.random.default_rng(5)
+    # made up for the test: unrelated large sets, and a near copy of the first
+    sets = [rng.integers(1 << 62, size=3000).astype(np.uint64) for _ in range(12)]
+    sets.append(np.append(sets[0][200:], rng.integers(1 << 62, size=150).astype(np.uint64)))
+    rows = [(1, i, len(s), parity(s).tolist()) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "key long, id long, size long, parity array<long>")
+    contents = save(members.selectExpr("id", "id as content"), "contents")
+    seen = []
+
+    def similar(pairs):
+        seen.extend((r.a, r.b) for r in pairs.collect())
+        return pairs.selectExpr("a", "b", "true as linked")
+
+    assert {r.id: r.root for r in connect(members, lambda ids: contents, similar, percent=85).collect()} == {12: 0}
+    assert set(seen) == {(0, 12)}
+
+
+def test_items_of_many_groups_meet_anchors_in_two(spark):
+    rows = [(i, 10 * k + i, k, 0, i, 5, [0]) for i in range(3) for k in range(1, 9)]
+    items = spark.createDataFrame(rows, "id long, key long, n long, main long, part long, size long, parity array<long>")
+    got = _outer_groups(items).select("id", "key", "n", "size").collect()
+    assert sorted(map(tuple, got)) == [(i, 10 * k + i, k, 5) for i in range(3) for k in (1, 8)]
