@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 #: Text bytes that one step of array work takes, so that its arrays stay in a core's cache; a longer single text is
 #: taken alone and whole.
 SLICE_BYTES = 1 << 18
-#: Bits of an id filter: 16 MB on the driver and in each worker, whatever the number of ids.
-FILTER_BITS = 27
+#: Bits of an id filter for each id, and the power of two that it has at most: 16 MB on the driver and in each worker.
+BITS_PER_ID, FILTER_BITS = 64, 27
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -29,15 +29,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def id_filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that has a bit set for each hashed 64-bit `id`; other ids may share a set bit."""
-    position = F.col("id").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
+    """A bitmap that has a bit set for each hashed 64-bit `id`; other ids may share a set bit.
+
+    It grows with the number of ids up to a fixed size, so that few ids take little of the driver's memory.
+    """
+    size = min(max((BITS_PER_ID * ids.count()).bit_length(), 15), FILTER_BITS)
+    position = F.col("id").bitwiseAND(F.lit((1 << size) - 1)) + 1
     rows = (
         ids.select(position.alias("p"))
         .groupBy(F.bitmap_bucket_number("p").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
         .collect()
     )
-    bitmap = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
+    bitmap = np.zeros((1 << size) // 8, dtype=np.uint8)
     for bucket, bits in rows:
         part = np.frombuffer(bytes(bits), dtype=np.uint8)
         bitmap[(bucket - 1) * 4096 : (bucket - 1) * 4096 + len(part)] = part
@@ -45,7 +49,7 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def may_contain(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    position = ids & ((1 << FILTER_BITS) - 1)
+    position = ids & (8 * len(bitmap) - 1)
     return (bitmap[position >> 3] >> (position & 7).astype(np.uint8)) & 1 == 1
 
 

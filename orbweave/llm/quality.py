@@ -18,6 +18,8 @@ PASSAGE_BYTES = 512
 CLASSES, WIDTH = 129, 131
 #: Labelled documents to learn from, at most.
 SAMPLE = 6000
+#: Documents whose slopes are computed together.
+BLOCK = 256
 
 
 def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,16 +87,23 @@ class Model:
         }
 
     def fit(self, x: np.ndarray, firsts: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.01, decay: float = 1e-4) -> Model:
-        """Adam steps on all documents at once."""
+        """Adam steps on all documents; slopes are summed over blocks of documents, so that a step's arrays stay small."""
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-2
         x = x - self.mean
         x /= self.scale
-        bag = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(x))))
+        ends = np.append(firsts, len(x))
+        blocks = []
+        for start in range(0, len(firsts), BLOCK):
+            own = ends[start : start + BLOCK + 1]
+            blocks.append((x[own[0] : own[-1]], own[:-1] - own[0], np.repeat(np.arange(len(own) - 1), np.diff(own)), labels[start : start + BLOCK]))
         w = self.weights
         first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            for k, slope in self._slopes(x, firsts, bag, labels).items():
-                slope = slope + decay * w[k]
+            slopes = {k: decay * v for k, v in w.items()}
+            for block in blocks:
+                for k, slope in self._slopes(*block).items():
+                    slopes[k] += slope * (len(block[-1]) / len(labels))
+            for k, slope in slopes.items():
                 first[k] += 0.1 * (slope - first[k])
                 second[k] += 0.001 * (slope**2 - second[k])
                 w[k] -= rate * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)

@@ -33,8 +33,16 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(examples: list[np.ndarray], labels: list[int], rate: float = 0.3, l1: float = 4.0, l2: float = 1.0, epochs: int = 4, seed: int = 1) -> dict[int, float]:
-    """Weights by feature number, only those that aren't zero; -1 is the bias, which has no penalty."""
-    size = 1 << FEATURE_BITS
+    """Weights by feature number, only those that aren't zero; -1 is the bias, which has no penalty.
+
+    The tables have a place for each feature that occurs, not for all possible ones.
+    """
+    seen = np.zeros(1 << FEATURE_BITS, dtype=bool)
+    for example in examples:
+        seen[example] = True
+    known = np.flatnonzero(seen).astype(np.int32)
+    del seen
+    examples, size = [np.searchsorted(known, example).astype(np.int32) for example in examples], len(known)
     z, n = np.zeros(size + 1), np.zeros(size + 1)
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -52,7 +60,7 @@ def fit(examples: list[np.ndarray], labels: list[int], rate: float = 0.3, l1: fl
             z[at] += gradient - step * w
             n[at] += gradient * gradient
     found = np.append(np.flatnonzero((z[:size] > l1) | (z[:size] < -l1)), size)  # all others have no weight
-    return {-1 if i == size else int(i): float(w) for i, w in zip(found, weights(found)) if w}
+    return {-1 if i == size else int(known[i]): float(w) for i, w in zip(found, weights(found)) if w}
 
 
 def train(docs: DataFrame, labels: DataFrame) -> dict[int, float]:

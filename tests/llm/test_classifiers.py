@@ -56,6 +56,22 @@ def test_without_labels(spark):
     assert quality.score(docs, quality.train(docs, labels)).count() == 1
 
 
+def peak_of(fit):
+    tracemalloc.start()
+    fit()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_memory_of_fitting_follows_the_examples():
+    rng = np.random.default_rng(4)
+    examples = [np.unique(rng.integers(1 << toxicity.FEATURE_BITS, size=500)).astype(np.int32) for _ in range(100)]
+    assert peak_of(lambda: toxicity.fit(examples, [i % 2 for i in range(100)])) < 20e6
+    passages, firsts = rng.random((30_000, quality.WIDTH), dtype=np.float32), np.arange(0, 30_000, 6)
+    assert peak_of(lambda: quality.Model().fit(passages, firsts, firsts % 4 // 2, steps=2)) < 2.5 * passages.nbytes
+
+
 def test_fitting_toxicity_needs_little_more_than_its_two_tables():
     rng = np.random.default_rng(2)
     examples = [np.unique(rng.integers(1 << toxicity.FEATURE_BITS, size=2000)).astype(np.int32) for _ in range(200)]
