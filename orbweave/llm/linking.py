@@ -27,6 +27,8 @@ ROUNDS = (1, 8, 0)
 SMALL_GROUP = 4
 #: Sets with more members than `LARGE` have further parity bits: in 512 bits, large sets all look alike.
 PARITY_WORDS, FINE_WORDS, LARGE = 8, 64, 800
+#: Keys of an item, the smallest ones, that tell whether a pair meets at a smaller key as well.
+FIRST_KEYS = 16
 #: Pairs of ids that are sent to all tasks at most, 16 MB; more are joined by a shuffle.
 SENT_PAIRS = 1_000_000
 
@@ -95,9 +97,7 @@ def _with_contents(pairs: DataFrame, content: DataFrame) -> DataFrame:
 
 
 def _anchors(apart: DataFrame, count: int, turn: int) -> DataFrame:
-    """Up to `count` pseudo-random members of each key's main part, others in each turn; 0: all members of the key."""
-    if not count:
-        return apart
+    """Up to `count` pseudo-random members of each key's main part, others in each turn."""
     ranks = [F.xxhash64("id", F.lit(turn), F.lit(i)) for i in range(count)]
     inside = apart.where("part = main")
     least = inside.groupBy("key").agg(*(F.min(rank).alias(f"least_{i}") for i, rank in enumerate(ranks)))
@@ -112,6 +112,25 @@ def _outer_groups(items: DataFrame) -> DataFrame:
     return found.select("id", "part", "size", "parity", F.inline("groups"))
 
 
+def _with_first_keys(items: DataFrame) -> DataFrame:
+    """The items (key, id, ...) with the smallest keys of each id as `first_keys`."""
+    return items.join(items.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, FIRST_KEYS).alias("first_keys")), "id")
+
+
+def _possible(asking: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a key's items that lie in different parts and may be similar.
+
+    Near copies share many keys. Where items have first keys, a pair leaves the join only at a key below which these
+    have none in common: always at the smallest key that the two share, and rarely at another.
+    """
+    compared = [c for c in ("id", "part", "size", "parity", "first_keys") if c in others.columns]
+    wanted = F.expr("part <> other_part and (other_part = main or id < other_id)") & _allowed(percent)
+    if "first_keys" in compared:
+        wanted &= F.coalesce(F.array_min(F.array_intersect("first_keys", "other_first_keys")), "key") >= F.col("key")
+    met = asking.join(others.select("key", *(F.col(c).alias(f"other_{c}") for c in compared)), "key").where(wanted)
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+
+
 def connect(
     members: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
@@ -142,16 +161,14 @@ def connect(
         rows, met = apart.agg(F.count("*"), F.sum("n")).first()
         if rows == 0 or met <= SMALL_GROUP * rows:
             anchors = 0
-        asking = apart.where("part <> main")
-        others = _anchors(apart, anchors, turn).select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "parity")))
-        pairs = (
-            (_outer_groups(asking) if anchors else asking)
-            .join(others, "key")
-            .where("part <> other_part and (other_part = main or id < other_id)")
-            .where(_allowed(percent))
-            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-            .distinct()
-        )
+        if anchors:
+            asking, others = _outer_groups(apart.where("part <> main")), _anchors(apart, anchors, turn)
+        else:
+            earlier = path
+            others, path = save_at(_with_first_keys(apart), "apart")
+            remove(spark, earlier)
+            asking = others.where("part <> main")
+        pairs = _possible(asking, others, percent).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = save(pairs, "possible")

@@ -1,6 +1,6 @@
 import numpy as np
 
-from orbweave.llm.linking import _outer_groups, colliding, connect, parity
+from orbweave.llm.linking import _outer_groups, _possible, _with_first_keys, colliding, connect, parity
 from orbweave.sinks.work import save
 
 
@@ -54,3 +54,19 @@ def test_items_of_many_groups_meet_anchors_in_two(spark):
     items = spark.createDataFrame(rows, "id long, key long, n long, main long, part long, size long, parity array<long>")
     got = _outer_groups(items).select("id", "key", "n", "size").collect()
     assert sorted(map(tuple, got)) == [(i, 10 * k + i, k, 5) for i in range(3) for k in (1, 8)]
+
+
+def test_pairs_that_share_many_keys_leave_the_join_once(spark):
+    bits = parity(np.arange(100, dtype=np.uint64)).tolist()
+    # items 0 to 5 share 40 keys, of which each lacks some; 6 and 7 share one key with each other and none with the rest
+    rows = [(7 * key - 100, i, i, 0, 100, bits) for key in range(40) for i in range(6) if key % 7 != i] + [(999, i, i, 6, 100, bits) for i in (6, 7)]
+    items = _with_first_keys(spark.createDataFrame(rows, "key long, id long, part long, main long, size long, parity array<long>"))
+    got = _possible(items.where("part <> main"), items, percent=85).collect()
+    assert sorted(map(tuple, got)) == [(a, b) for a in range(6) for b in range(a + 1, 6)] + [(6, 7)]
+
+
+def test_pairs_with_no_first_key_in_common_are_kept(spark):
+    # each item has 30 smaller keys of its own before the one that both share
+    rows = [(100 * i + k, i, i, 1, 5, [0] * 8) for i in (1, 2) for k in range(30)] + [(999, i, i, 1, 5, [0] * 8) for i in (1, 2)]
+    items = _with_first_keys(spark.createDataFrame(rows, "key long, id long, part long, main long, size long, parity array<long>"))
+    assert [tuple(r) for r in _possible(items.where("part <> main"), items, percent=85).collect()] == [(1, 2)]
